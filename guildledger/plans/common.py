@@ -1,0 +1,23 @@
+"""Helpers shared by the jobs that read a root folder of tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Configured collections are a small settings table; anything larger is a mistake.
+MAX_CONFIGURED_COLLECTIONS = 10_000
+
+
+def configured_tokens(collections: DataFrame) -> list[str]:
+    """Token ids of the configured collections, read from the settings table."""
+    rows = (
+        collections.where(F.col("token_id").isNotNull())
+        .select("token_id")
+        .distinct()
+        .limit(MAX_CONFIGURED_COLLECTIONS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_CONFIGURED_COLLECTIONS:
+        raise ValueError("collections holds more rows than a settings table should")
+    return sorted(r.token_id for r in rows)

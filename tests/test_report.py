@@ -1,0 +1,12 @@
+from conftest import assert_same, duck
+
+from guildledger.plans import market
+from guildledger.plans.sql import statement
+
+
+def test_holder_report_matches_sql(spark, root):
+    assert_same(market.holder_report(spark, root), duck(root), statement("holder_report"))
+
+
+def test_holder_report_on_odd_rows(spark, odd_root):
+    assert_same(market.holder_report(spark, odd_root), duck(odd_root), statement("holder_report"))
