@@ -160,40 +160,48 @@ def command_contexts(
     ).select("trigger_id", "command", "pos", "message_id", "user", "text")
 
 
-def debounce_messages(
-    messages: DataFrame, server: ServerConfig = ServerConfig(), delay_seconds: int | None = None
-) -> DataFrame:
-    """Whether a newer message makes each admitted message's answer stale.
-
-    The last message of the channel up to ``delay`` seconds after m is found
-    with a range window per (channel, hour); messages in the first ``delay``
-    seconds of an hour are copied into the previous hour as look-ahead only.
+def last_within(msgs: DataFrame, delay_seconds: int) -> DataFrame:
+    """For every message, the channel's last message up to ``delay`` seconds later.
+
+    ``msgs`` holds distinct (message_id, channel_id, author_id, ts). The frame
+    is a range window per (channel, hour); messages in the first ``delay``
+    seconds of an hour are copied into the previous hour as look-ahead only, so
+    a busy channel is split by hour. Adds ``_last`` = struct(tsu, message_id,
+    author_id).
     """
-    delay = server.reply_delay_seconds if delay_seconds is None else delay_seconds
-    delay_us = int(delay) * 1_000_000
+    delay_us = int(delay_seconds) * 1_000_000
     if delay_us >= MICROS_PER_HOUR:
         raise ValueError("delay must be shorter than an hour")
-    msgs = distinct_messages(messages).select(
+    keyed = msgs.select(
         "message_id", "channel_id", "author_id", F.unix_micros(F.col("ts")).alias("tsu")
-    )
-    msgs = msgs.withColumn("_hour", F.floor(F.col("tsu") / F.lit(MICROS_PER_HOUR)))
-    own = msgs.withColumn("_own", F.lit(True))
-    ahead = msgs.where(
+    ).withColumn("_hour", F.floor(F.col("tsu") / F.lit(MICROS_PER_HOUR)))
+    own = keyed.withColumn("_own", F.lit(True))
+    ahead = keyed.where(
         F.col("tsu") - F.col("_hour") * F.lit(MICROS_PER_HOUR) < F.lit(delay_us)
     ).select(
-        "message_id", "channel_id", "author_id", "tsu", (F.col("_hour") - 1).alias("_hour"),
+        "message_id",
+        "channel_id",
+        "author_id",
+        "tsu",
+        (F.col("_hour") - 1).alias("_hour"),
         F.lit(False).alias("_own"),
     )
-    frame = (
-        Window.partitionBy("channel_id", "_hour").orderBy("tsu").rangeBetween(0, delay_us)
-    )
+    frame = Window.partitionBy("channel_id", "_hour").orderBy("tsu").rangeBetween(0, delay_us)
     last = F.max(F.struct("tsu", "message_id", "author_id")).over(frame)
-    decided = own.unionByName(ahead).withColumn("_last", last).where("_own")
-    admitted = admit_messages(messages, server).select("message_id")
+    return (
+        own.unionByName(ahead)
+        .withColumn("_last", last)
+        .where("_own")
+        .select("message_id", "channel_id", "_last")
+    )
+
+
+def staleness(last: DataFrame, bot_id: int) -> DataFrame:
+    """Debounce rows from :func:`last_within` output."""
     stale = (F.col("_last.message_id") != F.col("message_id")) & (
-        F.col("_last.author_id") != F.lit(server.bot_id)
+        F.col("_last.author_id") != F.lit(bot_id)
     )
-    return decided.join(admitted, "message_id", "left_semi").select(
+    return last.select(
         "message_id",
         "channel_id",
         stale.alias("stale"),
@@ -201,6 +209,21 @@ def debounce_messages(
     )
 
 
+def debounce_messages(
+    messages: DataFrame, server: ServerConfig = ServerConfig(), delay_seconds: int | None = None
+) -> DataFrame:
+    """Whether a newer message makes each admitted message's answer stale.
+
+    The answer to m is stale when the channel's last message up to ``delay``
+    seconds after m is another message not written by the bot.
+    """
+    delay = server.reply_delay_seconds if delay_seconds is None else delay_seconds
+    msgs = distinct_messages(messages).select("message_id", "channel_id", "author_id", "ts")
+    admitted = admit_messages(messages, server).select("message_id")
+    last = last_within(msgs, delay).join(admitted, "message_id", "left_semi")
+    return staleness(last, server.bot_id)
+
+
 TOO_LONG_HINT = "maximum context length"
 
 

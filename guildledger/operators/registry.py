@@ -218,28 +218,38 @@ def entry_requests(
     ).drop("_lim")
 
 
-def enforce_entry_quota(requests: DataFrame, max_limit: int = 2) -> DataFrame:
+def enforce_entry_quota(
+    requests: DataFrame, max_limit: int = 2, prior: DataFrame | None = None
+) -> DataFrame:
     """Accept each name's entries in order while its accepted count is below the limit.
 
-    The k-th accepted entry of a name is its first request after the (k-1)-th
-    whose own limit is at least k, so each k is one aggregate per name.
+    The i-th entry accepted here for a name is its first request after the
+    previous one whose own limit exceeds the name's earlier count by at least
+    i, so each i is one aggregate per name. ``prior`` (user_name, accepted)
+    holds counts from earlier runs; names without a row start from none.
     """
-    marks = requests.groupBy("user_name").agg(F.min("ord").alias("_o1"))
-    accepted_cols = ["_o1"]
-    for k in range(2, max_limit + 1):
-        prev = f"_o{k - 1}"
-        nxt = (
-            requests.join(marks.select("user_name", prev), "user_name")
-            .where((F.col("entry_limit") >= k) & (F.col("ord") > F.col(prev)))
-            .groupBy("user_name")
-            .agg(F.min("ord").alias(f"_o{k}"))
-        )
-        marks = marks.join(nxt, "user_name", "left")
-        accepted_cols.append(f"_o{k}")
+    if prior is None:
+        req = requests.withColumn("_c0", F.lit(0))
+    else:
+        req = requests.join(
+            prior.select("user_name", F.col("accepted").alias("_c0")), "user_name", "left"
+        ).withColumn("_c0", F.coalesce(F.col("_c0"), F.lit(0)))
+    marks = None
+    mark_cols: list[str] = []
+    for i in range(1, max_limit + 1):
+        cand = req.where(F.col("entry_limit") >= F.col("_c0") + i)
+        if marks is not None:
+            prev = mark_cols[-1]
+            cand = cand.join(marks.select("user_name", prev), "user_name").where(
+                F.col("ord") > F.col(prev)
+            )
+        step = cand.groupBy("user_name").agg(F.min("ord").alias(f"_o{i}"))
+        marks = step if marks is None else marks.join(step, "user_name", "left")
+        mark_cols.append(f"_o{i}")
     hit = F.lit(False)
-    for c in accepted_cols:
+    for c in mark_cols:
         hit = hit | F.coalesce(F.col("ord") == F.col(c), F.lit(False))
-    return requests.join(marks, "user_name", "left").select(
+    return req.join(marks, "user_name", "left").select(
         "interaction_id",
         "user_name",
         "wallet_id",
