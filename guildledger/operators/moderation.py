@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildledger.config import ModerationThresholds, ServerConfig
-from guildledger.functions.columns import strip_unicode
+from guildledger.functions.columns import MICROS_PER_HOUR, positions_within, strip_unicode
 from guildledger.operators.conversations import active_thread_messages, admit_messages
 from guildledger.operators.routing import distinct_messages
 
@@ -225,3 +225,89 @@ def sample_candidate(
     return picks.join(ranked.select("term", "_k", "url"), ["term", "_k"], "left").select(
         "message_id", "term", "url"
     )
+
+
+# Notices posted instead of a reply, by status.
+NOTICES = {
+    "INVALID_REQUEST": "The request could not be answered.",
+    "OTHER_ERROR": "Something went wrong; please try again.",
+    "OK": "There is no answer to that.",
+}
+KIND_ORDER = {"reply": 0, "alert": 1, "notice": 2, "close": 3}
+
+
+def reply_dispatch(
+    completions: DataFrame,
+    messages: DataFrame,
+    thresholds: ModerationThresholds = ModerationThresholds(),
+    server: ServerConfig = ServerConfig(),
+) -> DataFrame:
+    """Everything posted after the model answers, numbered in posting order per channel.
+
+    Reply chunks, moderator alerts, notices and thread closures of each
+    stored response follow its creation time; alerts go to the moderation
+    channel of the thread's server. Positions are per target channel.
+    """
+    classified = classify_completions(completions, messages, thresholds).join(
+        completions.select("completion_id", "channel_id", "created_at"), "completion_id"
+    )
+    base = ["completion_id", "created_at"]
+    replies = chunk_replies(classified, server.reply_chunk_size).join(
+        classified.select("completion_id", "channel_id", "created_at"), "completion_id"
+    ).select(
+        *base,
+        F.col("channel_id").alias("target_channel_id"),
+        F.lit("reply").alias("kind"),
+        F.col("chunk_no").alias("part"),
+        F.col("chunk").alias("text"),
+    )
+    notice_text = F.lit(None).cast("string")
+    for status, text in NOTICES.items():
+        notice_text = F.when(F.col("status") == status, F.lit(text)).otherwise(notice_text)
+    notices = classified.where(F.col("action") == "notice").select(
+        *base,
+        F.col("channel_id").alias("target_channel_id"),
+        F.lit("notice").alias("kind"),
+        F.lit(1).alias("part"),
+        notice_text.alias("text"),
+    )
+    guilds = (
+        messages.where(F.col("guild_id").isNotNull()).select("channel_id", "guild_id").distinct()
+    )
+    alerts = (
+        classified.where(F.col("action").isin("withhold_and_alert", "send_and_alert"))
+        .join(guilds, "channel_id", "left")
+        .withColumn("target_channel_id", _route(server))
+        .where(F.col("target_channel_id").isNotNull())
+        .select(
+            *base,
+            F.col("target_channel_id").cast("long").alias("target_channel_id"),
+            F.lit("alert").alias("kind"),
+            F.lit(1).alias("part"),
+            F.array_join("reasons", ", ").alias("text"),
+        )
+    )
+    closes = classified.where(F.col("action") == "close_thread").select(
+        *base,
+        F.col("channel_id").alias("target_channel_id"),
+        F.lit("close").alias("kind"),
+        F.lit(1).alias("part"),
+        F.lit(server.closed_thread_name).alias("text"),
+    )
+    rank = F.lit(None).cast("int")
+    for kind, r in KIND_ORDER.items():
+        rank = F.when(F.col("kind") == kind, F.lit(r)).otherwise(rank)
+    posts = replies.unionByName(alerts).unionByName(notices).unionByName(closes).withColumn(
+        "_kind_rank", rank
+    )
+    numbered = positions_within(
+        posts,
+        ["target_channel_id"],
+        [F.col("created_at"), F.col("completion_id"), F.col("_kind_rank"), F.col("part")],
+        F.floor(F.unix_micros("created_at") / F.lit(MICROS_PER_HOUR)),
+        name="dispatch_pos",
+    )
+    return numbered.select(
+        "target_channel_id", "dispatch_pos", "completion_id", "kind",
+        F.col("part").cast("int").alias("part"), "text",
+    )

@@ -9,6 +9,7 @@ from guildledger.config import REPORTING_THRESHOLDS, ModerationThresholds, Perso
 from guildledger.operators import conversations as cv
 from guildledger.operators import moderation as md
 from guildledger.operators import routing as rt
+from guildledger.operators import scoring
 from guildledger.sources.tables import Tables
 
 SERVER = ServerConfig()
@@ -176,3 +177,26 @@ def command_prompts(spark: SparkSession, root: str) -> DataFrame:
         "command",
         cv.prompt_text(F.coalesce(F.col("transcript"), F.lit("")), PERSONA).alias("prompt"),
     )
+
+
+def reply_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    """Everything posted after the model answers, in order per channel."""
+    t = Tables(spark, root)
+    return md.reply_dispatch(t.completions, t.chat_messages, REPORTING_THRESHOLDS, SERVER)
+
+
+def moderation_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Per-category scores for every message and reply, from a model trained on stored scores."""
+    t = Tables(spark, root)
+    examples = scoring.labelled_examples(t.chat_messages)
+    model = scoring.train_scorer(examples)
+    texts = (
+        t.chat_messages.dropDuplicates(["message_id"])
+        .select(F.lit("message").alias("source"), F.col("message_id").alias("id"), F.col("content").alias("text"))
+        .unionByName(
+            t.completions.select(
+                F.lit("reply").alias("source"), F.col("completion_id").alias("id"), F.col("reply").alias("text")
+            )
+        )
+    )
+    return scoring.score_texts(model, texts, scoring.categories_of(examples))
