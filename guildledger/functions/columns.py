@@ -97,9 +97,22 @@ def positions_within(
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
-    n = df.count()
+# Rows a settings table (configured collections, cursors) may hold and still be broadcast.
+MAX_SETTINGS_ROWS = 10_000
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = MAX_SETTINGS_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
+    """Broadcast ``df`` only after checking its size; above the limit, a shuffle join.
+
+    ``bound`` is a small table whose row count caps ``df``'s (for example the
+    configured collections under a table with a few rows per collection); it
+    is counted instead of ``df`` so the check never computes ``df`` itself.
+    At most ``max_rows + 1`` rows are counted.
+    """
+    source = df if bound is None else bound
+    n = source.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

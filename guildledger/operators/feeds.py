@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from guildledger.config import MarketConfig
 from guildledger.functions.columns import (
+    MAX_SETTINGS_ROWS,
     MICROS_PER_HOUR,
+    bounded_broadcast,
     latest_row,
     parse_cursor_text,
     positions_within,
@@ -65,8 +67,8 @@ def invalid_cursors(collections: DataFrame, market: MarketConfig = MarketConfig(
 
 
 def _after_cursor(events: DataFrame, cursors: DataFrame, cursor_col: str) -> DataFrame:
-    # One row per configured collection: a broadcast bounded by the settings table.
-    cut = F.broadcast(cursors.select("token_id", F.col(cursor_col).alias("_after")))
+    # One row per configured collection: broadcast once its size is checked.
+    cut = bounded_broadcast(cursors.select("token_id", F.col(cursor_col).alias("_after")))
     return events.join(cut, "token_id").where(F.col("txn_time") > F.col("_after")).drop("_after")
 
 
@@ -91,10 +93,11 @@ def _links(market: MarketConfig) -> tuple[Column, Column]:
 
 
 def _names(cursors: DataFrame, collections: DataFrame) -> DataFrame:
-    return F.broadcast(
+    return bounded_broadcast(
         collections.select("token_id", F.coalesce(F.col("name"), F.lit("")).alias("name")).join(
             cursors.select("token_id"), "token_id", "left_semi"
-        )
+        ),
+        bound=collections,
     )
 
 
@@ -276,15 +279,18 @@ def market_outbox(listing_rows: DataFrame, sale_rows: DataFrame, collections: Da
         "name",
     )
     rows = lst.unionByName(sal)
-    order = F.broadcast(collections.select("token_id", "pos"))
+    order = bounded_broadcast(collections.select("token_id", "pos"))
     blocks = rows.groupBy("feed", "_feed_order", "token_id").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_feed_order", "pos", "token_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = F.broadcast(
+    # Two rows per collection, so the configured collections bound its size.
+    offsets = bounded_broadcast(
         blocks.join(order, "token_id", "left").select(
             "feed", "token_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-        )
+        ),
+        MAX_SETTINGS_ROWS // 2,
+        bound=collections,
     )
     return rows.join(offsets, ["feed", "token_id"]).select(
         (F.col("_offset") + F.col("feed_pos")).cast("long").alias("delivery_pos"),

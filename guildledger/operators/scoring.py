@@ -31,7 +31,7 @@ def labelled_examples(messages: DataFrame) -> DataFrame:
         messages.dropDuplicates(["message_id"])
         .where(F.col("moderation").isNotNull())
         .select("message_id", "content", F.explode("moderation").alias("m"))
-        .where(F.col("m.score").isNotNull())
+        .where(F.col("m.score").isNotNull() & F.col("m.category").isNotNull())
         .select(
             "message_id",
             F.col("m.category").alias("category"),
@@ -62,9 +62,16 @@ def train_scorer(examples: DataFrame, reg_param: float = 0.1, max_iter: int = 30
     return pipeline.fit(_with_tokens(examples))
 
 
+# The scoring service reports a handful of harm categories; far more means bad input.
+MAX_CATEGORIES = 1_000
+
+
 def categories_of(examples: DataFrame) -> list[str]:
-    """The categories seen in training (a handful of names)."""
-    return sorted(r.category for r in examples.select("category").distinct().collect())
+    """The categories seen in training (a handful of names, checked before collecting)."""
+    rows = examples.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
+    if len(rows) > MAX_CATEGORIES:
+        raise ValueError(f"more than {MAX_CATEGORIES} moderation categories in the training rows")
+    return sorted(r.category for r in rows if r.category is not None)
 
 
 def score_texts(model: PipelineModel, texts: DataFrame, categories: Sequence[str]) -> DataFrame:

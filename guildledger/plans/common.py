@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guildledger.functions.columns import MAX_SETTINGS_ROWS
+
 # Configured collections are a small settings table; anything larger is a mistake.
-MAX_CONFIGURED_COLLECTIONS = 10_000
+MAX_CONFIGURED_COLLECTIONS = MAX_SETTINGS_ROWS
 
 
 def configured_tokens(collections: DataFrame) -> list[str]:
