@@ -33,6 +33,11 @@ def collection_cursors(spark: SparkSession, root: str) -> DataFrame:
     return fd.collection_cursors(Tables(spark, root).collections)
 
 
+def invalid_cursors(spark: SparkSession, root: str) -> DataFrame:
+    """Configured collections whose stored cursor text is not a readable time."""
+    return fd.invalid_cursors(Tables(spark, root).collections)
+
+
 def events_since_cursor(spark: SparkSession, root: str) -> DataFrame:
     """Listing and sale events after their collection's cursor, before collapsing."""
     t = Tables(spark, root)

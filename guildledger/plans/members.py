@@ -16,6 +16,11 @@ def parse_traits(spark: SparkSession, root: str) -> DataFrame:
     return ent.parse_traits(Tables(spark, root).traits)
 
 
+def unparseable_traits(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue rows whose metadata text is not a JSON object."""
+    return ent.unparseable_traits(Tables(spark, root).traits)
+
+
 def current_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Items held per wallet, from the ledger state."""
     return ent.current_holdings(Tables(spark, root).nft_holdings)

@@ -20,6 +20,16 @@ def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
     return q.clean_transactions(Tables(spark, root).nft_transactions)
 
 
+def quarantined_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows that fail validation, as stored, each with its reason."""
+    return q.quarantined_listings(Tables(spark, root).nft_listings)
+
+
+def quarantined_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Sale rows that fail validation, as stored, each with its reason."""
+    return q.quarantined_transactions(Tables(spark, root).nft_transactions)
+
+
 def write_clean_market(spark: SparkSession, root: str, out_dir: str) -> None:
     """Write cleaned listings and sales by collection, with their quarantines."""
     t = Tables(spark, root)
