@@ -22,10 +22,6 @@ from guildledger.session import cut_lineage
 WALLET_PREFIX = r"^0\.0\.\p{Nd}{5,}"
 
 
-class RoundLimitExceeded(RuntimeError):
-    """Raised when registration ordering does not resolve within the round limit."""
-
-
 def _valid(account: Column, strict: bool) -> Column:
     pattern = WALLET_PREFIX + (r"\z" if strict else "")
     return F.coalesce(account.rlike(pattern), F.lit(False))
@@ -73,12 +69,17 @@ def register_accounts(
     interactions: DataFrame,
     accounts: DataFrame,
     server: ServerConfig = ServerConfig(),
-    max_rounds: int = 200,
 ) -> DataFrame:
     """Outcome of every registration request, equal to processing them in order.
 
     Outcomes by precedence: ``wrong_channel``, ``invalid``, ``account_exists``,
     ``username_exists``, ``added``. Rejected requests reserve nothing.
+
+    Requests competing for a wallet or a name are settled in rounds: a request
+    wins when it is the earliest open one for both its wallet and its name, and
+    the losers to a winner drop out. The earliest open request always wins, so
+    every round settles at least one request and the loop ends with every
+    request decided; chains are short in practice, so there are few rounds.
     """
     req = registration_requests(interactions)
     stored = stored_registry(accounts)
@@ -103,9 +104,7 @@ def register_accounts(
 
     accepted_parts: list[DataFrame] = []
     remaining = candidates
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
+    while not remaining.isEmpty():
         first_acc = remaining.groupBy("account_id").agg(F.min("ord").alias("_fa"))
         first_name = remaining.groupBy("user_name").agg(F.min("ord").alias("_fn"))
         ranked = cut_lineage(
@@ -121,11 +120,6 @@ def register_accounts(
             .join(accepted.select("account_id"), "account_id", "left_anti")
             .join(accepted.select("user_name"), "user_name", "left_anti")
         )
-    else:
-        if not remaining.isEmpty():
-            raise RoundLimitExceeded(
-                f"registration order not resolved within {max_rounds} rounds"
-            )
 
     if accepted_parts:
         accepted_all = accepted_parts[0]
