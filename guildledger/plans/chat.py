@@ -10,12 +10,28 @@ from guildledger.operators import conversations as cv
 from guildledger.operators import moderation as md
 from guildledger.operators import routing as rt
 from guildledger.operators import scoring
+from guildledger.operators.routing import distinct_messages
+from guildledger.session import cut_lineage
 from guildledger.sources.tables import Tables
 
 SERVER = ServerConfig()
 PERSONA = Persona()
 
 
+def thread_messages(messages: DataFrame) -> DataFrame:
+    """Every distinct message of the channels that hold an answered bot-thread message.
+
+    Debounce, verdicts, closures, positions and history all look only within
+    a channel, so the thread jobs read this subset, written once to the
+    shared checkpoint folder, instead of scanning and deduplicating the whole
+    chat table at every step.
+    """
+    channels = cv.active_thread_messages(messages, SERVER).select("channel_id").distinct()
+    return cut_lineage(
+        distinct_messages(messages.join(channels, "channel_id", "left_semi"))
+    )
+
+
 def admit_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages the bot may react to."""
     return cv.admit_messages(Tables(spark, root).chat_messages, SERVER).select(
@@ -45,7 +61,7 @@ def slash_command_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def context_windows(spark: SparkSession, root: str) -> DataFrame:
     """History of every thread message the bot answers."""
-    return cv.context_windows(Tables(spark, root).chat_messages, SERVER)
+    return cv.context_windows(thread_messages(Tables(spark, root).chat_messages), SERVER)
 
 
 def command_contexts(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +78,7 @@ def debounce_messages(spark: SparkSession, root: str) -> DataFrame:
 def close_threads(spark: SparkSession, root: str) -> DataFrame:
     """Where each bot thread closes."""
     t = Tables(spark, root)
-    return cv.close_threads(t.chat_messages, t.completions, SERVER)
+    return cv.close_threads(thread_messages(t.chat_messages), t.completions, SERVER)
 
 
 def render_conversations(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +161,7 @@ def reply_triggers(messages: DataFrame, completions: DataFrame) -> DataFrame:
 def thread_reply_prompts(spark: SparkSession, root: str) -> DataFrame:
     """The prompt for every thread message the bot answers, from its history."""
     t = Tables(spark, root)
-    msgs = t.chat_messages
+    msgs = thread_messages(t.chat_messages)
     triggers = reply_triggers(msgs, t.completions)
     positions = cv.channel_positions(msgs, triggers)
     placed = (
