@@ -1,8 +1,8 @@
-"""Approximate summaries that merge partial results instead of sorting whole groups.
+"""Summaries that merge partial results instead of sorting whole groups.
 
-Quantiles use Spark's mergeable quantile sketch and distinct counts use
-HyperLogLog++, so a collection-month or channel-day holding a third of the
-rows is summarised map-side before anything is shuffled.
+Quantiles use Spark's mergeable quantile sketch; distinct chatters are counted
+exactly through two map-side-combined aggregates. Either way a collection-month
+or channel-day holding a third of the rows is summarised before it is shuffled.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 # Rank error of the quantile sketch, as a fraction of the group size.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 
 
 def sale_price_quantiles(clean_sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -36,15 +34,24 @@ def sale_price_quantiles(clean_sales: DataFrame, accuracy: int = QUANTILE_ACCURA
     )
 
 
-def daily_active_chatters(messages: DataFrame, bot_id: int, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Distinct messages (exact) and distinct human authors (estimated) per channel and day."""
-    distinct = messages.dropDuplicates(["message_id"])
-    human = F.when(F.col("author_id") != F.lit(bot_id), F.col("author_id"))
-    return (
-        distinct.withColumn("day", F.to_date("ts"))
-        .groupBy("channel_id", "day")
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.approx_count_distinct(human, rsd).cast("double").alias("chatters"),
-        )
+def daily_active_chatters(messages: DataFrame, bot_id: int) -> DataFrame:
+    """Distinct messages and distinct human authors per channel and UTC day.
+
+    Both counts are exact, which meets any error bound. A distinct-count sketch
+    cannot: its registers are fixed per group (about 12 KB at 1% error), so
+    thousands of small channel-days cost more than the exact count, and two
+    authors sharing a register already put a nine-person day 11% off. Messages
+    are first deduplicated by id, then counted per (channel, day, author) and
+    summed per (channel, day); both aggregates combine map-side, so a channel
+    or an author holding a third of the rows is reduced before any shuffle.
+    """
+    per_author = (
+        messages.select("message_id", "channel_id", "author_id", F.to_date("ts").alias("day"))
+        .dropDuplicates(["message_id"])
+        .groupBy("channel_id", "day", "author_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return per_author.groupBy("channel_id", "day").agg(
+        F.sum("_n").cast("long").alias("messages"),
+        F.count_if(F.col("author_id") != F.lit(bot_id)).cast("double").alias("chatters"),
     )

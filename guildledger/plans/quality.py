@@ -49,5 +49,5 @@ def approx_sale_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_active_chatters(spark: SparkSession, root: str) -> DataFrame:
-    """Messages and approximate distinct human posters per channel and day."""
+    """Messages and distinct human posters per channel and day (counted exactly)."""
     return stats.daily_active_chatters(Tables(spark, root).chat_messages, ServerConfig().bot_id)

@@ -1,6 +1,9 @@
 """Approximate reports stay within their promised error of the exact answer."""
 
 import math
+import os
+
+import pytest
 
 from conftest import duck
 
@@ -33,12 +36,14 @@ def test_sale_price_quantiles_ranks_within_one_percent(spark, root):
             assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
 
 
-def test_daily_active_chatters_within_five_percent(spark, odd_root):
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_daily_active_chatters_within_five_percent(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = {
         (r.channel_id, r.day): r
-        for r in quality.approx_daily_active_chatters(spark, odd_root).collect()
+        for r in quality.approx_daily_active_chatters(spark, root).collect()
     }
-    exact = duck(odd_root).execute(
+    exact = duck(root).execute(
         """
         SELECT channel_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
                count(DISTINCT message_id),
