@@ -10,7 +10,9 @@ from conftest import duck
 from guildledger.plans import quality
 
 
-def test_sale_price_quantiles_ranks_within_one_percent(spark, root):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.1"])
+def test_sale_price_quantiles_ranks_within_one_percent(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = {(r.token_id, r.month): r for r in quality.approx_sale_price_quantiles(spark, root).collect()}
     con = duck(root)
     groups = con.execute(
