@@ -44,7 +44,12 @@ def _until_done(query):
 def test_debounce_stream_restart_equals_batch(spark, root):
     split = _split_root(spark, root, "chat_messages")
     state = tempfile.mkdtemp(prefix="run-")
-    files = sorted(f for f in os.listdir(f"{split}/chat_messages.parquet") if f.endswith(".parquet"))
+    folder = f"{split}/chat_messages.parquet"
+    # Part names carry random ids, so order the parts by their earliest message.
+    files = sorted(
+        (f for f in os.listdir(folder) if f.endswith(".parquet")),
+        key=lambda f: spark.read.parquet(f"{folder}/{f}").agg(F.min("ts")).first()[0],
+    )
     # First run sees two files; the third arrives before the restart.
     staging = tempfile.mkdtemp(prefix="run-") + "/chat_messages.parquet"
     os.makedirs(staging)
