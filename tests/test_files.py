@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from guildledger.operators.entitlements import parse_traits
 from guildledger.plans.files import export_tables
 from guildledger.sources import files
 
@@ -151,3 +152,48 @@ def test_export_counts_match_source(spark, root):
     assert back.count() == spark.read.parquet(f"{root}/nft_mints.parquet").count()
     assert set(back.columns) >= {"serial_number", "account_id_buyer", "amount", "txn_time"}
     assert back.where(F.col("token_id").isNull()).count() == 0
+
+
+def test_trait_catalogue_files_read_in_order_with_defaults(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    # Made-up catalogue over two files: absent, null and lower-cased races, flags
+    # as numbers, booleans and absent, and one item listed twice.
+    first = [
+        {"tokenId": "0.0.7", "serial_number": 1, "race": "Gaian", "isZombieSpirit": 1},
+        {"tokenId": "0.0.7", "serial_number": 2, "isZombieSpirit": False},
+        {"tokenId": "0.0.7", "serial_number": 3, "race": None, "eyes": {"left": "red"}},
+    ]
+    second = [
+        {"tokenId": "0.0.7", "serial_number": 1, "race": "runekin", "isZombieSpirit": True},
+        {"tokenId": "0.0.8", "serial_number": 9},
+    ]
+    for name, items in (("a.json", first), ("b.json", second)):
+        with open(os.path.join(folder, name), "w") as f:
+            json.dump(items, f, indent=2)
+    rows = files.read_traits(spark, folder)
+    got = sorted((r.seq, r.token_id, r.serial_number) for r in rows.collect())
+    assert got == [(1, "0.0.7", 1), (2, "0.0.7", 2), (3, "0.0.7", 3), (4, "0.0.7", 1), (5, "0.0.8", 9)]
+    parsed = {r.seq: (r.race, r.is_zombie_spirit) for r in parse_traits(rows).collect()}
+    assert parsed == {
+        1: ("Gaian", 1),
+        2: ("Mortal", 0),
+        3: (None, 0),
+        4: ("runekin", 1),
+        5: ("Mortal", 0),
+    }
+
+
+def test_trait_catalogue_round_trip_matches_the_table(spark, root):
+    table = spark.read.parquet(f"{root}/traits.parquet")
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = sorted(table.select("seq", "metadata").collect())
+    third = len(rows) // 3 + 1
+    for i in range(3):
+        chunk = rows[i * third:(i + 1) * third]
+        with open(os.path.join(folder, f"part-{i}.json"), "w") as f:
+            f.write("[" + ",\n".join(r.metadata for r in chunk) + "]")
+    back = parse_traits(files.read_traits(spark, folder)).select("token_id", "serial_number", "race", "is_zombie_spirit")
+    want = parse_traits(table).select("token_id", "serial_number", "race", "is_zombie_spirit")
+    assert sorted(back.collect()) == sorted(want.collect())
+    order = [r.seq for r in files.read_traits(spark, folder).orderBy("seq").collect()]
+    assert order == list(range(1, len(rows) + 1))
