@@ -20,6 +20,7 @@ from guildledger.functions.columns import (
     render_line,
 )
 from guildledger.operators.routing import distinct_interactions, distinct_messages
+from guildledger.session import cut_lineage
 
 
 def admit_messages(messages: DataFrame, server: ServerConfig = ServerConfig()) -> DataFrame:
@@ -124,8 +125,9 @@ def context_windows(
 ) -> DataFrame:
     """History of every thread message the bot answers, oldest first."""
     n = server.thread_cap if n is None else n
-    active = active_thread_messages(messages, server)
-    positions = channel_positions(messages, active)
+    # Triggers and positions each feed several joins; written once, they are not recomputed.
+    active = cut_lineage(active_thread_messages(messages, server))
+    positions = cut_lineage(channel_positions(messages, active))
     triggers = active.select(F.col("message_id").alias("trigger_id"), "channel_id").join(
         positions.select(F.col("message_id").alias("trigger_id"), "position"), "trigger_id"
     ).withColumn("n", F.lit(n))
@@ -147,11 +149,19 @@ def command_triggers(
 
 
 def command_contexts(
-    messages: DataFrame, routes: DataFrame, server: ServerConfig = ServerConfig()
+    messages: DataFrame,
+    routes: DataFrame,
+    server: ServerConfig = ServerConfig(),
+    triggers: DataFrame | None = None,
 ) -> DataFrame:
-    """History of greeting (the message alone) and recap (last fifty) commands."""
-    triggers = command_triggers(messages, routes, server)
-    positions = channel_positions(messages, triggers)
+    """History of greeting (the message alone) and recap (last fifty) commands.
+
+    ``triggers`` is :func:`command_triggers` output when the caller already has it.
+    """
+    # Triggers and positions each feed several joins; written once, they are not recomputed.
+    if triggers is None:
+        triggers = cut_lineage(command_triggers(messages, routes, server))
+    positions = cut_lineage(channel_positions(messages, triggers))
     placed = triggers.join(
         positions.select(F.col("message_id").alias("trigger_id"), "position"), "trigger_id"
     )

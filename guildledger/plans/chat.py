@@ -185,10 +185,10 @@ def command_prompts(spark: SparkSession, root: str) -> DataFrame:
     """The prompt for every greeting and recap command."""
     msgs = Tables(spark, root).chat_messages
     routes = rt.route_commands(msgs, SERVER)
-    triggers = cv.command_triggers(msgs, routes, SERVER).select("trigger_id", "command")
-    contexts = cv.command_contexts(msgs, routes, SERVER)
+    triggers = cut_lineage(cv.command_triggers(msgs, routes, SERVER))
+    contexts = cv.command_contexts(msgs, routes, SERVER, triggers)
     transcripts = cv.render_transcripts(contexts, ["trigger_id", "command"], PERSONA.separator)
-    return triggers.join(transcripts, ["trigger_id", "command"], "left").select(
+    return triggers.select("trigger_id", "command").join(transcripts, ["trigger_id", "command"], "left").select(
         "trigger_id",
         "command",
         cv.prompt_text(F.coalesce(F.col("transcript"), F.lit("")), PERSONA).alias("prompt"),
