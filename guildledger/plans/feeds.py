@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from guildledger.config import MarketConfig
 from guildledger.operators import feeds as fd
+from guildledger.session import cut_lineage
 from guildledger.sources.tables import Tables, read_table
 
 
@@ -84,12 +85,18 @@ def advance_cursors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_outbox(spark: SparkSession, root: str) -> DataFrame:
-    """Both feeds of one poll as a single delivery queue."""
+    """Both feeds of one poll as a single delivery queue.
+
+    Each feed is read twice (block sizes, then rows), so both are written
+    once rather than recomputed from the event tables.
+    """
     t = Tables(spark, root)
     cursors = fd.collection_cursors(t.collections)
     market = MarketConfig()
     return fd.market_outbox(
-        _listing_feed(t, cursors, market), _sales_feed(t, cursors, market), t.collections
+        cut_lineage(_listing_feed(t, cursors, market)),
+        cut_lineage(_sales_feed(t, cursors, market)),
+        t.collections,
     )
 
 
