@@ -14,6 +14,7 @@ from guildledger.config import ModerationThresholds, ServerConfig
 from guildledger.functions.columns import MICROS_PER_HOUR, positions_within, strip_unicode
 from guildledger.operators.conversations import active_thread_messages, admit_messages
 from guildledger.operators.routing import distinct_messages
+from guildledger.session import cut_lineage
 
 SCORES = "array<struct<category:string,score:double>>"
 
@@ -248,8 +249,11 @@ def reply_dispatch(
     stored response follow its creation time; alerts go to the moderation
     channel of the thread's server. Positions are per target channel.
     """
-    classified = classify_completions(completions, messages, thresholds).join(
-        completions.select("completion_id", "channel_id", "created_at"), "completion_id"
+    # Every kind of post reads the classified responses, so they are written once.
+    classified = cut_lineage(
+        classify_completions(completions, messages, thresholds).join(
+            completions.select("completion_id", "channel_id", "created_at"), "completion_id"
+        )
     )
     base = ["completion_id", "created_at"]
     replies = chunk_replies(classified, server.reply_chunk_size).join(
