@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from guildledger.config import DEFAULT_ROLE_RULES, MarketConfig, ServerConfig
 from guildledger.operators import entitlements as ent
 from guildledger.operators import registry as reg
+from guildledger.session import cut_lineage
 from guildledger.sources.tables import Tables
 
 
@@ -67,8 +68,18 @@ def roles_to_remove(spark: SparkSession, root: str) -> DataFrame:
 
 
 def role_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Every grant and revocation of a full role refresh."""
-    return ent.role_refresh(roles_to_add(spark, root), roles_to_remove(spark, root))
+    """Every grant and revocation of a full role refresh.
+
+    Grants and revocations both compare against the due roles, which are
+    written once instead of being derived twice from holdings and traits.
+    """
+    t = Tables(spark, root)
+    due = cut_lineage(member_entitlements(spark, root))
+    users = ent.considered_users(t.accounts, t.members)
+    return ent.role_refresh(
+        ent.roles_to_add(due, t.members),
+        ent.roles_to_remove(users, t.members, due, ent.managed_roles(DEFAULT_ROLE_RULES)),
+    )
 
 
 def write_role_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
