@@ -134,7 +134,8 @@ def enforce_entry_quota(
 ) -> DataFrame:
     """Contest entries accepted per name up to its limit, in arrival order."""
     t = Tables(spark, root)
-    return reg.enforce_entry_quota(reg.entry_requests(t.interactions, t.members, server))
+    # Each quota step reads the requests again, so they are written once.
+    return reg.enforce_entry_quota(cut_lineage(reg.entry_requests(t.interactions, t.members, server)))
 
 
 def entries_snapshot(spark: SparkSession, root: str) -> DataFrame:
