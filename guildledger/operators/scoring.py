@@ -19,12 +19,21 @@ from pyspark.sql import functions as F
 FEATURES = 1 << 18
 
 
-def _crossed_tokens(text: Column, category: Column) -> Column:
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def _words(text: Column) -> Column:
+    """Lower-cased runs of letters and digits."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def _crossed(words: Column, category: Column) -> Column:
+    """Each word tagged with the category, plus the category's own bias token."""
     crossed = F.transform(words, lambda w: F.concat(category, F.lit("|"), w))
     return F.concat(F.array(F.concat(category, F.lit("|"))), crossed)
 
 
+def _crossed_tokens(text: Column, category: Column) -> Column:
+    return _crossed(_words(text), category)
+
+
 def labelled_examples(messages: DataFrame) -> DataFrame:
     """(message_id, category, text, score) for every stored message score."""
     return (
@@ -77,8 +86,12 @@ def categories_of(examples: DataFrame) -> list[str]:
 def score_texts(model: PipelineModel, texts: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Scores in [0, 1] per text and category; ``texts`` has (source, id, text)."""
     cats = F.array(*[F.lit(c) for c in categories])
-    rows = texts.select("source", "id", "text", F.explode(cats).alias("category"))
-    scored = model.transform(_with_tokens(rows))
+    # Split each text once, then cross its words with every category.
+    words = texts.select("source", "id", _words(F.col("text")).alias("_words"))
+    rows = words.select("source", "id", "_words", F.explode(cats).alias("category")).select(
+        "source", "id", "category", _crossed(F.col("_words"), F.col("category")).alias("tokens")
+    )
+    scored = model.transform(rows)
     return scored.select(
         "source",
         "id",
