@@ -238,14 +238,20 @@ TOO_LONG_HINT = "maximum context length"
 
 
 def close_threads(
-    messages: DataFrame, completions: DataFrame, server: ServerConfig = ServerConfig()
+    messages: DataFrame,
+    completions: DataFrame,
+    server: ServerConfig = ServerConfig(),
+    positions: DataFrame | None = None,
 ) -> DataFrame:
     """Where each bot thread closes: a message above the cap, or a reply too long.
 
     The earliest candidate by (ts, message_id) wins, and 'cap' wins a tie.
+    ``positions`` is :func:`channel_positions` output covering at least the
+    threads' channels, when the caller already has it.
     """
     active = active_thread_messages(messages, server)
-    positions = channel_positions(messages, active)
+    if positions is None:
+        positions = channel_positions(messages, active)
     at = active.join(positions.select("message_id", "position"), "message_id")
     too_long = completions.where(
         (F.col("error_type") == "invalid_request") & F.col("error_message").contains(TOO_LONG_HINT)

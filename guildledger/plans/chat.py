@@ -138,14 +138,18 @@ def sample_candidate(spark: SparkSession, root: str, seed: int = 0) -> DataFrame
     return md.sample_candidate(gifs, t.media_candidates, seed, SERVER.gif_candidates)
 
 
-def reply_triggers(messages: DataFrame, completions: DataFrame) -> DataFrame:
+def reply_triggers(
+    messages: DataFrame, completions: DataFrame, positions: DataFrame | None = None
+) -> DataFrame:
     """Thread messages that get a prompt: fresh, not blocked, before their thread closes."""
     active = cv.active_thread_messages(messages, SERVER)
     fresh = cv.debounce_messages(messages, SERVER).where(~F.col("stale")).select("message_id")
     blocked = md.moderation_verdicts(messages, REPORTING_THRESHOLDS).where(
         F.col("status") == "blocked"
     )
-    closes = cv.closure_points(messages, cv.close_threads(messages, completions, SERVER))
+    closes = cv.closure_points(
+        messages, cv.close_threads(messages, completions, SERVER, positions)
+    )
     before_close = F.col("close_ts").isNull() | (
         F.struct("ts", "message_id") < F.struct("close_ts", "close_id")
     )
@@ -162,8 +166,9 @@ def thread_reply_prompts(spark: SparkSession, root: str) -> DataFrame:
     """The prompt for every thread message the bot answers, from its history."""
     t = Tables(spark, root)
     msgs = thread_messages(t.chat_messages)
-    triggers = reply_triggers(msgs, t.completions)
-    positions = cv.channel_positions(msgs, triggers)
+    # Positions over every thread channel serve both the closures and the history.
+    positions = cut_lineage(cv.channel_positions(msgs))
+    triggers = cut_lineage(reply_triggers(msgs, t.completions, positions))
     placed = (
         triggers.select(F.col("message_id").alias("trigger_id"), "channel_id")
         .join(positions.select(F.col("message_id").alias("trigger_id"), "position"), "trigger_id")
