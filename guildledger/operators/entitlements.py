@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildledger.config import DEFAULT_ROLE_RULES, RACES, MarketConfig, RoleRule
+from guildledger.session import cut_lineage
 
 ADD = "add"
 REMOVE = "remove"
@@ -197,7 +198,8 @@ def registration_role_changes(
     judged against the member's roles as given.
     """
     req = added.join(members.select("user_id", F.col("roles").alias("_held")), "user_id")
-    due = req.join(roles, "account_id")
+    # Grants and revocations both read the due roles, so they are written once.
+    due = cut_lineage(req.join(roles, "account_id"))
     grants = due.where(~F.array_contains("_held", F.col("role"))).select(
         "interaction_id", "user_id", "role", F.lit(ADD).alias("action")
     )
