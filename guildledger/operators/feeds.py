@@ -66,7 +66,8 @@ def invalid_cursors(collections: DataFrame, market: MarketConfig = MarketConfig(
     )
 
 
-def _after_cursor(events: DataFrame, cursors: DataFrame, cursor_col: str) -> DataFrame:
+def after_cursor(events: DataFrame, cursors: DataFrame, cursor_col: str) -> DataFrame:
+    """Events of configured collections strictly after the collection's cursor column."""
     # One row per configured collection: broadcast once its size is checked.
     cut = bounded_broadcast(cursors.select("token_id", F.col(cursor_col).alias("_after")))
     return events.join(cut, "token_id").where(F.col("txn_time") > F.col("_after")).drop("_after")
@@ -77,8 +78,8 @@ def events_since_cursor(
 ) -> DataFrame:
     """All listing and sale events strictly after their collection's cursor."""
     cols = ["seq", "token_id", "serial_number", "txn_time", "account_id_seller"]
-    lst = _after_cursor(listings, cursors, "listings_after").select(F.lit(LISTING).alias("feed"), *cols)
-    sal = _after_cursor(transactions, cursors, "sales_after").select(F.lit(SALE).alias("feed"), *cols)
+    lst = after_cursor(listings, cursors, "listings_after").select(F.lit(LISTING).alias("feed"), *cols)
+    sal = after_cursor(transactions, cursors, "sales_after").select(F.lit(SALE).alias("feed"), *cols)
     return lst.unionByName(sal).dropDuplicates(["feed", "seq"])
 
 
@@ -113,7 +114,7 @@ def listing_feed(
     ``feed_pos`` numbers a collection's rows by serial number.
     """
     newest = latest_row(
-        _after_cursor(listings, cursors, "listings_after"),
+        after_cursor(listings, cursors, "listings_after"),
         ["token_id", "serial_number"],
         ["txn_time", "seq"],
         ["txn_type", "account_id_seller", "market_name", "amount", "old_amount"],
@@ -158,7 +159,7 @@ def sales_feed(
     ``amount`` is rounded up to a whole number.
     """
     newest = latest_row(
-        _after_cursor(transactions, cursors, "sales_after"),
+        after_cursor(transactions, cursors, "sales_after"),
         ["token_id", "serial_number"],
         ["txn_time", "seq"],
         ["account_id_seller", "account_id_buyer", "market_name", "amount"],

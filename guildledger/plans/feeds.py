@@ -75,12 +75,20 @@ def sales_feed(spark: SparkSession, root: str, market: MarketConfig = MarketConf
 
 
 def advance_cursors(spark: SparkSession, root: str) -> DataFrame:
-    """Feed state after one listings poll and one sales poll."""
+    """Feed state after one listings poll and one sales poll.
+
+    The newest posted time of a collection is the newest time among its
+    events after the cursor (the feed keeps each item's newest event), so
+    the cursors move without building the feeds themselves.
+    """
     t = Tables(spark, root)
     cursors = fd.collection_cursors(t.collections)
-    market = MarketConfig()
+    listings = _since(t.nft_listings, cursors, "listings_after")
+    sales = _since(t.nft_transactions, cursors, "sales_after")
     return fd.advance_cursors(
-        cursors, _listing_feed(t, cursors, market), _sales_feed(t, cursors, market)
+        cursors,
+        fd.after_cursor(listings, cursors, "listings_after"),
+        fd.after_cursor(sales, cursors, "sales_after"),
     )
 
 
