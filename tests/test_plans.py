@@ -43,8 +43,15 @@ def test_admission_filters_reach_the_scan(spark, root):
     assert pushed and "guild_id" in pushed[0] and "author_id" in pushed[0]
 
 
-def test_command_history_reads_the_chat_table_once(spark, root):
-    plan = _plan(chat.command_contexts(spark, root))
+def _parquet_scans(df) -> int:
     # Formatted plans list each node in the tree and again in its numbered details.
-    scans = [line for line in plan.splitlines() if re.match(r"\(\d+\) Scan parquet", line)]
-    assert len(scans) == 1
+    return sum(1 for line in _plan(df).splitlines() if re.match(r"\(\d+\) Scan parquet", line))
+
+
+def test_command_history_reads_the_chat_table_once(spark, root):
+    assert _parquet_scans(chat.command_contexts(spark, root)) == 1
+
+
+def test_thread_prompts_read_only_written_intermediates(spark, root):
+    # Thread messages, positions and triggers are written once before the prompts are built.
+    assert _parquet_scans(chat.thread_reply_prompts(spark, root)) == 0
