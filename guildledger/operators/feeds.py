@@ -22,6 +22,7 @@ from guildledger.functions.columns import (
     positions_within,
     ts_text,
 )
+from guildledger.session import cut_lineage
 
 LISTING = "Listing"
 SALE = "Sale"
@@ -113,12 +114,13 @@ def listing_feed(
     Bulk listings and null amounts are included and amounts are untouched;
     ``feed_pos`` numbers a collection's rows by serial number.
     """
-    newest = latest_row(
+    # Numbering reads the newest rows twice (block sizes, then rows), so they are written once.
+    newest = cut_lineage(latest_row(
         after_cursor(listings, cursors, "listings_after"),
         ["token_id", "serial_number"],
         ["txn_time", "seq"],
         ["txn_type", "account_id_seller", "market_name", "amount", "old_amount"],
-    )
+    ))
     image, link = _links(market)
     enriched = newest.join(_names(cursors, collections), "token_id", "left").select(
         "token_id",
@@ -158,12 +160,13 @@ def sales_feed(
 
     ``amount`` is rounded up to a whole number.
     """
-    newest = latest_row(
+    # Numbering reads the newest rows twice (block sizes, then rows), so they are written once.
+    newest = cut_lineage(latest_row(
         after_cursor(transactions, cursors, "sales_after"),
         ["token_id", "serial_number"],
         ["txn_time", "seq"],
         ["account_id_seller", "account_id_buyer", "market_name", "amount"],
-    )
+    ))
     image, link = _links(market)
     enriched = newest.join(_names(cursors, collections), "token_id", "left").select(
         "token_id",
