@@ -15,10 +15,12 @@ from guildledger.plans.common import configured_tokens
 from guildledger.sources.tables import Tables
 
 
-def _report(spark: SparkSession, root: str, compat: bool) -> DataFrame:
+def _report(
+    spark: SparkSession, root: str, compat: bool, tokens: list[str] | None = None
+) -> DataFrame:
     t = Tables(spark, root)
     return rep.holder_report(
-        configured_tokens(t.collections),
+        configured_tokens(t.collections) if tokens is None else tokens,
         t.nft_holdings,
         t.nft_listings,
         t.nft_transactions,
@@ -51,8 +53,8 @@ def listed_report_replies(
     requests = report_requests(t.interactions, t.chat_messages, server)
     k_max = max(server.text_report_rows, server.slash_report_rows)
     tokens = configured_tokens(t.collections)
-    # At most k_max rows per configured collection: a bounded broadcast.
-    top = F.broadcast(top_listed_holders(spark, root, k_max))
+    # At most k_max rows per configured collection, whose count is checked: a bounded broadcast.
+    top = F.broadcast(rep.top_listed_holders(_report(spark, root, False, tokens), k_max))
     return (
         requests.join(top, "token_id")
         .where(F.col("rank") <= F.col("k"))
