@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from guildledger.llm import packing, token_files
 from guildledger.llm.storage import share_library
 from guildledger.session import work_path
-from guildledger.sources.tables import table
+from guildledger.sources.tables import read_table
 
 
 def _vocabulary(name: str) -> str:
@@ -19,7 +19,7 @@ def _vocabulary(name: str) -> str:
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     share_library(spark)
-    return table(spark, root, name)
+    return read_table(spark, root, name)
 
 
 def write_token_ids(spark: SparkSession, root: str) -> DataFrame:
