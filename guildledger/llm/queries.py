@@ -41,10 +41,12 @@ def _listed(spans: Column) -> Column:
 
 def _span_digest(found: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFrame:
     """Counts of the exact kinds, a hash of their spans, and all spans, for each document."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     exact = F.filter(spans, lambda s: s["kind"].isin(*kinds))
-    counts = [
-        F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds
-    ]
+    counts = [count(kind) for kind in kinds]
     return found.select(
         "doc_id", *counts, F.sha2(_listed(exact), 256).alias("base_sha256"), _listed(F.col(spans)).alias("spans")
     )
