@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from guildledger.llm.storage import staged
 from guildledger.llm.text_hashing import text_bytes
 
 TRAINING_DOCUMENTS = 4000
@@ -127,7 +128,7 @@ def host_priors(evidence: DataFrame, model: TextModel) -> DataFrame:
     ``evidence`` has the host and the number of the language that the text alone points to.
     """
     counted = [F.count_if(F.col("_first") == i + 1).cast("double").alias(f"n{i}") for i in range(len(model.languages))]
-    hosts = evidence.where("_first is not null").groupBy("_host").agg(*counted)
+    hosts = staged(evidence.where("_first is not null").groupBy("_host").agg(*counted), "hosts")
     numbers = F.array(*[F.col(c) for c in hosts.columns[1:]])
     labels = F.split(F.coalesce("_host", F.lit("")), r"\.")
     hosts = hosts.select(
@@ -152,7 +153,8 @@ def host_priors(evidence: DataFrame, model: TextModel) -> DataFrame:
     domains = totals(["_domain", "_suffix"]).join(suffixes, "_suffix").select(
         "_domain", smoothed(F.col("_total"), F.col("_above")).alias("_above")
     )
-    return hosts.join(domains, "_domain").select("_host", smoothed(F.col("_n"), F.col("_above")).alias("_prior"))
+    priors = hosts.join(domains, "_domain").select("_host", smoothed(F.col("_n"), F.col("_above")).alias("_prior"))
+    return staged(priors, "host-priors")
 
 
 def identify_language(
