@@ -30,7 +30,8 @@ def parse_traits(traits: DataFrame) -> DataFrame:
 
     An absent ``race`` is ``Mortal`` and an absent flag 0; explicit nulls stay
     null; ``true``/``false`` are 1/0. Text that is not a JSON object gives nulls
-    (see :func:`unparseable_traits`).
+    (see :func:`unparseable_traits`), and so
+    does a flag beyond 32 bits.
     """
     m = F.col("_meta")
 
@@ -44,7 +45,7 @@ def parse_traits(traits: DataFrame) -> DataFrame:
         .when(~has("isZombieSpirit"), F.lit(0))
         .when(F.lower(flag_text) == "true", F.lit(1))
         .when(F.lower(flag_text) == "false", F.lit(0))
-        .otherwise(flag_text.try_cast("double").cast("int"))
+        .otherwise(flag_text.try_cast("double").try_cast("int"))
     )
     return _parsed(traits).select(
         "seq",

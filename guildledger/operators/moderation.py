@@ -79,7 +79,9 @@ def moderation_alerts(
     server: ServerConfig = ServerConfig(),
 ) -> DataFrame:
     """One moderator alert per flagged or blocked admitted message with a route."""
-    admitted = admit_messages(messages, server).select(
+    status = verdict(F.col("moderation"), thresholds)["status"]
+    scored = messages.where((status != "ok") & _route(server).isNotNull())
+    admitted = admit_messages(scored, server).select(
         "message_id",
         "guild_id",
         "channel_id",

@@ -69,6 +69,7 @@ def register_accounts(
     interactions: DataFrame,
     accounts: DataFrame,
     server: ServerConfig = ServerConfig(),
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """Outcome of every registration request, equal to processing them in order.
 
@@ -79,7 +80,8 @@ def register_accounts(
     wins when it is the earliest open one for both its wallet and its name, and
     the losers to a winner drop out. The earliest open request always wins, so
     every round settles at least one request and the loop ends with every
-    request decided; chains are short in practice, so there are few rounds.
+    request decided; chains are short in practice, so there are few rounds. More
+    than ``max_rounds`` raise an error rather than return a partial result.
     """
     req = registration_requests(interactions)
     stored = stored_registry(accounts)
@@ -105,6 +107,8 @@ def register_accounts(
     accepted_parts: list[DataFrame] = []
     remaining = candidates
     while not remaining.isEmpty():
+        if len(accepted_parts) == max_rounds:
+            raise RuntimeError(f"registrations are still undecided after {max_rounds} rounds")
         first_acc = remaining.groupBy("account_id").agg(F.min("ord").alias("_fa"))
         first_name = remaining.groupBy("user_name").agg(F.min("ord").alias("_fn"))
         ranked = cut_lineage(

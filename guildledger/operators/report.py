@@ -217,11 +217,11 @@ def holder_report(
         .withColumn("has_bulk", F.lit(True))
     )
     count = F.when(F.col("listed_count") > 0, F.col("listed_count")).otherwise(F.lit(1))
-    # decimal(28,8) x decimal(10,0) stays within 38 digits, so no scale is lost.
+    # decimal(27,8) x decimal(10,0) has 38 digits, so no scale is lost.
     factor = count.cast("decimal(10,0)")
 
     def scaled(total: Column) -> Column:
-        return (total.cast("decimal(28,8)") * factor).cast(VOLUME)
+        return (total.cast("decimal(27,8)") * factor).cast(VOLUME)
 
     text_price = F.coalesce(F.col("min_price_text").try_cast(AMOUNT), F.lit(0)).cast(AMOUNT)
     return per_account.join(bulk_tokens, "token_id", "left").select(

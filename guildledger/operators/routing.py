@@ -62,8 +62,9 @@ def route_commands(messages: DataFrame, server: ServerConfig = ServerConfig()) -
         ),
         _route("recap", content.startswith("!recap"), F.lit(None), F.lit(True)),
     )
+    routed = messages.where(content.isNotNull() & (F.size(F.array_compact(routes)) > 0))
     return (
-        distinct_messages(messages.where(content.isNotNull()))
+        distinct_messages(routed)
         .select("message_id", "channel_id", F.explode(F.array_compact(routes)).alias("r"))
         .select(
             "message_id",

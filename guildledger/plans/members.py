@@ -9,6 +9,7 @@ from guildledger.config import DEFAULT_ROLE_RULES, MarketConfig, ServerConfig
 from guildledger.operators import entitlements as ent
 from guildledger.operators import registry as reg
 from guildledger.session import cut_lineage
+from guildledger.sources.files import parse_registry_lines
 from guildledger.sources.tables import Tables
 
 
@@ -141,3 +142,9 @@ def enforce_entry_quota(
 def entries_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The stored contest entries after all submissions."""
     return reg.entries_snapshot(enforce_entry_quota(spark, root))
+
+
+def rejected_registry_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Stored registry lines that cannot be read, each with its text and the reason."""
+    parsed = parse_registry_lines(Tables(spark, root).registry_lines)
+    return parsed.where("reason is not null").select("line_id", "line", "reason")

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import duck
+from table_compare import duck
 
 from guildledger.plans import quality
 

@@ -81,8 +81,40 @@ def test_registry_reads_by_position_and_rejects_bad_lines(spark):
         ("0.0.99999", "Zoë", 43),
     ]
     assert rows[0].registered_at == dt.datetime(2024, 1, 2, 3, 4, 5)
-    rejected = [r.line for r in files.rejected_registry_lines(spark, path).collect()]
-    assert len(rejected) == 2
+    rejected = {(r.line, r.reason) for r in files.rejected_registry_lines(spark, path).collect()}
+    assert rejected == {
+        ("0.0.55555|too|few", "field_count"),
+        ("0.0.66666|bad id|x42|2024-02-03 04:05:06", "bad_user_id"),
+    }
+
+
+def test_rejected_registry_lines_keep_their_text(spark):
+    # Made-up damaged lines, each for one reason.
+    bad = {
+        '0.0.1|"a|b"|x|2024-01-02 03:04:05': "bad_user_id",
+        '0.0.1|a"b|1|2024-01-02 03:04:05': "bad_quotes",
+        '0.0.1|"a|1|2024-01-02 03:04:05': "bad_quotes",
+        "0.0.1|a|99999999999999999999|2024-01-02 03:04:05": "bad_user_id",
+        "0.0.1|a|1|2024-02-30 03:04:05": "bad_time",
+        "0.0.1|a|1|2024-01-02 24:00:00": "bad_time",
+        " ": "field_count",
+        "": "field_count",
+    }
+    good = '0.0.1|"say ""hi"" | now"|-7|2024-01-02 03:04:05'
+    lines = spark.createDataFrame([(x,) for x in [*bad, good]], "line string")
+    parsed = {r.line: r for r in files.parse_registry_lines(lines).collect()}
+    assert {k: r.reason for k, r in parsed.items() if r.reason} == bad
+    assert (parsed[good].name, parsed[good].user_id) == ('say "hi" | now', -7)
+
+
+def test_files_of_one_collection_may_order_columns_differently(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(f"{root}/listings/0.0.1")
+    for name, text in (("a", "seq|amount|market_name\n1|100|m\n"), ("b", "amount|seq|market_name\n200|2|m\n")):
+        with open(f"{root}/listings/0.0.1/{name}.csv", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    got = files.read_market_files(spark, root, "listings", ["0.0.1"], SCHEMA)
+    assert sorted((r.seq, r.amount) for r in got.collect()) == [(1, "100"), (2, "200")]
 
 
 def test_registry_write_then_read(spark):

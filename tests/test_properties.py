@@ -4,7 +4,7 @@ idempotence, round trips, held-out accuracy and invariance to partitioning."""
 import datetime as dt
 import math
 
-from conftest import rows_of_spark
+from table_compare import data_root, rows_of_spark
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -197,7 +197,7 @@ def test_gif_pick_is_a_leading_candidate_and_repeatable(spark, root):
 
 
 def test_scorer_beats_or_matches_the_mean_on_held_out_rows(spark):
-    root = __import__("conftest").data_root("sf0.01")
+    root = data_root("sf0.01")
     examples = scoring.labelled_examples(spark.read.parquet(f"{root}/chat_messages.parquet"))
     held = F.abs(F.xxhash64("message_id")) % 5 == 0
     train, test = examples.where(~held), examples.where(held)

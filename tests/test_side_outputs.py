@@ -7,7 +7,8 @@ SQL and with the expected reasons.
 
 import os
 
-from conftest import assert_same, duck
+from guildledger.operators.entitlements import parse_traits
+from table_compare import assert_same, duck
 from pyspark.sql import functions as F
 
 from guildledger.plans import feeds, members, quality
@@ -89,3 +90,10 @@ def test_every_sale_row_is_kept_or_quarantined(spark, odd_root):
     assert rejected.join(kept, "seq", "left_semi").count() == 0
     covered = raw.join(kept, "seq", "left_anti").join(rejected.select("seq").distinct(), "seq", "left_anti")
     assert covered.count() == 0
+
+
+def test_an_oversized_trait_flag_is_null(spark):
+    rows = [(1, "0.0.1", 1, '{"isZombieSpirit": 99999999999}'), (2, "0.0.1", 2, '{"isZombieSpirit": 1}')]
+    traits = spark.createDataFrame(rows, "seq long, token_id string, serial_number long, metadata string")
+    flags = {r.seq: r.is_zombie_spirit for r in parse_traits(traits).collect()}
+    assert flags == {1: None, 2: 1}

@@ -4,7 +4,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import rows_of_spark
+from table_compare import rows_of_spark
 from pyspark.sql import functions as F
 
 from guildledger.config import ServerConfig
