@@ -23,19 +23,34 @@ from guildledger.operators.routing import distinct_interactions, distinct_messag
 from guildledger.session import cut_lineage
 
 
+def is_admitted(server: ServerConfig = ServerConfig()) -> Column:
+    """True for messages the bot may react to; null counts as no."""
+    # Plain comparisons, so that as a filter they reach the scan.
+    return (
+        F.col("guild_id").isNotNull()
+        & F.col("guild_id").isin(list(server.allowed_guilds))
+        & (F.col("author_id") != F.lit(server.bot_id))
+    )
+
+
+def is_active(server: ServerConfig = ServerConfig()) -> Column:
+    """True for admitted messages in open threads that the bot started; null counts as no."""
+    return (
+        (F.col("thread_owner_id") == F.lit(server.bot_id))
+        & (F.col("thread_archived") == F.lit(False))
+        & (F.col("thread_locked") == F.lit(False))
+        & F.col("thread_name").startswith(server.active_thread_prefix)
+        & is_admitted(server)
+    )
+
+
 def admit_messages(messages: DataFrame, server: ServerConfig = ServerConfig()) -> DataFrame:
     """Messages the bot may react to: allowed servers, not direct, not its own."""
-    return distinct_messages(
-        messages.where(
-            F.col("guild_id").isNotNull()
-            & F.col("guild_id").isin(list(server.allowed_guilds))
-            & (F.col("author_id") != F.lit(server.bot_id))
-        )
-    )
+    return distinct_messages(messages.where(is_admitted(server)))
 
 
-def normalize_messages(messages: DataFrame, server: ServerConfig = ServerConfig()) -> DataFrame:
-    """Speaker and text for prompts; messages that carry nothing give no row.
+def spoken_line(server: ServerConfig = ServerConfig()) -> tuple[Column, Column, Column]:
+    """Whether a message says anything in a prompt, its speaker and its text.
 
     A thread starter with a cached embed field speaks as that field; content
     starting with the greeting command becomes the fixed greeting; other
@@ -45,31 +60,31 @@ def normalize_messages(messages: DataFrame, server: ServerConfig = ServerConfig(
     has_value = F.col("starter_value").isNotNull() & (F.col("starter_value") != "")
     content = F.col("content")
     has_content = content.isNotNull() & (content != "")
-    keep = F.when(starter, has_value).otherwise(has_content)
+    speaks = F.when(starter, has_value).otherwise(has_content)
     user = F.when(starter, F.col("starter_name")).otherwise(F.col("author_name"))
     text = (
         F.when(starter, F.col("starter_value"))
         .when(content.startswith("!gm"), F.lit(server.greeting_text))
         .otherwise(content)
     )
+    return speaks, user, text
+
+
+def normalize_messages(messages: DataFrame, server: ServerConfig = ServerConfig()) -> DataFrame:
+    """Speaker and text for prompts; messages that carry nothing give no row."""
+    speaks, user, text = spoken_line(server)
     return (
         distinct_messages(messages)
-        .where(keep)
+        .where(speaks)
         .select("message_id", user.alias("user"), text.alias("text"))
     )
 
 
 def active_thread_messages(messages: DataFrame, server: ServerConfig = ServerConfig()) -> DataFrame:
     """Admitted messages in open threads the bot started, which the bot answers."""
-    return admit_messages(
-        messages.where(
-            (F.col("thread_owner_id") == F.lit(server.bot_id))
-            & (F.col("thread_archived") == F.lit(False))
-            & (F.col("thread_locked") == F.lit(False))
-            & F.col("thread_name").startswith(server.active_thread_prefix)
-        ),
-        server,
-    ).select("message_id", "channel_id", "author_id", "ts")
+    return distinct_messages(messages.where(is_active(server))).select(
+        "message_id", "channel_id", "author_id", "ts"
+    )
 
 
 def _hour(ts: Column) -> Column:
@@ -92,18 +107,20 @@ def channel_positions(messages: DataFrame, channels: DataFrame | None = None) ->
     )
 
 
-def history_windows(
-    positions: DataFrame,
-    normalized: DataFrame,
-    triggers: DataFrame,
-    keys: list[str],
-) -> DataFrame:
-    """The last ``n`` channel messages up to each trigger, after normalisation.
+def speaking_rows(positions: DataFrame, normalized: DataFrame) -> DataFrame:
+    """The normalised messages at their place in their channel."""
+    return positions.join(normalized, "message_id").select(
+        "channel_id", "position", "message_id", "user", "text"
+    )
 
-    ``triggers`` holds ``keys`` plus channel_id, position and n. The window is
-    cut before normalisation drops rows; ``pos`` numbers the kept rows from the
-    oldest. Each trigger reads at most ``n`` rows through an equi-join on
-    (channel, position).
+
+def history_windows(speaking: DataFrame, triggers: DataFrame, keys: list[str]) -> DataFrame:
+    """What is said in the last ``n`` channel messages up to each trigger.
+
+    ``speaking`` is :func:`speaking_rows` output; ``triggers`` holds ``keys``
+    plus channel_id, position and n. Messages that say nothing still count
+    towards ``n``; ``pos`` numbers the others from the oldest. Each trigger reads
+    at most ``n`` rows through an equi-join on (channel, position).
     """
     spans = triggers.select(
         *keys,
@@ -112,9 +129,6 @@ def history_windows(
             F.sequence(F.greatest(F.col("position") - F.col("n") + 1, F.lit(1)), F.col("position"))
         ).alias("position"),
     )
-    speaking = positions.join(normalized, "message_id").select(
-        "channel_id", "position", "message_id", "user", "text"
-    )
     rows = spans.join(speaking, ["channel_id", "position"])
     pos = F.row_number().over(Window.partitionBy(*keys).orderBy("position"))
     return rows.select(*keys, pos.cast("int").alias("pos"), "message_id", "user", "text")
@@ -131,7 +145,8 @@ def context_windows(
     triggers = active.select(F.col("message_id").alias("trigger_id"), "channel_id").join(
         positions.select(F.col("message_id").alias("trigger_id"), "position"), "trigger_id"
     ).withColumn("n", F.lit(n))
-    return history_windows(positions, normalize_messages(messages, server), triggers, ["trigger_id"])
+    speaking = speaking_rows(positions, normalize_messages(messages, server))
+    return history_windows(speaking, triggers, ["trigger_id"])
 
 
 def command_triggers(
@@ -165,58 +180,41 @@ def command_contexts(
     placed = triggers.join(
         positions.select(F.col("message_id").alias("trigger_id"), "position"), "trigger_id"
     )
-    return history_windows(
-        positions, normalize_messages(messages, server), placed, ["trigger_id", "command"]
-    ).select("trigger_id", "command", "pos", "message_id", "user", "text")
+    speaking = speaking_rows(positions, normalize_messages(messages, server))
+    return history_windows(speaking, placed, ["trigger_id", "command"])
 
 
 def last_within(msgs: DataFrame, delay_seconds: int) -> DataFrame:
     """For every message, the channel's last message up to ``delay`` seconds later.
 
-    ``msgs`` holds distinct (message_id, channel_id, author_id, ts). The frame
-    is a range window per (channel, hour); messages in the first ``delay``
-    seconds of an hour are copied into the previous hour as look-ahead only, so
-    a busy channel is split by hour. Adds ``_last`` = struct(tsu, message_id,
-    author_id).
+    ``msgs`` holds distinct messages with at least (message_id, channel_id,
+    author_id, ts). The frame is a range window per channel and block of an hour,
+    or of the delay if that is longer; messages in the first ``delay`` seconds of
+    a block are copied into the previous one as look-ahead only, so a busy
+    channel is split by time. Adds ``_last`` = struct(tsu, message_id, author_id).
     """
     delay_us = int(delay_seconds) * 1_000_000
-    if delay_us >= MICROS_PER_HOUR:
-        raise ValueError("delay must be shorter than an hour")
-    keyed = msgs.select(
-        "message_id", "channel_id", "author_id", F.unix_micros(F.col("ts")).alias("tsu")
-    ).withColumn("_hour", F.floor(F.col("tsu") / F.lit(MICROS_PER_HOUR)))
-    own = keyed.withColumn("_own", F.lit(True))
-    ahead = keyed.where(
-        F.col("tsu") - F.col("_hour") * F.lit(MICROS_PER_HOUR) < F.lit(delay_us)
-    ).select(
-        "message_id",
-        "channel_id",
-        "author_id",
-        "tsu",
-        (F.col("_hour") - 1).alias("_hour"),
-        F.lit(False).alias("_own"),
+    width = max(MICROS_PER_HOUR, delay_us)
+    own = (
+        msgs.withColumn("tsu", F.unix_micros("ts"))
+        .withColumn("_block", F.floor(F.col("tsu") / F.lit(width)))
+        .withColumn("_own", F.lit(True))
     )
-    frame = Window.partitionBy("channel_id", "_hour").orderBy("tsu").rangeBetween(0, delay_us)
-    last = F.max(F.struct("tsu", "message_id", "author_id")).over(frame)
-    return (
-        own.unionByName(ahead)
-        .withColumn("_last", last)
-        .where("_own")
-        .select("message_id", "channel_id", "_last")
+    ahead = (
+        own.where(F.col("tsu") - F.col("_block") * F.lit(width) < F.lit(delay_us))
+        .withColumn("_block", F.col("_block") - 1)
+        .withColumn("_own", F.lit(False))
     )
+    frame = Window.partitionBy("channel_id", "_block").orderBy("tsu").rangeBetween(0, delay_us)
+    last = F.max(F.struct("tsu", "message_id", "author_id")).over(frame)
+    return own.unionByName(ahead).withColumn("_last", last).where("_own").select(*msgs.columns, "_last")
 
 
-def staleness(last: DataFrame, bot_id: int) -> DataFrame:
-    """Debounce rows from :func:`last_within` output."""
-    stale = (F.col("_last.message_id") != F.col("message_id")) & (
+def is_stale(bot_id: int) -> Column:
+    """Whether ``_last`` of :func:`last_within` makes the answer to a message stale."""
+    return (F.col("_last.message_id") != F.col("message_id")) & (
         F.col("_last.author_id") != F.lit(bot_id)
     )
-    return last.select(
-        "message_id",
-        "channel_id",
-        stale.alias("stale"),
-        F.col("_last.message_id").alias("last_message_id"),
-    )
 
 
 def debounce_messages(
@@ -228,10 +226,15 @@ def debounce_messages(
     seconds after m is another message not written by the bot.
     """
     delay = server.reply_delay_seconds if delay_seconds is None else delay_seconds
-    msgs = distinct_messages(messages).select("message_id", "channel_id", "author_id", "ts")
-    admitted = admit_messages(messages, server).select("message_id")
-    last = last_within(msgs, delay).join(admitted, "message_id", "left_semi")
-    return staleness(last, server.bot_id)
+    msgs = distinct_messages(
+        messages.select("message_id", "channel_id", "author_id", "ts", is_admitted(server).alias("_admitted"))
+    )
+    return last_within(msgs, delay).where("_admitted").select(
+        "message_id",
+        "channel_id",
+        is_stale(server.bot_id).alias("stale"),
+        F.col("_last.message_id").alias("last_message_id"),
+    )
 
 
 TOO_LONG_HINT = "maximum context length"

@@ -175,9 +175,9 @@ def thread_reply_prompts(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("n", F.lit(SERVER.thread_cap))
     )
     deleted = md.deleted_blocked_messages(msgs, REPORTING_THRESHOLDS, SERVER).select("message_id")
-    history = cv.history_windows(
-        positions, cv.normalize_messages(msgs, SERVER), placed, ["trigger_id"]
-    ).join(deleted, "message_id", "left_anti")
+    # Deleted messages go before the copy into up to 200 histories, not after it.
+    said = cv.normalize_messages(msgs, SERVER).join(deleted, "message_id", "left_anti")
+    history = cv.history_windows(cv.speaking_rows(positions, said), placed, ["trigger_id"])
     transcripts = cv.render_transcripts(history, ["trigger_id"], PERSONA.separator)
     return placed.join(transcripts, "trigger_id", "left").select(
         "trigger_id",

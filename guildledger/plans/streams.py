@@ -30,7 +30,8 @@ def debounce_stream(spark: SparkSession, root: str, max_files: int | None = None
     """Debounce decisions from the chat stream, once the stream is closed."""
     ensure_utc(spark)
     state = work_path(spark, "debounce-stream")
-    job = DebounceStream(spark, f"{state}/state", ServerConfig())
+    # A whole table touches every bucket, so a month each rather than a day.
+    job = DebounceStream(spark, f"{state}/state", ServerConfig(), bucket_hours=24 * 30)
     _run(job.start(stream_table(spark, root, "chat_messages", max_files), f"{state}/checkpoint", UNTIL_DONE))
     job.finish()
     return job.results()

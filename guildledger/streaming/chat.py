@@ -1,42 +1,42 @@
 """Live chat streams: debounced answers and thread histories.
 
-Both streams run the batch operators inside ``foreachBatch`` on the new rows
-plus a short tail of earlier rows kept as a snapshot per batch. The tail is
-bounded: for debouncing, by the allowed lateness plus the delay; for threads,
-by the thread cap per open thread.
+Messages may arrive in any order and at any delay. A batch computes again only
+the stretches of time, or the channels, that its messages touch, and emits what
+changed. Later output replaces earlier output for the same message or thread.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from guildledger.config import ServerConfig
+from guildledger.functions.columns import MICROS_PER_HOUR
 from guildledger.operators import conversations as cv
 from guildledger.operators.routing import distinct_messages
-from guildledger.streaming.state import BatchSnapshots
-
-TAIL_SCHEMA = T.StructType(
-    [
-        T.StructField("message_id", T.LongType()),
-        T.StructField("channel_id", T.LongType()),
-        T.StructField("author_id", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("admitted", T.BooleanType()),
-        T.StructField("decided", T.BooleanType()),
-    ]
+from guildledger.streaming.state import BatchSnapshots, BucketedState
+
+DEBOUNCE_STATE = (
+    "message_id long, channel_id long, author_id long, ts timestamp, admitted boolean, "
+    "stale boolean, last_message_id long, decided_in long, bucket long"
 )
+DEBOUNCE_SCHEMA = "message_id long, channel_id long, stale boolean, last_message_id long"
+
+
+def _start(messages: DataFrame, process, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
 class DebounceStream:
-    """Holds each admitted message until ``delay`` seconds of later messages are in.
+    """Holds each admitted message until its delay has passed, then says if it went stale.
 
-    A message is decided once the stream's event time, less ``lateness``, has
-    passed its time plus the delay; :meth:`finish` decides the rest when the
-    input is closed. Output and tail are written per batch id, so a replayed
-    batch repeats nothing.
+    The delay has passed once any message is newer than the message's time plus
+    the delay; :meth:`finish` decides the rest when the input is closed. A late
+    message that changes an earlier decision makes the stream emit it again. For
+    that the state keeps ids and times, not texts, of all messages, in buckets of
+    ``bucket_hours``; a batch reads and rewrites only those it touches.
     """
 
     def __init__(
@@ -44,107 +44,132 @@ class DebounceStream:
         spark: SparkSession,
         state_dir: str,
         server: ServerConfig = ServerConfig(),
-        lateness_seconds: int = 3600,
+        bucket_hours: int = 24,
     ):
         self.spark = spark
         self.server = server
-        self.lateness_us = lateness_seconds * 1_000_000
         self.delay_us = server.reply_delay_seconds * 1_000_000
-        self.tail = BatchSnapshots(spark, f"{state_dir}/tail")
+        self.width = max(bucket_hours * MICROS_PER_HOUR, self.delay_us)
+        self.messages = BucketedState(spark, f"{state_dir}/messages")
         self.clock = BatchSnapshots(spark, f"{state_dir}/clock")
         self.output = BatchSnapshots(spark, f"{state_dir}/output")
 
-    def _prepare(self, batch: DataFrame) -> DataFrame:
-        admitted = (
-            F.col("guild_id").isNotNull()
-            & F.col("guild_id").isin(list(self.server.allowed_guilds))
-            & (F.col("author_id") != F.lit(self.server.bot_id))
-        )
-        return distinct_messages(batch).select(
-            "message_id",
-            "channel_id",
-            "author_id",
-            "ts",
-            F.coalesce(admitted, F.lit(False)).alias("admitted"),
-            F.lit(False).alias("decided"),
-        )
+    def _bucket(self, micros: Column) -> Column:
+        return F.floor(micros / F.lit(self.width))
 
-    def _step(self, batch_id: int, new: DataFrame | None, final: bool) -> None:
-        prev = self.tail.latest_before(batch_id)
-        prev_clock = self.clock.latest_before(batch_id)
-        rows = prev if prev is not None else self.spark.createDataFrame([], TAIL_SCHEMA)
+    def _held(self, clock: int | None) -> set[int]:
+        """Buckets of the messages whose delay had not passed at ``clock``."""
+        if clock is None:
+            return set()
+        return set(range((clock - self.delay_us) // self.width, clock // self.width + 1))
+
+    def _clock_before(self, batch_id: int) -> int | None:
+        clock = self.clock.latest_before(batch_id)
+        return None if clock is None else clock.first()["micros"]
+
+    def _decide(self, batch_id: int, new: DataFrame | None, touched: set[int], due: Column) -> DataFrame:
+        """All messages of the touched buckets, with the decisions that are due brought up to date."""
+        # Messages at the end of a bucket look ahead into the next one.
+        rows = self.messages.read_before(batch_id, sorted(touched | {b + 1 for b in touched}))
+        if rows is None:
+            rows = self.spark.createDataFrame([], DEBOUNCE_STATE)
         if new is not None:
             fresh = new.join(rows.select("message_id"), "message_id", "left_anti")
-            rows = rows.unionByName(fresh)
-        seen = rows.agg(F.max(F.unix_micros("ts"))).first()[0]
-        if prev_clock is not None:
-            before = prev_clock.first()["max_us"]
-            seen = before if seen is None else max(seen, before)
-        if seen is None:
-            return
-        cut = seen - self.lateness_us
-        due = F.col("admitted") & ~F.col("decided")
-        if not final:
-            due = due & (F.unix_micros("ts") + F.lit(self.delay_us) < F.lit(cut))
-        rows = rows.withColumn("_due", due)
-        last = cv.last_within(rows.select("message_id", "channel_id", "author_id", "ts"),
-                             self.server.reply_delay_seconds)
-        decided = last.join(rows.where("_due").select("message_id"), "message_id", "left_semi")
-        self.output.write(batch_id, cv.staleness(decided, self.server.bot_id))
-        keep = rows.withColumn("decided", F.col("decided") | F.col("_due")).drop("_due")
-        if not final:
-            keep = keep.where(F.unix_micros("ts") >= F.lit(cut - self.delay_us))
-        self.tail.write(batch_id, keep)
-        self.clock.write(batch_id, self.spark.createDataFrame([(int(seen),)], "max_us long"))
+            rows = rows.unionByName(fresh, allowMissingColumns=True)
+        last = F.col("_last.message_id")
+        changed = F.col("admitted") & due & ~last.eqNullSafe(F.col("last_message_id"))
+
+        def updated(name: str, value: Column) -> Column:
+            return F.when(changed, value).otherwise(F.col(name)).alias(name)
+
+        return (
+            cv.last_within(rows, self.server.reply_delay_seconds)
+            .where(F.col("bucket").isin(sorted(touched)))
+            .select(
+                "message_id",
+                "channel_id",
+                "author_id",
+                "ts",
+                "admitted",
+                updated("stale", cv.is_stale(self.server.bot_id)),
+                updated("last_message_id", last),
+                updated("decided_in", F.lit(batch_id).cast("long")),
+                "bucket",
+            )
+        )
+
+    def _emit(self, batch_id: int, rows: DataFrame) -> None:
+        decided = rows.where(F.col("decided_in") == batch_id)
+        self.output.write(batch_id, decided.select("message_id", "channel_id", "stale", "last_message_id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._step(batch_id, self._prepare(batch), final=False)
+        micros = F.unix_micros("ts")
+        new = distinct_messages(
+            batch.select(
+                "message_id",
+                "channel_id",
+                "author_id",
+                "ts",
+                F.coalesce(cv.is_admitted(self.server), F.lit(False)).alias("admitted"),
+                self._bucket(micros).alias("bucket"),
+            )
+        )
+        # A message can change decisions up to the delay before it. One row per bucket.
+        seen = batch.groupBy(
+            self._bucket(micros).alias("own"), self._bucket(micros - self.delay_us).alias("reached")
+        ).agg(F.max(micros).alias("newest")).collect()
+        if not seen:
+            return
+        before = self._clock_before(batch_id)
+        clock = max([row["newest"] for row in seen] + ([] if before is None else [before]))
+        touched = {row[name] for row in seen for name in ("own", "reached")} | self._held(before)
+        rows = self._decide(batch_id, new, touched, micros + self.delay_us < clock)
+        self._emit(batch_id, self.messages.write(batch_id, rows, sorted(touched)))
+        self.clock.write(batch_id, self.spark.createDataFrame([(clock,)], "micros long"))
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         """Start the stream over a streaming DataFrame of chat messages."""
-        deduped = messages.withWatermark("ts", f"{self.lateness_us // 1_000_000} seconds")
-        deduped = deduped.dropDuplicatesWithinWatermark(["message_id"])
-        writer = deduped.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
-        return writer.start()
+        return _start(messages, self.process, checkpoint, trigger)
 
     def finish(self) -> None:
-        """Decide every message still held, once the input is closed."""
-        done = self.tail.batch_ids()
-        self._step((done[-1] + 1) if done else 0, None, final=True)
+        """Decide every message still held, once the input is closed.
+
+        This writes output only. If the stream goes on after all, its next batch
+        replaces that output and decides the held messages in their turn.
+        """
+        latest = self.clock.latest_id()
+        if latest is not None:
+            held = self._held(self._clock_before(latest + 1))
+            self._emit(latest + 1, self._decide(latest + 1, None, held, F.lit(True)))
 
     def results(self) -> DataFrame:
+        """The newest decision on each message."""
         out = self.output.read_all()
         if out is None:
-            return self.spark.createDataFrame(
-                [], "message_id long, channel_id long, stale boolean, last_message_id long"
-            )
-        return out.select("message_id", "channel_id", "stale", "last_message_id")
+            return self.spark.createDataFrame([], DEBOUNCE_SCHEMA)
+        decision = F.struct("channel_id", "stale", "last_message_id")
+        newest = out.groupBy("message_id").agg(F.max_by(decision, "batch_id").alias("_d"))
+        return newest.select("message_id", "_d.*")
 
 
 CONTEXT_SCHEMA = (
     "kind string, channel_id long, trigger_id long, pos int, message_id long, user string, "
     "text string"
 )
-THREAD_TAIL_SCHEMA = T.StructType(
-    [
-        T.StructField("channel_id", T.LongType()),
-        T.StructField("position", T.LongType()),
-        T.StructField("message_id", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("user", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("speaks", T.BooleanType()),
-    ]
+THREAD_STATE = (
+    "channel_id long, message_id long, ts timestamp, active boolean, speaks boolean, user string, "
+    "text string, position long, added_in long, bucket long"
 )
-THREAD_COUNT_SCHEMA = "channel_id long, count long, closed boolean"
 
 
 class ThreadContextStream:
-    """Keeps each bot thread's count and last ``cap`` messages; emits contexts and closures.
+    """Emits the history of each message the bot answers in its threads, and each thread's closing.
 
-    Messages are expected in event-time order across batches (any order within
-    a batch). Per thread the state holds at most ``cap`` messages and a count.
+    A thread closes at the first message to answer beyond its ``cap`` first ones,
+    or at an earlier one whose history was too long for the model. A message
+    beyond the cap stays beyond it whatever arrives later. So the state needs only
+    a channel's first ``cap`` messages and its first ``cap + 1`` to answer. It keeps
+    them for every channel, as a thread can get its first message to answer late.
     """
 
     def __init__(
@@ -153,122 +178,129 @@ class ThreadContextStream:
         state_dir: str,
         too_long: DataFrame,
         server: ServerConfig = ServerConfig(),
+        buckets: int = 16,
     ):
         self.spark = spark
         self.server = server
         self.cap = server.thread_cap
-        # Message ids whose model call failed for context length: a small set.
+        self.buckets = buckets
+        # Ids of the messages whose model call failed for the length of the history.
         self.too_long = too_long.select("message_id").distinct()
-        self.tail = BatchSnapshots(spark, f"{state_dir}/tail")
-        self.counts = BatchSnapshots(spark, f"{state_dir}/counts")
+        self.channels = BucketedState(spark, f"{state_dir}/channels")
         self.output = BatchSnapshots(spark, f"{state_dir}/output")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        server = self.server
-        tail = self.tail.latest_before(batch_id)
-        tail = tail if tail is not None else self.spark.createDataFrame([], THREAD_TAIL_SCHEMA)
-        counts = self.counts.latest_before(batch_id)
-        counts = counts if counts is not None else self.spark.createDataFrame([], THREAD_COUNT_SCHEMA)
-
-        thread_rows = distinct_messages(
-            batch.where(F.col("thread_owner_id") == F.lit(server.bot_id))
-        ).join(tail.select("message_id"), "message_id", "left_anti")
-        spoken = cv.normalize_messages(thread_rows, server)
-        active = cv.active_thread_messages(thread_rows, server).select("message_id")
-        rank = F.row_number().over(Window.partitionBy("channel_id").orderBy("ts", "message_id"))
-        new = (
-            thread_rows.select("message_id", "channel_id", "ts")
-            .join(counts.select("channel_id", "count", "closed"), "channel_id", "left")
-            .withColumn("position", F.coalesce(F.col("count"), F.lit(0)) + rank)
-            .join(spoken, "message_id", "left")
-            .withColumn("speaks", F.col("user").isNotNull())
-            .join(active.withColumn("_active", F.lit(True)), "message_id", "left")
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        """The messages that can still matter, placed in their channel as far as the cap."""
+        order = Window.partitionBy("channel_id").orderBy("ts", "message_id")
+        # Spark applies such a limit on row_number before the shuffle, so a busy channel is no burden.
+        first = rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= self.cap)
+        to_answer = (
+            rows.where("active").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= self.cap + 1)
         )
-        open_thread = ~F.coalesce(F.col("closed"), F.lit(False))
-        new = new.withColumn(
-            "_active", F.coalesce(F.col("_active"), F.lit(False)) & open_thread
-        ).cache()
-
-        triggers = new.where("_active")
-        over = triggers.where(F.col("position") > self.cap).select(
-            "channel_id", "ts", "message_id", F.lit(0).alias("_rank"), F.lit("cap").alias("reason")
-        )
-        long_reply = triggers.join(self.too_long, "message_id", "left_semi").select(
-            "channel_id", "ts", "message_id", F.lit(1).alias("_rank"), F.lit("too_long").alias("reason")
+        kept = first.unionByName(to_answer).drop("_n").dropDuplicates(["message_id"])
+        return kept.withColumn("position", F.row_number().over(order).cast("long"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        speaks, user, text = cv.spoken_line(self.server)
+        bucket = F.pmod(F.hash("channel_id"), F.lit(self.buckets)).cast("long").alias("bucket")
+        touched = sorted(row["bucket"] for row in batch.select(bucket).distinct().collect())
+        if not touched:
+            return
+        new = distinct_messages(
+            batch.select(
+                "channel_id",
+                "message_id",
+                "ts",
+                F.coalesce(cv.is_active(self.server), F.lit(False)).alias("active"),
+                F.coalesce(speaks, F.lit(False)).alias("speaks"),
+                user.alias("user"),
+                text.alias("text"),
+                F.lit(batch_id).cast("long").alias("added_in"),
+                bucket,
+            )
         )
-        closes = (
-            over.unionByName(long_reply)
+        rows = self.channels.read_before(batch_id, touched)
+        if rows is None:
+            rows = self.spark.createDataFrame([], THREAD_STATE)
+        new = new.join(rows.select("message_id"), "message_id", "left_anti")
+        kept = self._kept(rows.drop("position").unionByName(new))
+        self._emit(batch_id, self.channels.write(batch_id, kept, touched))
+
+    def _emit(self, batch_id: int, kept: DataFrame) -> None:
+        """Write closings and histories of the channels with new messages, from the first new one on."""
+        at = F.struct("ts", "message_id")
+        changed = kept.where(F.col("added_in") == batch_id).groupBy("channel_id").agg(F.min(at).alias("_from"))
+        to_answer = kept.where("active").join(changed, "channel_id")
+        failed = self.too_long.withColumn("_failed", F.lit(True))
+        closings = (
+            to_answer.join(failed, "message_id", "left")
+            .where((F.col("position") > self.cap) | F.col("_failed"))
             .groupBy("channel_id")
-            .agg(F.min(F.struct("ts", "message_id", "_rank", "reason")).alias("_c"))
-            .select("channel_id", F.col("_c.ts").alias("close_ts"), F.col("_c.message_id").alias("close_id"))
+            .agg(F.min(at).alias("_close"))
         )
-        answered = (
-            triggers.join(closes, "channel_id", "left")
-            .where(
-                F.col("close_id").isNull()
-                | (F.struct("ts", "message_id") < F.struct("close_ts", "close_id"))
+        triggers = (
+            to_answer.join(closings, "channel_id", "left")
+            .where((at >= F.col("_from")) & (F.col("_close").isNull() | (at < F.col("_close"))))
+            .select(
+                "channel_id",
+                "position",
+                F.col("channel_id").alias("thread"),
+                F.col("message_id").alias("trigger_id"),
+                F.col("ts").alias("trigger_ts"),
+                F.lit(self.cap).alias("n"),
             )
-            .select(F.col("message_id").alias("trigger_id"), "channel_id", "position")
-        )
-        history = tail.unionByName(
-            new.select("channel_id", "position", "message_id", "ts", "user", "text", "speaks")
         )
-        spans = answered.select(
-            "trigger_id",
-            "channel_id",
-            F.explode(
-                F.sequence(F.greatest(F.col("position") - self.cap + 1, F.lit(1)), F.col("position"))
-            ).alias("position"),
-        )
-        rows = spans.join(history.where("speaks"), ["channel_id", "position"])
-        pos = F.row_number().over(Window.partitionBy("trigger_id").orderBy("position"))
-        contexts = rows.select(
+        contexts = cv.history_windows(kept.where("speaks"), triggers, ["thread", "trigger_id", "trigger_ts"]).select(
             F.lit("context").alias("kind"),
-            "channel_id",
+            F.col("thread").alias("channel_id"),
             "trigger_id",
-            pos.cast("int").alias("pos"),
+            "pos",
             "message_id",
             "user",
             "text",
+            "trigger_ts",
         )
-        closures = closes.select(
+        closed = closings.select(
             F.lit("close").alias("kind"),
             "channel_id",
-            F.col("close_id").alias("trigger_id"),
+            F.col("_close.message_id").alias("trigger_id"),
             F.lit(0).alias("pos"),
-            F.col("close_id").alias("message_id"),
+            F.col("_close.message_id").alias("message_id"),
             F.lit(None).cast("string").alias("user"),
             F.lit(None).cast("string").alias("text"),
+            F.col("_close.ts").alias("trigger_ts"),
         )
-        self.output.write(batch_id, contexts.unionByName(closures))
-
-        added = new.groupBy("channel_id").agg(F.count(F.lit(1)).alias("_added"))
-        new_counts = (
-            counts.join(added, "channel_id", "full")
-            .join(closes.select("channel_id", F.lit(True).alias("_closed_now")), "channel_id", "left")
-            .select(
-                "channel_id",
-                (F.coalesce("count", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("count"),
-                (F.coalesce("closed", F.lit(False)) | F.coalesce("_closed_now", F.lit(False))).alias(
-                    "closed"
-                ),
-            )
-        )
-        written = self.counts.write(batch_id, new_counts)
-        keep = history.join(written.select("channel_id", "count", "closed"), "channel_id").where(
-            ~F.col("closed") & (F.col("position") > F.col("count") - self.cap)
-        )
-        self.tail.write(batch_id, keep.select(*[f.name for f in THREAD_TAIL_SCHEMA.fields]))
-        new.unpersist()
+        self.output.write(batch_id, contexts.unionByName(closed))
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-        deduped = messages.withWatermark("ts", "1 hour").dropDuplicatesWithinWatermark(["message_id"])
-        writer = deduped.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
-        return writer.start()
+        """Start the stream over a streaming DataFrame of chat messages."""
+        return _start(messages, self.process, checkpoint, trigger)
 
     def results(self) -> DataFrame:
+        """Each thread's newest closing, and the newest history of each message answered before it."""
         out = self.output.read_all()
         if out is None:
             return self.spark.createDataFrame([], CONTEXT_SCHEMA)
-        return out.select("kind", "channel_id", "trigger_id", "pos", "message_id", "user", "text")
+        # A closing only ever moves to an earlier message, and then withdraws the answers after it.
+        answers = out.where(F.col("kind") == "context")
+        newest = answers.groupBy("trigger_id").agg(F.max("batch_id").alias("batch_id"))
+        closings = (
+            out.where(F.col("kind") == "close")
+            .groupBy("channel_id")
+            .agg(F.min(F.struct("trigger_ts", "trigger_id")).alias("_close"))
+        )
+        contexts = (
+            answers.join(newest, ["trigger_id", "batch_id"])
+            .join(closings, "channel_id", "left")
+            .where(F.col("_close").isNull() | (F.struct("trigger_ts", "trigger_id") < F.col("_close")))
+        )
+        closed = closings.select(
+            F.lit("close").alias("kind"),
+            "channel_id",
+            F.col("_close.trigger_id").alias("trigger_id"),
+            F.lit(0).alias("pos"),
+            F.col("_close.trigger_id").alias("message_id"),
+            F.lit(None).cast("string").alias("user"),
+            F.lit(None).cast("string").alias("text"),
+        )
+        return contexts.select(*closed.columns).unionByName(closed)

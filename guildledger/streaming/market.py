@@ -77,7 +77,12 @@ class MarketFeedStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         state = self.cursors.latest_before(batch_id)
-        cursors = fd.collection_cursors(state if state is not None else self.initial, self.market)
+        stored = self.initial
+        if state is not None:
+            # Collections configured since the last poll start from their own cursors.
+            added = self.initial.join(state.select("token_id"), "token_id", "left_anti")
+            stored = state.select(*STATE_COLUMNS).unionByName(added)
+        cursors = fd.collection_cursors(stored, self.market)
         listings = batch.where(F.col("feed") == fd.LISTING).withColumn(
             "amount", F.col("listing_amount")
         )
@@ -108,4 +113,4 @@ class MarketFeedStream:
         out = self.outbox.read_all()
         if out is None:
             return None
-        return out.withColumn("poll_id", F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("long"))
+        return out.withColumn("poll_id", F.col("batch_id").cast("long")).drop("batch_id")

@@ -2,7 +2,8 @@
 
 Each micro-batch sees only the registry and entry counts written by earlier
 batches, and writes its outcomes and its additions under its own batch id. A
-request already answered by an earlier batch is not answered again.
+request already answered by an earlier batch is not answered again. A request
+that arrives late, however old, is answered after those that came before it.
 """
 
 from __future__ import annotations
@@ -17,10 +18,7 @@ from guildledger.streaming.state import BatchSnapshots
 
 
 def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    deduped = df.withWatermark("created_at", "1 day").dropDuplicatesWithinWatermark(
-        ["interaction_id"]
-    )
-    writer = deduped.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 

@@ -1,76 +1,61 @@
-"""State kept between micro-batches as Parquet snapshots named by batch id.
+"""State kept between micro-batches as Parquet files named by batch id.
 
 A ``foreachBatch`` function can run again for the same batch after a failure.
-Batch ``n`` therefore reads only snapshots written by earlier batches and writes
-its own snapshot and output under ``batch_id=n``, replacing whatever a failed
-attempt left there. Nothing is ever appended to a folder being read.
+Batch ``n`` therefore reads only what earlier batches wrote and writes its own
+state and output under ``batch_id=n``, replacing whatever a failed attempt left
+there. Every path goes through Hadoop's file systems, so one without a scheme
+means the cluster's default storage for the reader and the writer alike.
 """
 
 from __future__ import annotations
 
-import os
-import re
-from urllib.parse import urlparse
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_BATCH = re.compile(r"^batch_id=(\d+)$")
 
+def _open(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it wants it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
-def _local(path: str) -> str | None:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return parsed.path
-    return None
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, where = _open(spark, path)
+    return fs.exists(where)
 
 
 def _batches(spark: SparkSession, folder: str) -> list[int]:
-    local = _local(folder)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        names = os.listdir(local)
-    else:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    out = []
-    for name in names:
-        m = _BATCH.match(name)
-        if m and _complete(spark, f"{folder}/{name}"):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    local = _local(path)
-    if local is not None:
-        return os.path.exists(os.path.join(local, "_SUCCESS"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    """Batch ids with a folder in ``folder``, newest first."""
+    fs, where = _open(spark, folder)
+    if not fs.exists(where):
+        return []
+    names = (status.getPath().getName() for status in fs.listStatus(where))
+    return sorted((int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")), reverse=True)
 
 
 class BatchSnapshots:
-    """Snapshots of one piece of state, one folder per batch id."""
+    """Snapshots of one piece of state, or pieces of one output, one folder per batch id."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def batch_ids(self) -> list[int]:
-        """Ids of the batches with a complete snapshot, ascending."""
-        return _batches(self.spark, self.folder)
+    def _complete(self, batch_id: int) -> bool:
+        return _exists(self.spark, f"{self.folder}/batch_id={batch_id}/_SUCCESS")
+
+    def latest_id(self, before: int | None = None) -> int | None:
+        """The newest batch with a complete snapshot, or the newest before ``before``."""
+        if before and self._complete(before - 1):
+            return before - 1
+        ids = (b for b in _batches(self.spark, self.folder) if before is None or b < before)
+        return next((b for b in ids if self._complete(b)), None)
 
     def latest_before(self, batch_id: int) -> DataFrame | None:
         """The newest complete snapshot written by a batch before ``batch_id``."""
-        earlier = [b for b in _batches(self.spark, self.folder) if b < batch_id]
-        if not earlier:
-            return None
-        return self.spark.read.parquet(f"{self.folder}/batch_id={earlier[-1]}")
+        latest = self.latest_id(batch_id)
+        return None if latest is None else self.spark.read.parquet(f"{self.folder}/batch_id={latest}")
 
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Write this batch's snapshot (replacing a failed attempt) and read it back."""
@@ -79,36 +64,77 @@ class BatchSnapshots:
         return self.spark.read.parquet(path)
 
     def all_before(self, batch_id: int) -> DataFrame | None:
-        """Every complete snapshot before ``batch_id``, as one DataFrame."""
-        earlier = [b for b in _batches(self.spark, self.folder) if b < batch_id]
-        if not earlier:
+        """What all batches before ``batch_id`` wrote, with a ``batch_id`` column."""
+        if self.latest_id(batch_id) is None:
             return None
-        return self.spark.read.parquet(*[f"{self.folder}/batch_id={b}" for b in earlier])
+        return self.spark.read.parquet(self.folder).where(F.col("batch_id") < batch_id)
 
     def read_all(self) -> DataFrame | None:
-        """Every complete snapshot, as one DataFrame (for outputs keyed by batch)."""
-        done = _batches(self.spark, self.folder)
-        if not done:
-            return None
-        return self.spark.read.parquet(*[f"{self.folder}/batch_id={b}" for b in done])
+        """What all batches wrote, with a ``batch_id`` column."""
+        return None if self.latest_id() is None else self.spark.read.parquet(self.folder)
+
 
+class BucketedState:
+    """State split by a whole-number column ``bucket``, of which a batch rewrites only some.
 
-def read_or_empty(spark: SparkSession, df: DataFrame | None, schema) -> DataFrame:
-    """``df``, or an empty DataFrame of ``schema`` when there is none yet."""
-    if df is not None:
-        return df
-    return spark.createDataFrame([], schema)
+    Each bucket holds one folder per batch that changed it, with all of its rows.
+    A batch reads the newest earlier version of the buckets it touches, so its
+    work depends on those buckets and not on the stream's age. Versions that this
+    object wrote are deleted once no batch can need them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self._written: dict[int, list[int]] = {}
+
+    def _version(self, bucket: int, batch_id: int) -> str:
+        return f"{self.folder}/bucket={bucket}/batch_id={batch_id}"
+
+    def read_before(self, batch_id: int, buckets: Iterable[int]) -> DataFrame | None:
+        """The rows of ``buckets`` as the batches before ``batch_id`` left them."""
+        paths = []
+        for bucket in buckets:
+            versions = _batches(self.spark, f"{self.folder}/bucket={bucket}")
+            latest = next((v for v in versions if v < batch_id), None)
+            if latest is None:
+                continue
+            paths.append(self._version(bucket, latest))
+            own = self._written.get(bucket, [])
+            for old in [v for v in own if v < latest]:
+                fs, where = _open(self.spark, self._version(bucket, old))
+                fs.delete(where, True)
+                own.remove(old)
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", self.folder).parquet(*paths).drop("batch_id")
+
+    def write(self, batch_id: int, rows: DataFrame, buckets: Iterable[int]) -> DataFrame:
+        """Write the new version of ``buckets``, all of whose rows are in ``rows``, and read it back."""
+        (
+            rows.withColumn("batch_id", F.lit(batch_id))
+            .hint("rebalance", "bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch_id")
+            .parquet(self.folder)
+        )
+        # A bucket without rows gets no folder.
+        filled = [b for b in buckets if _exists(self.spark, self._version(b, batch_id))]
+        for bucket in filled:
+            self._written.setdefault(bucket, []).append(batch_id)
+        paths = [self._version(bucket, batch_id) for bucket in filled]
+        return self.spark.read.option("basePath", self.folder).parquet(*paths).drop("batch_id")
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """A table under ``root`` read as a file stream with the table's own schema."""
     path = f"{root.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = _local(path)
-    if local is not None and os.path.isfile(local):
+    fs, where = _open(spark, path)
+    if fs.getFileStatus(where).isFile():
         # A table stored as a single file: stream its folder, keeping only that file.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)

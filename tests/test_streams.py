@@ -2,14 +2,18 @@
 
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from table_compare import rows_of_spark
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from guildledger.config import ServerConfig
+from guildledger.operators import conversations as cv
 from guildledger.plans import chat, feeds, members, streams
-from guildledger.streaming.chat import DebounceStream
+from guildledger.streaming.chat import DebounceStream, ThreadContextStream
+from guildledger.streaming.market import MarketFeedStream, merge_feeds
 from guildledger.streaming.state import stream_table
 
 EVENT_TIME = {"chat_messages": "ts", "interactions": "created_at"}
@@ -63,27 +67,75 @@ def test_debounce_stream_restart_equals_batch(spark, root):
     _until_done(job.start(stream_table(spark, src_root, "chat_messages", 1), f"{state}/ck", {"availableNow": True}))
     job.finish()
     got = rows_of_spark(job.results())
-    assert len(job.tail.batch_ids()) >= 4
+    assert job.clock.latest_id() >= 2
     assert got == rows_of_spark(chat.debounce_messages(spark, root))
 
 
+def _wanted_threads(msgs, completions, server):
+    """What the thread stream must give in the end, from the batch operators."""
+    closes = cv.close_threads(msgs, completions, server)
+    points = cv.closure_points(msgs, closes)
+    before_close = msgs.dropDuplicates(["message_id"]).join(points, "channel_id", "left").where(
+        F.col("close_id").isNull() | (F.struct("ts", "message_id") < F.struct("close_ts", "close_id"))
+    )
+    contexts = cv.context_windows(msgs, server).join(
+        before_close.select(F.col("message_id").alias("trigger_id")), "trigger_id", "left_semi"
+    )
+    return rows_of_spark(contexts), rows_of_spark(closes.select("channel_id", "message_id"))
+
+
+def _got_threads(out):
+    contexts = out.where(F.col("kind") == "context").select("trigger_id", "pos", "message_id", "user", "text")
+    return rows_of_spark(contexts), rows_of_spark(
+        out.where(F.col("kind") == "close").select("channel_id", "message_id")
+    )
+
+
 def test_thread_context_stream_equals_batch(spark, root):
     split = _split_root(spark, root, "chat_messages")
     got = streams.thread_context_stream(spark, split, max_files=1)
-    closes = chat.close_threads(spark, root)
-    msgs = spark.read.parquet(f"{root}/chat_messages.parquet").dropDuplicates(["message_id"])
-    points = closes.join(msgs.select("message_id", F.col("ts").alias("cts")), "message_id").select(
-        "channel_id", "cts", F.col("message_id").alias("cid")
-    )
-    trig = msgs.select(F.col("message_id").alias("trigger_id"), "channel_id", "ts")
-    keep = trig.join(points, "channel_id", "left").where(
-        F.col("cid").isNull() | (F.struct("ts", "trigger_id") < F.struct("cts", "cid"))
+    msgs, completions = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("chat_messages", "completions"))
+    assert _got_threads(got) == _wanted_threads(msgs, completions, ServerConfig())
+
+
+def _late_parts(msgs):
+    """Four parts of the messages: the earliest comes last, and every part repeats a few others."""
+    part = F.ntile(4).over(Window.orderBy("ts", "message_id"))
+    placed = msgs.withColumn("_part", part)
+    repeats = F.col("message_id") % 10 == 0
+    return [placed.where((F.col("_part") == i) | repeats).drop("_part") for i in (3, 2, 4)] + [
+        placed.where(F.col("_part") == 1).drop("_part")
+    ]
+
+
+def test_debounce_stream_takes_late_messages(spark, odd_root):
+    msgs = spark.read.parquet(f"{odd_root}/chat_messages.parquet")
+    server = ServerConfig()
+    state = tempfile.mkdtemp(prefix="run-")
+    for batch_id, part in enumerate(_late_parts(msgs)):
+        # A new object for each batch, as after a restart; the second batch runs twice.
+        for _ in range(2 if batch_id == 1 else 1):
+            DebounceStream(spark, state, server, bucket_hours=24 * 90).process(part, batch_id)
+    job = DebounceStream(spark, state, server, bucket_hours=24 * 90)
+    job.finish()
+    assert rows_of_spark(job.results()) == rows_of_spark(cv.debounce_messages(msgs, server))
+
+
+def test_thread_stream_takes_late_messages(spark, odd_root):
+    msgs, completions = (spark.read.parquet(f"{odd_root}/{t}.parquet") for t in ("chat_messages", "completions"))
+    server = replace(ServerConfig(), thread_cap=7)
+    too_long = completions.where(
+        (F.col("error_type") == "invalid_request") & F.col("error_message").contains(cv.TOO_LONG_HINT)
     )
-    want = chat.context_windows(spark, root).join(keep.select("trigger_id"), "trigger_id", "left_semi")
-    contexts = got.where(F.col("kind") == "context").select("trigger_id", "pos", "message_id", "user", "text")
-    assert rows_of_spark(contexts) == rows_of_spark(want)
-    closed = got.where(F.col("kind") == "close").select("channel_id", "message_id")
-    assert rows_of_spark(closed) == rows_of_spark(closes.select("channel_id", "message_id"))
+    job = ThreadContextStream(spark, tempfile.mkdtemp(prefix="run-"), too_long, server, buckets=3)
+    for batch_id, part in enumerate(_late_parts(msgs)):
+        job.process(part, batch_id)
+    wanted = _wanted_threads(msgs, completions, server)
+    assert wanted[0] and wanted[1]
+    assert _got_threads(job.results()) == wanted
+    # Two lists of at most 7 and 8 messages a channel, however long it is.
+    newest = job.channels.read_before(99, range(3))
+    assert newest.groupBy("channel_id").count().agg(F.max("count")).first()[0] <= 15
 
 
 @pytest.mark.parametrize("which", ["registry", "entry"])
@@ -103,3 +155,20 @@ def test_market_stream_posts_each_event_once(spark, root):
     batch = feeds.market_outbox(spark, root)
     cols = ["feed", "token_id", "serial_number", "txn_time"]
     assert rows_of_spark(posted.select(*cols)) == rows_of_spark(batch.select(*cols))
+
+
+def test_market_stream_polls_collections_added_later(spark, root):
+    tables = {t: spark.read.parquet(f"{root}/{t}.parquet") for t in ("collections", "nft_listings", "nft_transactions")}
+    events = merge_feeds(tables["nft_listings"], tables["nft_transactions"])
+    state = tempfile.mkdtemp(prefix="run-")
+    everything = MarketFeedStream(spark, tempfile.mkdtemp(prefix="run-"), tables["collections"])
+    everything.process(events, 0)
+    wanted = everything.posted().drop("poll_id")
+    late = wanted.groupBy("token_id").count().orderBy("token_id").first()["token_id"]
+    first = MarketFeedStream(spark, state, tables["collections"].where(F.col("token_id") != late))
+    first.process(events, 0)
+    second = MarketFeedStream(spark, state, tables["collections"])
+    second.process(events, 1)
+    cols = ["feed", "token_id", "serial_number", "txn_time"]
+    assert rows_of_spark(second.posted().select(*cols)) == rows_of_spark(wanted.select(*cols))
+    assert {r["token_id"] for r in second.posted().where("poll_id = 1").select("token_id").collect()} == {late}
