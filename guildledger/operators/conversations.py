@@ -195,19 +195,17 @@ def last_within(msgs: DataFrame, delay_seconds: int) -> DataFrame:
     """
     delay_us = int(delay_seconds) * 1_000_000
     width = max(MICROS_PER_HOUR, delay_us)
-    own = (
-        msgs.withColumn("tsu", F.unix_micros("ts"))
-        .withColumn("_block", F.floor(F.col("tsu") / F.lit(width)))
-        .withColumn("_own", F.lit(True))
-    )
-    ahead = (
-        own.where(F.col("tsu") - F.col("_block") * F.lit(width) < F.lit(delay_us))
-        .withColumn("_block", F.col("_block") - 1)
-        .withColumn("_own", F.lit(False))
+    micros = F.unix_micros("ts")
+    block = F.floor(micros / F.lit(width))
+    own = F.struct(block.alias("_block"), F.lit(True).alias("_own"))
+    ahead = F.struct((block - 1).alias("_block"), F.lit(False).alias("_own"))
+    is_ahead = micros - block * F.lit(width) < F.lit(delay_us)
+    placed = msgs.select(
+        "*", micros.alias("tsu"), F.inline(F.when(is_ahead, F.array(own, ahead)).otherwise(F.array(own)))
     )
     frame = Window.partitionBy("channel_id", "_block").orderBy("tsu").rangeBetween(0, delay_us)
     last = F.max(F.struct("tsu", "message_id", "author_id")).over(frame)
-    return own.unionByName(ahead).withColumn("_last", last).where("_own").select(*msgs.columns, "_last")
+    return placed.withColumn("_last", last).where("_own").select(*msgs.columns, "_last")
 
 
 def is_stale(bot_id: int) -> Column:

@@ -8,8 +8,6 @@ large share of one collection is reduced before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,10 +27,6 @@ REPORT_COLUMNS = [
 ]
 
 
-def _in_tokens(col: Column, tokens: Sequence[str] | None) -> Column:
-    return F.lit(True) if tokens is None else col.isin(list(tokens))
-
-
 def listed_items(holdings: DataFrame) -> DataFrame:
     """Ledger rows that carry a spender (a marketplace holds a listing), once each."""
     return (
@@ -42,14 +36,12 @@ def listed_items(holdings: DataFrame) -> DataFrame:
     )
 
 
-def latest_priced_listing(listings: DataFrame, tokens: Sequence[str] | None = None) -> DataFrame:
+def latest_priced_listing(listings: DataFrame) -> DataFrame:
     """Newest non-bulk listing row per item over all history.
 
     Null times rank oldest and ties go to the higher ``seq``; null amounts stay.
     """
-    kept = listings.where(
-        ~F.col("amount").eqNullSafe(F.lit(BULK)) & _in_tokens(F.col("token_id"), tokens)
-    )
+    kept = listings.where(~F.col("amount").eqNullSafe(F.lit(BULK)))
     latest = latest_row(
         kept,
         ["token_id", "serial_number"],
@@ -112,84 +104,90 @@ def mint_volume(mints: DataFrame) -> DataFrame:
     return _volume(mints, "account_id_buyer", "total_mint_volume", "mints")
 
 
-def holder_report(
-    tokens: Sequence[str],
-    holdings: DataFrame,
-    listings: DataFrame,
-    transactions: DataFrame,
-    mints: DataFrame,
-    accounts: DataFrame,
-    compat: bool = False,
-) -> DataFrame:
-    """Per configured collection and account: items listed, lowest price and volumes.
-
-    Rows exist for every account that owns a listed item of the collection and
-    for every registered account. ``compat`` keeps the original tool's counting:
-    an idle registered account counts one listed item, volumes are multiplied
-    by that count, and in a collection with any bulk listing the lowest price is
-    the smallest amount compared as text.
-    """
-    tokens = list(tokens)
-    in_tokens = F.col("token_id").isin(tokens)
-    token_array = F.array(*[F.lit(t) for t in tokens]) if tokens else F.array().cast("array<string>")
+def configured(collections: DataFrame) -> DataFrame:
+    """The token id of each configured collection, once."""
+    return collections.where(F.col("token_id").isNotNull()).select("token_id").distinct()
+
 
+def standings(collections: DataFrame, holdings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per configured collection, each registered account and each owner of listed items.
+
+    ``listed_count`` is the number of the account's listed items, ``name`` its newest
+    registered name, null for accounts that aren't registered.
+    """
+    tokens = configured(collections)
     listed = (
-        holdings.where(
-            in_tokens & F.col("spender").isNotNull() & F.col("account_id").isNotNull()
-        )
+        holdings.where(F.col("spender").isNotNull() & F.col("account_id").isNotNull())
+        .join(tokens, "token_id", "left_semi")
         .select("token_id", "serial_number", "account_id")
         .dropDuplicates()
         .select("token_id", "account_id", F.lit(1).alias("listed"))
     )
-    registered = accounts.select(
-        F.explode(token_array).alias("token_id"),
-        "account_id",
-        "name",
-        "seq",
-        F.lit(1).alias("registered"),
+    # The report has a row for every registered account in every configured collection.
+    every_token = tokens.agg(F.collect_list("token_id")).scalar()
+    registered = (
+        accounts.where(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(F.max_by("name", "seq").alias("name"))
+        .select(F.explode(every_token).alias("token_id"), "account_id", "name")
     )
-    latest = latest_priced_listing(listings, tokens).where(
-        F.col("account_id_seller").isNotNull()
+    return (
+        listed.unionByName(registered, allowMissingColumns=True)
+        .groupBy("token_id", "account_id")
+        .agg(
+            F.coalesce(F.sum("listed"), F.lit(0)).cast("long").alias("listed_count"),
+            F.max("name").alias("name"),
+        )
     )
-    prices = latest.select(
+
+
+def trades(listings: DataFrame, transactions: DataFrame, mints: DataFrame) -> DataFrame:
+    """One row per price, sale, purchase and mint of an account, each in its own column."""
+    prices = latest_priced_listing(listings).select(
         "token_id",
         F.col("account_id_seller").alias("account_id"),
         "price",
         strip_unicode(F.col("amount")).alias("price_text"),
     )
-    sales = distinct_events(transactions.where(in_tokens)).select(
-        "token_id", "account_id_seller", "account_id_buyer", "amount"
-    )
-    sold = sales.where(F.col("account_id_seller").isNotNull()).select(
-        "token_id", F.col("account_id_seller").alias("account_id"), F.col("amount").alias("sale")
+    nothing = F.lit(None).cast(AMOUNT)
+    sides = F.array(
+        F.struct(F.col("account_id_seller").alias("account_id"), F.col("amount").alias("sale"), nothing.alias("buy")),
+        F.struct(F.col("account_id_buyer").alias("account_id"), nothing.alias("sale"), F.col("amount").alias("buy")),
     )
-    bought = sales.where(F.col("account_id_buyer").isNotNull()).select(
-        "token_id", F.col("account_id_buyer").alias("account_id"), F.col("amount").alias("buy")
-    )
-    minted = mints.where(in_tokens & F.col("account_id_buyer").isNotNull()).select(
-        "token_id", F.col("account_id_buyer").alias("account_id"), F.col("amount").alias("mint")
+    traded = distinct_events(transactions).select("token_id", F.inline(sides))
+    minted = mints.select("token_id", F.col("account_id_buyer").alias("account_id"), F.col("amount").alias("mint"))
+    return (
+        prices.unionByName(traded, allowMissingColumns=True)
+        .unionByName(minted, allowMissingColumns=True)
+        .where(F.col("account_id").isNotNull())
     )
 
-    parts = [listed, registered, prices, sold, bought, minted]
-    metrics = parts[0]
-    for part in parts[1:]:
-        metrics = metrics.unionByName(part, allowMissingColumns=True)
 
-    per_account = (
-        metrics.where(F.col("account_id").isNotNull())
-        .groupBy("token_id", "account_id")
+def bulk_listed(listings: DataFrame) -> DataFrame:
+    """The collections with any bulk listing."""
+    return listings.where(F.col("amount") == BULK).select("token_id").distinct()
+
+
+def holder_report(standing: DataFrame, traded: DataFrame, bulk: DataFrame | None = None) -> DataFrame:
+    """Per collection and account of ``standing``: items listed, lowest price and volumes.
+
+    ``standing`` holds :func:`standings` rows, all or some, and ``traded`` :func:`trades`
+    rows of at least those accounts. With ``bulk``, from :func:`bulk_listed`, the report
+    keeps the original tool's counting: an idle registered account counts one listed item,
+    volumes are multiplied by that count, and in a collection with any bulk listing the
+    lowest price is the smallest amount compared as text.
+    """
+    metrics = (
+        traded.groupBy("token_id", "account_id")
         .agg(
-            F.coalesce(F.sum("listed"), F.lit(0)).cast("long").alias("listed_count"),
-            F.max("registered").alias("registered"),
-            F.max_by("name", "seq").alias("name"),
             F.min("price").alias("min_price"),
             F.min("price_text").alias("min_price_text"),
             F.sum("sale").alias("sale"),
             F.sum("buy").alias("buy"),
             F.sum("mint").alias("mint"),
         )
-        .where((F.col("registered") == 1) | (F.col("listed_count") > 0))
     )
+    per_account = standing.join(metrics, ["token_id", "account_id"], "left")
 
     name = F.coalesce(F.col("name"), F.lit("Unknown"))
     sale = F.coalesce(F.col("sale"), F.lit(0)).cast(VOLUME)
@@ -197,7 +195,7 @@ def holder_report(
     mint = F.coalesce(F.col("mint"), F.lit(0)).cast(VOLUME)
     numeric_price = F.coalesce(F.col("min_price"), F.lit(0)).cast(AMOUNT)
 
-    if not compat:
+    if bulk is None:
         return per_account.select(
             "token_id",
             "account_id",
@@ -209,13 +207,6 @@ def holder_report(
             mint.alias("total_mint_volume"),
         )
 
-    # At most one row per configured collection, so the broadcast is bounded.
-    bulk_tokens = F.broadcast(
-        listings.where(in_tokens & (F.col("amount") == BULK))
-        .select("token_id")
-        .distinct()
-        .withColumn("has_bulk", F.lit(True))
-    )
     count = F.when(F.col("listed_count") > 0, F.col("listed_count")).otherwise(F.lit(1))
     # decimal(27,8) x decimal(10,0) has 38 digits, so no scale is lost.
     factor = count.cast("decimal(10,0)")
@@ -224,7 +215,7 @@ def holder_report(
         return (total.cast("decimal(27,8)") * factor).cast(VOLUME)
 
     text_price = F.coalesce(F.col("min_price_text").try_cast(AMOUNT), F.lit(0)).cast(AMOUNT)
-    return per_account.join(bulk_tokens, "token_id", "left").select(
+    return per_account.join(bulk.withColumn("has_bulk", F.lit(True)), "token_id", "left").select(
         "token_id",
         "account_id",
         name.alias("name"),
@@ -236,17 +227,11 @@ def holder_report(
     )
 
 
-def top_listed_holders(report: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` accounts with most items listed per collection.
+def most_listed(standing: DataFrame, k: int) -> DataFrame:
+    """The ``k`` accounts with most items listed per collection, with their ``rank``.
 
     ``row_number() <= k`` plans as a group limit applied before and after the
     shuffle, so each task forwards at most ``k`` rows per collection.
     """
-    rank = F.row_number().over(
-        Window.partitionBy("token_id").orderBy(F.desc("nfts_listed"), F.asc("account_id"))
-    )
-    return (
-        report.withColumn("rank", rank)
-        .where(F.col("rank") <= k)
-        .select("token_id", F.col("rank").cast("int").alias("rank"), *REPORT_COLUMNS[1:])
-    )
+    order = Window.partitionBy("token_id").orderBy(F.desc("listed_count"), F.asc("account_id"))
+    return standing.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -1,6 +1,6 @@
 """Market jobs over a root folder of tables: holder reports and volumes.
 
-Each function takes ``(spark, root)`` and returns a lazy DataFrame.
+Each function takes ``(spark, root)`` and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -11,38 +11,43 @@ from pyspark.sql import functions as F
 from guildledger.config import ServerConfig
 from guildledger.operators import report as rep
 from guildledger.operators.routing import report_requests
-from guildledger.plans.common import configured_tokens
+from guildledger.session import cut_lineage
 from guildledger.sources.tables import Tables
 
 
-def _report(
-    spark: SparkSession, root: str, compat: bool, tokens: list[str] | None = None
-) -> DataFrame:
-    t = Tables(spark, root)
-    return rep.holder_report(
-        configured_tokens(t.collections) if tokens is None else tokens,
-        t.nft_holdings,
-        t.nft_listings,
-        t.nft_transactions,
-        t.nft_mints,
-        t.accounts,
-        compat=compat,
-    )
+def _standings(t: Tables) -> DataFrame:
+    return rep.standings(t.collections, t.nft_holdings, t.accounts)
+
+
+def _trades(t: Tables) -> DataFrame:
+    # Filtering first keeps other collections' trades out of the shuffles.
+    tokens = rep.configured(t.collections)
+    tables = (t.nft_listings, t.nft_transactions, t.nft_mints)
+    return rep.trades(*(df.join(tokens, "token_id", "left_semi") for df in tables))
 
 
 def holder_report(spark: SparkSession, root: str) -> DataFrame:
     """Per collection and account: listed items, lowest price and trade volumes."""
-    return _report(spark, root, compat=False)
+    t = Tables(spark, root)
+    return rep.holder_report(_standings(t), _trades(t))
 
 
 def holder_report_compat(spark: SparkSession, root: str) -> DataFrame:
     """The holder report with the original tool's counting kept, for comparison."""
-    return _report(spark, root, compat=True)
+    t = Tables(spark, root)
+    return rep.holder_report(_standings(t), _trades(t), rep.bulk_listed(t.nft_listings))
 
 
 def top_listed_holders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """The ``k`` accounts with most items listed per collection."""
-    return rep.top_listed_holders(holder_report(spark, root), k)
+    """The ``k`` accounts with most items listed per collection, with their report rows."""
+    t = Tables(spark, root)
+    # Written once: it picks the trades to add up, and then takes their sums.
+    top = cut_lineage(rep.most_listed(_standings(t), k))
+    accounts = ["token_id", "account_id"]
+    report = rep.holder_report(top, _trades(t).join(top.select(accounts), accounts, "left_semi"))
+    return report.join(top.select(*accounts, F.col("rank").cast("int").alias("rank")), accounts).select(
+        "token_id", "rank", *rep.REPORT_COLUMNS[1:]
+    )
 
 
 def listed_report_replies(
@@ -51,15 +56,19 @@ def listed_report_replies(
     """Every admin report request answered with the top holders of its collection."""
     t = Tables(spark, root)
     requests = report_requests(t.interactions, t.chat_messages, server)
-    k_max = max(server.text_report_rows, server.slash_report_rows)
-    tokens = configured_tokens(t.collections)
-    # At most k_max rows per configured collection, whose count is checked: a bounded broadcast.
-    top = F.broadcast(rep.top_listed_holders(_report(spark, root, False, tokens), k_max))
+    top = rep.most_listed(_standings(t), max(server.text_report_rows, server.slash_report_rows))
     return (
         requests.join(top, "token_id")
         .where(F.col("rank") <= F.col("k"))
-        .where(F.col("token_id").isin(tokens))
-        .select("request_id", "source", "token_id", "rank", "account_id", "name", "nfts_listed")
+        .select(
+            "request_id",
+            "source",
+            "token_id",
+            F.col("rank").cast("int").alias("rank"),
+            "account_id",
+            F.coalesce("name", F.lit("Unknown")).alias("name"),
+            F.col("listed_count").alias("nfts_listed"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from guildledger.functions.columns import bounded_broadcast
-from guildledger.plans import chat
+from guildledger.plans import chat, market
 
 
 def _plan(df) -> str:
@@ -55,3 +55,22 @@ def test_command_history_reads_the_chat_table_once(spark, root):
 def test_thread_prompts_read_only_written_intermediates(spark, root):
     # Thread messages, positions and triggers are written once before the prompts are built.
     assert _parquet_scans(chat.thread_reply_prompts(spark, root)) == 0
+
+
+def test_debounce_reads_the_chat_table_once(spark, root):
+    assert _parquet_scans(chat.debounce_messages(spark, root)) == 1
+
+
+def _scans_of(df, table: str) -> int:
+    locations = [line for line in _plan(df).splitlines() if line.startswith("Location:")]
+    return sum(f"/{table}.parquet" in line for line in locations)
+
+
+def test_report_replies_read_no_trades(spark, root):
+    replies = market.listed_report_replies(spark, root)
+    assert _scans_of(replies, "nft_holdings") == 1
+    assert [_scans_of(replies, f"nft_{t}") for t in ("listings", "transactions", "mints")] == [0, 0, 0]
+
+
+def test_holder_report_reads_sales_once(spark, root):
+    assert _scans_of(market.holder_report(spark, root), "nft_transactions") == 1

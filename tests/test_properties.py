@@ -2,7 +2,6 @@
 idempotence, round trips, held-out accuracy and invariance to partitioning."""
 
 import datetime as dt
-import math
 
 from table_compare import data_root, rows_of_spark
 from hypothesis import HealthCheck, given, settings
@@ -238,12 +237,13 @@ def test_verdict_walks_scores_in_order(spark):
 
 
 def test_report_does_not_depend_on_partitioning(spark, root):
-    def tables(n):
-        return [spark.read.parquet(f"{root}/{t}.parquet").repartition(n) for t in
-                ("nft_holdings", "nft_listings", "nft_transactions", "nft_mints", "accounts")]
-
-    tokens = sorted(r.token_id for r in spark.read.parquet(f"{root}/collections.parquet").collect())
-    one = rep.holder_report(tokens, *tables(1))
-    many = rep.holder_report(tokens, *tables(13))
-    assert rows_of_spark(one) == rows_of_spark(many)
-    assert math.isclose(one.count(), market.holder_report(spark, root).count())
+    def report(n):
+        collections, holdings, accounts, *events = (
+            spark.read.parquet(f"{root}/{t}.parquet").repartition(n)
+            for t in ("collections", "nft_holdings", "accounts", "nft_listings", "nft_transactions", "nft_mints")
+        )
+        return rep.holder_report(rep.standings(collections, holdings, accounts), rep.trades(*events))
+
+    one = report(1)
+    assert rows_of_spark(one) == rows_of_spark(report(13))
+    assert one.count() == market.holder_report(spark, root).count()
