@@ -54,8 +54,17 @@ def _with_tokens(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", _crossed_tokens(F.col("text"), F.col("category")))
 
 
-def train_scorer(examples: DataFrame, reg_param: float = 0.1, max_iter: int = 30) -> PipelineModel:
-    """Fit the crossed-token linear model on (category, text, score) rows."""
+def train_scorer(
+    examples: DataFrame, reg_param: float = 0.1, max_iter: int = 30, max_examples: int = 5_000_000
+) -> PipelineModel:
+    """Fit the crossed-token linear model on (category, text, score) rows.
+
+    Each of up to ``max_iter`` passes reads all training rows, so of more than
+    ``max_examples`` rows a random sample of about that size is used.
+    """
+    rows = examples.count()
+    if rows > max_examples:
+        examples = examples.sample(max_examples / rows, seed=0)
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES),

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildledger.operators import quality as q
-from guildledger.plans.members import enforce_entry_quota, registry_snapshot
-from guildledger.operators.registry import entries_snapshot
+from guildledger.plans.members import entries_snapshot, registry_snapshot
 from guildledger.session import work_path
-from guildledger.sources.files import PIPE_OPTIONS, write_market_table, write_registry
+from guildledger.sources.files import (
+    PIPE_OPTIONS,
+    REGISTRY_FIELDS,
+    is_saved,
+    read_records,
+    write_market_table,
+    write_registry,
+)
 from guildledger.sources.tables import Tables
 
 EXPORTED = ("clean_listings", "clean_transactions", "nft_mints")
@@ -51,12 +57,32 @@ def export_market_tables(spark: SparkSession, root: str) -> DataFrame:
     return export_tables(spark, root, work_path(spark, "export"))
 
 
-def write_registry_snapshot(spark: SparkSession, root: str, out_dir: str) -> None:
-    """Write the registry after all requests as headerless pipe text into a new folder."""
-    write_registry(registry_snapshot(spark, root), out_dir)
+# Each store of the registry: what it holds, and its fields in order.
+STORES = {
+    "accounts": (registry_snapshot, REGISTRY_FIELDS),
+    "entries": (entries_snapshot, ["wallet_id", "name", "serial_number"]),
+}
 
 
-def append_entries(spark: SparkSession, root: str, path: str) -> None:
-    """Append accepted contest entries as headerless pipe text."""
-    entries = entries_snapshot(enforce_entry_quota(spark, root).where("accepted"))
-    write_registry(entries, path, ["wallet_id", "name", "serial_number"])
+def save_registry(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Save the wallet registry and the contest entries after all requests, as headerless pipe text.
+
+    A store that ``out_dir`` already holds whole is left alone, so a retry stores nothing twice.
+    """
+    for store, (snapshot, columns) in STORES.items():
+        if not is_saved(spark, f"{out_dir}/{store}"):
+            write_registry(snapshot(spark, root), f"{out_dir}/{store}", columns)
+
+
+def registry_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of both stores as read back, after a save and a retry of it."""
+    out_dir = work_path(spark, "registry")
+    save_registry(spark, root, out_dir)
+    save_registry(spark, root, out_dir)
+    accounts, entries = (
+        read_records(spark, f"{out_dir}/{store}", columns).select(
+            F.lit(store).alias("store"), F.array(*[F.coalesce(c, F.lit("")) for c in columns]).alias("fields")
+        )
+        for store, (_, columns) in STORES.items()
+    )
+    return accounts.unionByName(entries)

@@ -14,21 +14,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _open(spark: SparkSession, path: str):
-    """The Hadoop file system of ``path``, and the path as it wants it."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, where = _open(spark, path)
-    return fs.exists(where)
+from guildledger.session import open_path, path_exists
 
 
 def _batches(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids with a folder in ``folder``, newest first."""
-    fs, where = _open(spark, folder)
+    fs, where = open_path(spark, folder)
     if not fs.exists(where):
         return []
     names = (status.getPath().getName() for status in fs.listStatus(where))
@@ -43,7 +34,7 @@ class BatchSnapshots:
         self.folder = folder.rstrip("/")
 
     def _complete(self, batch_id: int) -> bool:
-        return _exists(self.spark, f"{self.folder}/batch_id={batch_id}/_SUCCESS")
+        return path_exists(self.spark, f"{self.folder}/batch_id={batch_id}/_SUCCESS")
 
     def latest_id(self, before: int | None = None) -> int | None:
         """The newest batch with a complete snapshot, or the newest before ``before``."""
@@ -102,7 +93,7 @@ class BucketedState:
             paths.append(self._version(bucket, latest))
             own = self._written.get(bucket, [])
             for old in [v for v in own if v < latest]:
-                fs, where = _open(self.spark, self._version(bucket, old))
+                fs, where = open_path(self.spark, self._version(bucket, old))
                 fs.delete(where, True)
                 own.remove(old)
         if not paths:
@@ -120,7 +111,7 @@ class BucketedState:
             .parquet(self.folder)
         )
         # A bucket without rows gets no folder.
-        filled = [b for b in buckets if _exists(self.spark, self._version(b, batch_id))]
+        filled = [b for b in buckets if path_exists(self.spark, self._version(b, batch_id))]
         for bucket in filled:
             self._written.setdefault(bucket, []).append(batch_id)
         paths = [self._version(bucket, batch_id) for bucket in filled]
@@ -133,7 +124,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    fs, where = _open(spark, path)
+    fs, where = open_path(spark, path)
     if fs.getFileStatus(where).isFile():
         # A table stored as a single file: stream its folder, keeping only that file.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

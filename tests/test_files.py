@@ -7,10 +7,12 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from guildledger.operators.entitlements import parse_traits
+from guildledger.plans import files as plans
 from guildledger.plans.files import export_tables
 from guildledger.sources import files
 
@@ -123,9 +125,42 @@ def test_registry_write_then_read(spark):
         [("0.0.10001", "a|b", 1, dt.datetime(2024, 5, 6, 7, 8, 9))],
         "account_id string, name string, user_id long, registered_at timestamp",
     )
+    assert not files.is_saved(spark, path)
     files.write_registry(df, path)
-    files.write_registry(df, path)
-    assert [tuple(r) for r in files.read_registry(spark, path).collect()] == [tuple(df.first())] * 2
+    assert files.is_saved(spark, path)
+    with pytest.raises(AnalysisException):
+        files.write_registry(df, path)
+    assert [tuple(r) for r in files.read_registry(spark, path).collect()] == [tuple(df.first())]
+
+
+def test_registry_stores_hold_each_record_once(spark, odd_root):
+    def text(df, columns):
+        time = F.date_format("registered_at", files.REGISTRY_TIME) if "registered_at" in columns else None
+        values = [time if c == "registered_at" else F.col(c).cast("string") for c in columns]
+        return Counter(tuple(r) for r in df.select(*[F.coalesce(v, F.lit("")) for v in values]).collect())
+
+    got = plans.registry_stores(spark, odd_root).collect()
+    for store, (snapshot, columns) in plans.STORES.items():
+        stored = Counter(tuple(r.fields) for r in got if r.store == store)
+        assert stored and stored == text(snapshot(spark, odd_root), columns)
+
+
+def test_updated_cursor_files_keep_other_keys(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    for token, extra in (("0.0.1", {"note": "kept"}), ("0.0.3", {})):
+        os.makedirs(f"{root}/{token}")
+        with open(f"{root}/{token}/state.json", "w") as fh:
+            json.dump({"last_nft_listing_ts": 5, "last_nft_transaction_ts": 6,
+                       "last_discord_listings_ts": "a", "last_discord_sales_ts": "b", **extra}, fh)
+    fields = ["token_id", *[f.name for f in files.CURSOR_SCHEMA.fields]]
+    state = spark.createDataFrame([("0.0.1", 0, 0, "c", "b"), ("0.0.2", 0, 0, "d", "")], fields)
+    files.update_cursor_files(spark, root, state, f"{root}-after")
+    got = files.read_cursor_objects(spark, f"{root}-after").select(*fields, "note")
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("0.0.1", 5, 6, "c", "b", "kept"),
+        ("0.0.2", 0, 0, "d", "", None),
+        ("0.0.3", 5, 6, "a", "b", None),
+    ]
 
 
 def test_cursor_files_default_missing_collections(spark):
