@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from guildledger.config import ModerationThresholds, ServerConfig
 from guildledger.functions.columns import MICROS_PER_HOUR, positions_within, strip_unicode
-from guildledger.operators.conversations import active_thread_messages, admit_messages
+from guildledger.operators.conversations import (
+    active_thread_messages,
+    admit_messages,
+    closure_points,
+    is_active,
+)
 from guildledger.operators.routing import distinct_messages
 from guildledger.session import cut_lineage
 
@@ -129,6 +134,45 @@ def deleted_blocked_messages(
     return active.join(verdicts, "message_id").select("message_id", "channel_id", "blocked_by")
 
 
+def thread_notices(
+    messages: DataFrame,
+    closings: DataFrame,
+    thresholds: ModerationThresholds = ModerationThresholds(),
+    server: ServerConfig = ServerConfig(),
+) -> DataFrame:
+    """The notice, if any, that each message to answer in a bot thread causes at once.
+
+    ``closings`` holds :func:`close_threads` rows. The message that fills a thread
+    announces its closing; later ones cause nothing.
+    """
+    points = closure_points(messages, closings).join(closings.select("channel_id", "reason"), "channel_id")
+    closes = F.col("message_id").eqNullSafe(F.col("close_id")) & (F.col("reason") == "cap")
+    open_until = F.col("close_id").isNull() | (F.struct("ts", "message_id") <= F.struct("close_ts", "close_id"))
+    kind = (
+        F.when(closes, "closed")
+        .when(F.col("status") == "blocked", "deleted")
+        .when(F.col("status") == "flagged", "flagged")
+    )
+
+    def about(sign: str, what: str) -> Column:
+        return F.concat(F.lit(f"{sign} **"), "author_name", F.lit(f"'s message has been {what} by moderation.**"))
+
+    text = (
+        F.when(F.col("kind") == "closed", "**Thread closed** - Context limit reached, closing...")
+        .when(F.col("kind") == "deleted", about("❌", "deleted"))
+        .when(F.col("kind") == "flagged", about("⚠️", "flagged"))
+    )
+    return (
+        distinct_messages(messages.where(is_active(server)))
+        .withColumn("status", verdict(F.col("moderation"), thresholds)["status"])
+        .join(points, "channel_id", "left")
+        .where(open_until)
+        .withColumn("kind", kind)
+        .where(F.col("kind").isNotNull())
+        .select("message_id", "channel_id", "kind", text.alias("text"))
+    )
+
+
 TOO_LONG_TEXT = "This model's maximum context length"
 
 

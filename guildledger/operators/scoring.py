@@ -1,6 +1,6 @@
 """Harm-category scores for message and reply text from a model trained on Spark.
 
-The stored scores of already moderated messages are the labels. One linear
+Texts that people judged are the training rows. One logistic
 model covers every category: each token is crossed with the category, so a
 single distributed training pass learns per-category weights, and scoring is
 a vectorised transform over any number of texts.
@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +35,30 @@ def _crossed_tokens(text: Column, category: Column) -> Column:
     return _crossed(_words(text), category)
 
 
-def labelled_examples(messages: DataFrame) -> DataFrame:
-    """(message_id, category, text, score) for every stored message score."""
+def categories_of(labels: DataFrame, max_categories: int = 1_000) -> list[str]:
+    """The harm categories that people named in ``labels``.
+
+    They become columns of the model's input, so more than ``max_categories`` is taken
+    for bad input and raises.
+    """
+    named = labels.select(F.explode("harms").alias("category")).where("category is not null").distinct()
+    rows = named.limit(max_categories + 1).collect()
+    if len(rows) > max_categories:
+        raise ValueError(f"more than {max_categories} harm categories")
+    return sorted(row.category for row in rows)
+
+
+def labelled_examples(labels: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """(text_id, category, text, label) for every judged text and category, 1.0 where it applies."""
     return (
-        messages.dropDuplicates(["message_id"])
-        .where(F.col("moderation").isNotNull())
-        .select("message_id", "content", F.explode("moderation").alias("m"))
-        .where(F.col("m.score").isNotNull() & F.col("m.category").isNotNull())
+        labels.where(F.col("harms").isNotNull())
+        .dropDuplicates(["text_id"])
+        .select("text_id", "text", "harms", F.explode(F.array(*[F.lit(c) for c in categories])).alias("category"))
         .select(
-            "message_id",
-            F.col("m.category").alias("category"),
-            F.col("content").alias("text"),
-            F.col("m.score").alias("score"),
+            "text_id",
+            "category",
+            "text",
+            F.coalesce(F.array_contains("harms", F.col("category")), F.lit(False)).cast("double").alias("label"),
         )
     )
 
@@ -55,9 +68,9 @@ def _with_tokens(df: DataFrame) -> DataFrame:
 
 
 def train_scorer(
-    examples: DataFrame, reg_param: float = 0.1, max_iter: int = 30, max_examples: int = 5_000_000
+    examples: DataFrame, reg_param: float = 0.001, max_iter: int = 30, max_examples: int = 5_000_000
 ) -> PipelineModel:
-    """Fit the crossed-token linear model on (category, text, score) rows.
+    """Fit the crossed-token logistic model on (category, text, label) rows.
 
     Each of up to ``max_iter`` passes reads all training rows, so of more than
     ``max_examples`` rows a random sample of about that size is used.
@@ -68,9 +81,9 @@ def train_scorer(
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES),
-            LinearRegression(
+            LogisticRegression(
                 featuresCol="features",
-                labelCol="score",
+                labelCol="label",
                 regParam=reg_param,
                 elasticNetParam=0.0,
                 maxIter=max_iter,
@@ -80,20 +93,8 @@ def train_scorer(
     return pipeline.fit(_with_tokens(examples))
 
 
-# The scoring service reports a handful of harm categories; far more means bad input.
-MAX_CATEGORIES = 1_000
-
-
-def categories_of(examples: DataFrame) -> list[str]:
-    """The categories seen in training (a handful of names, checked before collecting)."""
-    rows = examples.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} moderation categories in the training rows")
-    return sorted(r.category for r in rows if r.category is not None)
-
-
 def score_texts(model: PipelineModel, texts: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Scores in [0, 1] per text and category; ``texts`` has (source, id, text)."""
+    """Probability of harm per text and category; ``texts`` has (source, id, text)."""
     cats = F.array(*[F.lit(c) for c in categories])
     # Split each text once, then cross its words with every category.
     words = texts.select("source", "id", _words(F.col("text")).alias("_words"))
@@ -105,5 +106,5 @@ def score_texts(model: PipelineModel, texts: DataFrame, categories: Sequence[str
         "source",
         "id",
         "category",
-        F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0)).alias("score"),
+        vector_to_array("probability")[1].alias("score"),
     )

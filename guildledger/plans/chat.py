@@ -115,6 +115,14 @@ def deleted_blocked_messages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def thread_notices(spark: SparkSession, root: str) -> DataFrame:
+    """What the bot tells a thread before any answer: moderated messages and full threads."""
+    t = Tables(spark, root)
+    msgs = thread_messages(t.chat_messages)
+    closings = cv.close_threads(msgs, t.completions, SERVER)
+    return md.thread_notices(msgs, closings, REPORTING_THRESHOLDS, SERVER)
+
+
 def classify_completions(spark: SparkSession, root: str) -> DataFrame:
     """Status and action for every stored model response."""
     t = Tables(spark, root)
@@ -207,10 +215,10 @@ def reply_dispatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def moderation_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Per-category scores for every message and reply, from a model trained on stored scores."""
+    """Probability of each kind of harm in every message and reply, learned from people's judgements."""
     t = Tables(spark, root)
-    examples = scoring.labelled_examples(t.chat_messages)
-    model = scoring.train_scorer(examples)
+    categories = scoring.categories_of(t.moderation_labels)
+    model = scoring.train_scorer(scoring.labelled_examples(t.moderation_labels, categories))
     texts = (
         t.chat_messages.dropDuplicates(["message_id"])
         .select(F.lit("message").alias("source"), F.col("message_id").alias("id"), F.col("content").alias("text"))
@@ -220,4 +228,4 @@ def moderation_scoring(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     )
-    return scoring.score_texts(model, texts, scoring.categories_of(examples))
+    return scoring.score_texts(model, texts, categories)

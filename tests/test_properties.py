@@ -195,23 +195,19 @@ def test_gif_pick_is_a_leading_candidate_and_repeatable(spark, root):
     assert missing.count() == 0
 
 
-def test_scorer_beats_or_matches_the_mean_on_held_out_rows(spark):
-    root = data_root("sf0.01")
-    examples = scoring.labelled_examples(spark.read.parquet(f"{root}/chat_messages.parquet"))
-    held = F.abs(F.xxhash64("message_id")) % 5 == 0
-    train, test = examples.where(~held), examples.where(held)
-    model = scoring.train_scorer(train)
-    cats = scoring.categories_of(train)
-    scored = scoring.score_texts(
-        model, test.select(F.lit("message").alias("source"), F.col("message_id").alias("id"), "text").distinct(), cats
-    ).join(test.select(F.col("message_id").alias("id"), "category", "score").withColumnRenamed("score", "y"), ["id", "category"])
-    means = train.groupBy("category").agg(F.avg("score").alias("mu"))
-    r = scored.join(means, "category").agg(
-        F.sqrt(F.avg((F.col("score") - F.col("y")) ** 2)).alias("model"),
-        F.sqrt(F.avg((F.col("mu") - F.col("y")) ** 2)).alias("mean"),
+def test_scorer_agrees_with_people_on_held_out_texts(spark):
+    labels = spark.read.parquet(f"{data_root('sf0.01')}/moderation_labels.parquet")
+    categories = scoring.categories_of(labels)
+    held = F.pmod(F.xxhash64("text_id"), F.lit(5)) == 0
+    model = scoring.train_scorer(scoring.labelled_examples(labels.where(~held), categories))
+    texts = labels.where(held).select(F.lit("message").alias("source"), F.col("text_id").alias("id"), "text")
+    truth = scoring.labelled_examples(labels.where(held), categories).withColumnRenamed("text_id", "id")
+    errors = scoring.score_texts(model, texts.distinct(), categories).join(truth, ["id", "category"]).agg(
+        F.avg(((F.col("score") > 0.5) != (F.col("label") == 1)).cast("int")).alias("model"),
+        F.avg("label").alias("never"),
     ).first()
-    assert scored.count() > 0
-    assert r.model <= r["mean"] * 1.05
+    # Calling every text harmless is wrong on the harmful ones; the model must do much better.
+    assert errors.model < errors.never / 2
 
 
 def test_verdict_walks_scores_in_order(spark):
