@@ -56,6 +56,41 @@ def parse_traits(traits: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_traits(items: DataFrame) -> DataFrame:
+    """Typed traits of catalogue items (``seq``, ``metadata``), with the fields that can't be read.
+
+    Values count only in their own JSON type: text for ``token_id`` and ``race``, whole
+    numbers for ``serial_number``, and ``true``, ``false`` or a whole number within 32 bits
+    for the flag. Defaults are those of :func:`parse_traits`. ``unreadable`` names ``race``
+    or ``isZombieSpirit`` where its value is of another type; such a value gives null.
+    """
+    item = F.try_parse_json("metadata")
+
+    def kind(key: str) -> Column:
+        # Null for an absent key, VOID for an explicit null.
+        return F.schema_of_variant(F.try_variant_get(item, f"$.{key}", "variant"))
+
+    def value(key: str, json_type: str, as_type: str) -> Column:
+        return F.when(kind(key) == json_type, F.try_variant_get(item, f"$.{key}", as_type))
+
+    flag_key = "isZombieSpirit"
+    race = F.when(kind("race").isNull(), "Mortal").otherwise(value("race", "STRING", "string"))
+    number = value(flag_key, "BIGINT", "long").try_cast("int")
+    flag = F.when(kind(flag_key).isNull(), 0).otherwise(
+        F.coalesce(value(flag_key, "BOOLEAN", "boolean").cast("int"), number)
+    )
+    bad_race = ~F.coalesce(kind("race"), F.lit("VOID")).isin("STRING", "VOID")
+    bad_flag = (F.coalesce(kind(flag_key), F.lit("VOID")) != "VOID") & flag.isNull()
+    return items.select(
+        F.col("seq").alias("pos"),
+        value("tokenId", "STRING", "string").alias("token_id"),
+        value("serial_number", "BIGINT", "long").alias("serial_number"),
+        race.alias("race"),
+        flag.alias("is_zombie_spirit"),
+        F.array_compact(F.array(F.when(bad_race, "race"), F.when(bad_flag, flag_key))).alias("unreadable"),
+    )
+
+
 def unparseable_traits(traits: DataFrame) -> DataFrame:
     """Catalogue rows whose metadata is not a JSON object."""
     return (

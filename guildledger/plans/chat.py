@@ -12,6 +12,7 @@ from guildledger.operators import routing as rt
 from guildledger.operators import scoring
 from guildledger.operators.routing import distinct_messages
 from guildledger.session import cut_lineage
+from guildledger.sources.files import is_saved
 from guildledger.sources.tables import Tables
 
 SERVER = ServerConfig()
@@ -194,6 +195,19 @@ def thread_reply_prompts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def save_thread_replies(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Write the prompts for the model and the threads to close, each to its own folder of ``out_dir``.
+
+    Closed threads are to be renamed, archived and locked. What ``out_dir`` already
+    holds whole is left alone, so a retry writes nothing twice.
+    """
+    if not is_saved(spark, f"{out_dir}/prompts"):
+        thread_reply_prompts(spark, root).write.parquet(f"{out_dir}/prompts")
+    if not is_saved(spark, f"{out_dir}/closures"):
+        marks = {"archived": F.lit(True), "locked": F.lit(True)}
+        close_threads(spark, root).withColumns(marks).write.parquet(f"{out_dir}/closures")
+
+
 def command_prompts(spark: SparkSession, root: str) -> DataFrame:
     """The prompt for every greeting and recap command."""
     msgs = Tables(spark, root).chat_messages

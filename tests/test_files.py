@@ -11,7 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from guildledger.operators.entitlements import parse_traits
+from guildledger.operators.entitlements import catalogue_traits, parse_traits
+from guildledger.plans import chat
 from guildledger.plans import files as plans
 from guildledger.plans.files import export_tables
 from guildledger.sources import files
@@ -194,6 +195,32 @@ def test_cursor_snapshot_round_trip(spark):
     assert [tuple(r) for r in got] == [tuple(state.first())]
 
 
+def test_catalogue_values_count_only_in_their_own_type(spark):
+    # Made-up items with values of the wrong type.
+    items = [
+        ('{"tokenId": "0.0.1", "serial_number": 7, "race": "Gaian", "isZombieSpirit": true}', ("0.0.1", 7, "Gaian", 1, [])),
+        ("{}", (None, None, "Mortal", 0, [])),
+        ('{"tokenId": 5, "serial_number": "7", "race": null, "isZombieSpirit": null}', (None, None, None, None, [])),
+        ('{"race": 3, "isZombieSpirit": "yes"}', (None, None, None, None, ["race", "isZombieSpirit"])),
+        ('{"isZombieSpirit": 99999999999}', (None, None, "Mortal", None, ["isZombieSpirit"])),
+    ]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(items)], "seq long, metadata string")
+    got = catalogue_traits(df).orderBy("pos").collect()
+    assert [tuple(r)[1:] for r in got] == [want for _, want in items]
+
+
+def test_thread_replies_are_saved_once(spark, root):
+    out = tempfile.mkdtemp(prefix="run-") + "/replies"
+    chat.save_thread_replies(spark, root, out)
+    saved = {name: spark.read.parquet(f"{out}/{name}") for name in ("prompts", "closures")}
+    counts = {name: df.count() for name, df in saved.items()}
+    chat.save_thread_replies(spark, root, out)
+    assert {name: spark.read.parquet(f"{out}/{name}").count() for name in saved} == counts
+    assert counts["prompts"] == chat.thread_reply_prompts(spark, root).count() > 0
+    assert counts["closures"] == chat.close_threads(spark, root).count()
+    assert saved["closures"].where("archived and locked").count() == counts["closures"]
+
+
 def test_holdings_pages_skip_pages_without_items(spark):
     root = tempfile.mkdtemp(prefix="run-")
     os.makedirs(f"{root}/0.0.7")
