@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from guildledger.config import DOUBLE_ENTRY_ROLES, ServerConfig
 from guildledger.functions.columns import first_option
+from guildledger.functions.graph import connected_components
 from guildledger.operators.routing import distinct_interactions
 from guildledger.session import cut_lineage
 
@@ -262,3 +263,32 @@ def entries_snapshot(quota: DataFrame) -> DataFrame:
     return quota.where("accepted").select(
         "interaction_id", "wallet_id", F.col("user_name").alias("name"), "serial_number"
     )
+
+
+def linked_members(accounts: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Each user who holds a wallet, with the group of users linked to them through shared wallets.
+
+    ``registrations`` is :func:`register_accounts` output: a request for a taken wallet or name still shows
+    who holds it. A checksum after the id doesn't make another wallet.
+    """
+    asked = registrations.where(~F.col("outcome").isin("wrong_channel", "invalid"))
+    ledger_id = F.regexp_extract("account_id", r"^0\.0\.\p{Nd}+", 0)
+    held = cut_lineage(
+        accounts.select("user_id", "account_id")
+        .union(asked.select("user_id", "account_id"))
+        .where("user_id is not null and account_id is not null")
+        .select("user_id", F.when(ledger_id != "", ledger_id).otherwise(F.col("account_id")).alias("wallet"))
+        .distinct()
+    )
+    wallets = held.groupBy("wallet").agg(F.min("user_id").alias("first_user"))
+    links = held.join(wallets, "wallet").select(F.col("user_id").alias("a"), F.col("first_user").alias("b"))
+    groups = held.select("user_id").distinct().join(
+        connected_components(links).withColumnRenamed("node", "user_id"), "user_id", "left"
+    ).select("user_id", F.coalesce("component", "user_id").alias("group_id"))
+    users = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("users"))
+    counted = (
+        wallets.join(groups, F.col("first_user") == F.col("user_id"))
+        .groupBy("group_id")
+        .agg(F.count(F.lit(1)).alias("wallets"))
+    )
+    return groups.join(users, "group_id").join(counted, "group_id").select("user_id", "group_id", "users", "wallets")

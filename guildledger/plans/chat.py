@@ -9,7 +9,7 @@ from guildledger.config import REPORTING_THRESHOLDS, ModerationThresholds, Perso
 from guildledger.operators import conversations as cv
 from guildledger.operators import moderation as md
 from guildledger.operators import routing as rt
-from guildledger.operators import scoring
+from guildledger.operators import outcomes, scoring
 from guildledger.operators.routing import distinct_messages
 from guildledger.session import cut_lineage
 from guildledger.sources.files import is_saved
@@ -124,6 +124,17 @@ def thread_notices(spark: SparkSession, root: str) -> DataFrame:
     return md.thread_notices(msgs, closings, REPORTING_THRESHOLDS, SERVER)
 
 
+def thread_message_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each thread message the bot should answer, and how long the answer took."""
+    t = Tables(spark, root)
+    msgs = thread_messages(t.chat_messages)
+    closings = cut_lineage(cv.close_threads(msgs, t.completions, SERVER))
+    classified = md.classify_completions(t.completions, msgs, REPORTING_THRESHOLDS)
+    return outcomes.thread_message_outcomes(
+        msgs, closings, t.completions, classified, REPORTING_THRESHOLDS, SERVER
+    )
+
+
 def classify_completions(spark: SparkSession, root: str) -> DataFrame:
     """Status and action for every stored model response."""
     t = Tables(spark, root)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from guildledger.config import ServerConfig
 from guildledger.operators import report as rep
+from guildledger.operators import trading
+from guildledger.operators.quality import clean_listings, clean_transactions
 from guildledger.operators.routing import report_requests
 from guildledger.session import cut_lineage
 from guildledger.sources.tables import Tables
@@ -100,3 +102,16 @@ def buy_volume(spark: SparkSession, root: str) -> DataFrame:
 def mint_volume(spark: SparkSession, root: str) -> DataFrame:
     """Total mint spend per collection and minting account."""
     return rep.mint_volume(Tables(spark, root).nft_mints)
+
+
+def trading_profits(spark: SparkSession, root: str) -> DataFrame:
+    """What each account earned by reselling items."""
+    t = Tables(spark, root)
+    return trading.trading_profits(clean_transactions(t.nft_transactions), t.nft_mints)
+
+
+def floor_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each collection's floor price and listed items on every day its market moved."""
+    t = Tables(spark, root)
+    priced = clean_listings(t.nft_listings).where("not is_bulk")
+    return trading.floor_price_history(t.nft_holding_changes, t.nft_listings, priced)

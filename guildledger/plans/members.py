@@ -144,6 +144,11 @@ def entries_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return reg.entries_snapshot(enforce_entry_quota(spark, root))
 
 
+def linked_members(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of users linked through shared wallets."""
+    return reg.linked_members(Tables(spark, root).accounts, register_accounts(spark, root))
+
+
 def rejected_registry_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stored registry lines that cannot be read, each with its text and the reason."""
     parsed = parse_registry_lines(Tables(spark, root).registry_lines)

@@ -12,6 +12,7 @@ TABLES = [
     "collections",
     "media_candidates",
     "nft_holdings",
+    "nft_holding_changes",
     "nft_listings",
     "nft_transactions",
     "nft_mints",
