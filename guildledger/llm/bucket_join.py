@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildledger.llm.components import connected_components
+from guildledger.functions.graph import connected_components
 from guildledger.llm.storage import shuffle_partitions, staged
 
 BUCKET = 512
@@ -165,4 +165,5 @@ def link_similar(
         "similar",
     )
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    return counts, connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    pairs = found.select(F.col("node").alias("a"), F.col("other").alias("b"))
+    return counts, connected_components(pairs, save=lambda links: staged(links, "links"))
