@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from guildledger.config import ServerConfig
 from guildledger.operators import report as rep
-from guildledger.operators import trading
+from guildledger.operators import report_history, trading
 from guildledger.operators.quality import clean_listings, clean_transactions
 from guildledger.operators.routing import report_requests
 from guildledger.session import cut_lineage
@@ -115,3 +115,11 @@ def floor_price_history(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     priced = clean_listings(t.nft_listings).where("not is_bulk")
     return trading.floor_price_history(t.nft_holding_changes, t.nft_listings, priced)
+
+
+def holder_report_history(spark: SparkSession, root: str) -> DataFrame:
+    """The holder report as of each month end."""
+    t = Tables(spark, root)
+    return report_history.holder_report_history(
+        t.collections, t.nft_holding_changes, t.nft_listings, t.nft_transactions, t.nft_mints, t.accounts
+    )
