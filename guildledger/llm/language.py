@@ -57,9 +57,14 @@ def _declared(col: Column) -> Column:
 
 
 def train_text_model(docs: DataFrame, text: str, declared: str) -> TextModel:
-    """Letter triples of each declared language in ``TRAINING_DOCUMENTS`` documents, chosen by hash."""
+    """Letter triples of each declared language in ``TRAINING_DOCUMENTS`` different texts, chosen by hash.
+
+    The hashes alone are sorted, so only the chosen texts are moved, and to many tasks.
+    """
     labelled = docs.select(_declared(F.col(declared)).alias("language"), F.col(text).alias("text"))
-    sample = labelled.where("language <> '' and text <> ''").orderBy(F.xxhash64("text")).limit(TRAINING_DOCUMENTS)
+    hashed = labelled.where("language <> '' and text <> ''").withColumn("hash", F.xxhash64("text"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_DOCUMENTS).agg(F.max("hash")).first()[0]
+    sample = hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash", "language"])
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}
@@ -75,7 +80,7 @@ def train_text_model(docs: DataFrame, text: str, declared: str) -> TextModel:
         )
 
     totals: dict[str, np.ndarray] = {}
-    for row in sample.mapInArrow(count, "language string, counts binary").collect():
+    for row in sample.select("language", "text").mapInArrow(count, "language string, counts binary").collect():
         totals[row.language] = totals.get(row.language, 0) + np.frombuffer(row.counts, np.int64)
     languages = sorted(x for x, n in totals.items() if n[-1] >= LEAST_LABELLED) or sorted(totals) or ["und"]
     counts = np.stack([totals.get(x, np.zeros((1 << 16) + 1))[:-1] + 0.5 for x in languages], axis=1)
