@@ -2,13 +2,15 @@
 
 Texts are compared as templates: numbers, names and units become typed placeholders.
 Windows of ``WINDOW`` template words of every benchmark item are looked up in every document.
-A document leaks an item if windows on one alignment cover at least ``SHARE`` of it, and every
-value of the item is replaced by one and the same value throughout.
+A document leaks an item if the words that they share in the same order are at least ``SHARE`` of
+it, and every value of the item is replaced by one and the same value throughout. Words may be
+added or missing in between. ``QUOTED`` words without a change are a leak however long the item is.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,7 @@ from guildledger.llm.text_hashing import Words, hash_runs, runs, text_bytes, tex
 WINDOW = 8
 CONTENT = 4
 SHARE = 0.4
+QUOTED = 50
 BLOCK_CHARS = 4_000_000
 UNITS = (
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres "
@@ -45,6 +48,11 @@ class Template:
     words: Words
     values: np.ndarray
 
+    @property
+    def original(self) -> np.ndarray:
+        """Hashes of the words as they stand in the texts, in lower case."""
+        return np.where(self.values != 0, self.values, self.words.hashes)
+
 
 def _unit_hashes() -> np.ndarray:
     data, bounds = text_bytes(pa.array(UNITS))
@@ -137,6 +145,83 @@ def benchmark_blocks(benchmark: DataFrame) -> list[BenchmarkBlock]:
     return [_prepare(items.where(block == i).collect()) for i in range(blocks)]
 
 
+def _in_order(item: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The most word pairs of an item and a text that stand in the same order in both."""
+    order = np.lexsort((-item, text))
+    places = item[order].tolist()
+    lowest: list[int] = []
+    last: list[int] = []
+    before = []
+    for k, place in enumerate(places):
+        n = bisect_left(lowest, place)
+        before.append(last[n - 1] if n else -1)
+        lowest[n:n + 1], last[n:n + 1] = [place], [k]
+    chain, k = [], last[-1]
+    while k >= 0:
+        chain.append(k)
+        k = before[k]
+    chosen = order[chain[::-1]]
+    return item[chosen], text[chosen]
+
+
+def _consistent(item: np.ndarray, text: np.ndarray, known: Template, found: Template) -> tuple[int, int]:
+    """How many of these word pairs agree on what each value is replaced by, and the values replaced.
+
+    Pairs on one alignment count together or not at all, the longest alignment first. Where the alignment
+    changes, a value may have become longer or shorter, so values there are not compared.
+    """
+    value = known.values[item] != 0
+    old, now = known.original[item], found.original[text]
+    shift = text - item
+    loose = np.zeros(len(item), bool)
+    for cut in np.flatnonzero(np.diff(shift)) + 1:
+        for step, k in ((-1, cut - 1), (1, cut)):
+            while 0 <= k < len(item) and value[k] and not loose[k]:
+                loose[k] = True
+                k += step
+    shifts, part, counts = np.unique(shift, return_inverse=True, return_counts=True)
+    meaning: dict[int, int] = {}
+    total = 0
+    changed = set()
+    for k in np.argsort(-counts, kind="stable"):
+        own = part == k
+        pairs = set(zip(old[own & value & ~loose].tolist(), now[own & value & ~loose].tolist()))
+        if len(pairs) > len({x for x, _ in pairs}) or any(meaning.get(x, y) != y for x, y in pairs):
+            continue
+        meaning.update(pairs)
+        total += int(counts[k])
+        changed |= set(old[own & loose & (old != now)].tolist())
+    return total, len({x for x, y in meaning.items() if x != y} | (changed - set(meaning)))
+
+
+def _shared(parts: list[tuple[np.ndarray, np.ndarray]], known: Template, found: Template) -> tuple[int, int, bool]:
+    """Words of an item that a text has in the same order, values replaced, and whether it quotes many unchanged.
+
+    ``parts`` has the places of equal words in the item and the text, for each alignment. A text may repeat
+    the item, so each alignment and each row of alignments that moves on in the item is also looked at alone.
+    """
+    best, quoted = (0, 0), False
+    for item, text in parts:
+        best = max(best, _consistent(item, text, known, found))
+        if len(item) >= QUOTED:
+            same = known.original[item] == found.original[text]
+            run = np.cumsum(~same | (np.diff(item, prepend=item[0] - 1) != 1))
+            quoted |= bool(np.bincount(run[same], minlength=1).max() >= QUOTED)
+    if len(parts) > 1 and best[0] < len(np.unique(np.concatenate([x for x, _ in parts]))):
+        pieces = []
+        for item, text in parts:
+            cuts = np.flatnonzero(np.diff(item) != 1) + 1
+            pieces += zip(np.split(item, cuts), np.split(text, cuts))
+        pieces.sort(key=lambda x: (x[1][0], x[0][0]))
+        back = [k for k in range(1, len(pieces)) if pieces[k][0][0] < pieces[k - 1][0][0]]
+        rows = [pieces[a:b] for a, b in zip([0, *back], [*back, len(pieces)])]
+        for some in [pieces, *(rows if back else [])]:
+            if len(some) > 1:
+                item, text = (np.concatenate(x) for x in zip(*some))
+                best = max(best, _consistent(*_in_order(item, text), known, found))
+    return *best, quoted
+
+
 def _leaks(texts: pa.Array, block: BenchmarkBlock) -> list[tuple[int, int, float, int]]:
     """``row, item number, share covered, values replaced`` of each leaked item."""
     found = templates(texts)
@@ -155,24 +240,21 @@ def _leaks(texts: pa.Array, block: BenchmarkBlock) -> list[tuple[int, int, float
     row = found.words.document[at]
     order = np.lexsort((at, at - place, item, row))
     at, place, length, item, row = (x[order] for x in (at, place, length, item, row))
-    new = np.flatnonzero(
-        (np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0)
-        | (np.diff(at - place, prepend=at[0] - place[0] - 1) != 0)
-    )
+    other = (np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0)
+    new = np.flatnonzero(other | (np.diff(at - place, prepend=at[0] - place[0] - 1) != 0))
     sizes = np.diff(block.template.words.bounds)
-    best: dict[tuple[int, int], tuple[float, int]] = {}
+    alignments: dict[tuple[int, int], list[tuple[np.ndarray, np.ndarray]]] = {}
     for a, b in zip(new, np.append(new[1:], len(at))):
         covered = np.unique((np.arange(length[a]) + place[a:b, None]).ravel())
-        share = len(covered) / sizes[item[a]]
-        if share < SHARE:
-            continue
-        old, now = block.template.values[covered], found.values[covered + (at[a] - place[a])]
-        pairs = {(x, y) for x, y in zip(old.tolist(), now.tolist()) if x}
-        if len(pairs) > len({x for x, _ in pairs}):
+        alignments.setdefault((int(row[a]), int(item[a])), []).append((covered, covered + (at[a] - place[a])))
+    leaks = []
+    for (r, i), parts in alignments.items():
+        if sum(len(p) for p, _ in parts) < min(SHARE * sizes[i], QUOTED):
             continue
-        key = int(row[a]), int(item[a])
-        best[key] = max(best.get(key, (0.0, 0)), (share, sum(x != y for x, y in pairs)))
-    return [(*key, *value) for key, value in best.items()]
+        n, replaced, quoted = _shared(parts, block.template, found)
+        if n >= SHARE * sizes[i] or quoted:
+            leaks.append((r, i, n / sizes[i], replaced))
+    return leaks
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
