@@ -1,7 +1,8 @@
 """Benchmark questions inside documents, also with other numbers, names or units.
 
 Texts are compared as templates: numbers, names and units become typed placeholders.
-Windows of ``WINDOW`` template words of every benchmark item are looked up in every document.
+Windows of ``WINDOW`` words of every benchmark item are looked up in every document, as templates and
+as they stand, so an exact copy is found even if it is little more than numbers and names.
 A document leaks an item if the words that they share in the same order are at least ``SHARE`` of
 it, and every value of the item is replaced by one and the same value throughout. Words may be
 added or missing in between. ``QUOTED`` words without a change are a leak however long the item is.
@@ -25,6 +26,7 @@ CONTENT = 4
 SHARE = 0.4
 QUOTED = 50
 BLOCK_CHARS = 4_000_000
+FILTER_BITS = 22
 UNITS = (
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres "
     "mg g kg t oz lb lbs gram grams kilogram kilograms pound pounds ton tons ounce ounces "
@@ -111,13 +113,18 @@ class BenchmarkBlock:
 
 
 def _windows(template: Template, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the windows that have enough words besides placeholders."""
+    """Positions and hashes of all windows as they stand, then of those with placeholders as templates.
+
+    A template needs enough words besides placeholders to tell anything.
+    """
     hashes, whole = template.words.sequences(length)
+    exact, _ = Words(template.original, template.words.bounds).sequences(length)
     content = np.concatenate([[0], np.cumsum(template.values == 0)])
     end = np.minimum(np.arange(len(hashes)) + length, len(hashes))
-    enough = content[end] - content[: len(hashes)] >= min(CONTENT, length)
-    place = np.flatnonzero(whole & enough)
-    return place, hashes[place]
+    kept = content[end] - content[: len(hashes)]
+    every = np.flatnonzero(whole)
+    place = np.flatnonzero(whole & (kept >= min(CONTENT, length)) & (kept < length))
+    return np.concatenate([every, place]), np.concatenate([exact[every], hashes[place]])
 
 
 def _prepare(rows: list) -> BenchmarkBlock:
@@ -228,6 +235,10 @@ def _leaks(texts: pa.Array, block: BenchmarkBlock) -> list[tuple[int, int, float
     hits = []
     for length, (known, place) in block.windows.items():
         at, hashes = _windows(found, length)
+        may = np.zeros(1 << FILTER_BITS, bool)
+        may[known >> np.uint64(64 - FILTER_BITS)] = True
+        likely = may[hashes >> np.uint64(64 - FILTER_BITS)]
+        at, hashes = at[likely], hashes[likely]
         low, high = np.searchsorted(known, hashes), np.searchsorted(known, hashes, "right")
         times = high - low
         if times.any():
