@@ -22,3 +22,23 @@ def test_links_match_all_pairs(spark):
     assert got[400].component_id == 0 and not got[400].kept
     assert all(got[i].n_links == 0 and got[i].kept for i in range(401, 406))
     assert vector_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_recall_with_a_common_direction_and_several_sizes(spark):
+    share_library(spark)
+    random = np.random.default_rng(6)
+    rows, want = [], {}
+    for size, pairs in ((64, 2000), (48, 300)):
+        common = np.eye(size)[0]
+        off = np.zeros((2, pairs, size))
+        off[:, :, 1:] = random.normal(size=(2, pairs, size - 1))
+        off /= np.linalg.norm(off, axis=2)[:, :, None]
+        near = off[0] * 0.82 + (off[1] - (off[0] * off[1]).sum(axis=1)[:, None] * off[0]) * 0.57
+        near /= np.linalg.norm(near, axis=1)[:, None]
+        x = np.concatenate([common + off[0], common + near]) / np.sqrt(2)
+        want[size] = range(len(rows), len(rows) + len(x)), (x @ x.T >= 0.9).sum() - len(x)
+        rows += [(len(rows) + i, v.tolist()) for i, v in enumerate(x)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    links = {r.vec_id: r.n_links for r in vector_dedup.near_duplicate_vectors(vectors).collect()}
+    for ids, n in want.values():
+        assert n > len(ids) / 2 and 0.9 * n <= sum(links[i] for i in ids) <= n
