@@ -28,8 +28,14 @@ _EMAIL = (
 _IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 _CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,}+"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-_DIGITS = r"(?<![0-9A-Za-z+=._-])\(?[0-9]{2,5}\)?(?:[ .-][0-9]{2,6}){1,4}+(?![0-9A-Za-z_-])"
-_LOCAL_FORMAT = r"^(?:\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|0[0-9]{1,4}[ .-][0-9 .-]{6,})$"
+# Short groups, an unbroken number, or 7 to 12 digits in groups of any length.
+_GAP = r"(?:\)?[ .-]|\)|[ .-]\()"
+_DIGITS = (
+    r"(?<![0-9A-Za-z+=._-])(?:\(?[0-9]{2,5}\)?(?:[ .-][0-9]{2,6}){1,4}+|[0-9]{7,12}+"
+    rf"|\(?[0-9]{{2}}(?:{_GAP}?[0-9]){{5,10}})(?![0-9A-Za-z_-])"
+)
+_MAY_HOLD = rf"[0-9]{_GAP}[0-9]|[0-9]{{7}}"
+_LOCAL_FORMAT = r"^(?:\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|\(?0[0-9]{1,4}(?:\)|\)?[ .-])[0-9 .-]{6,})$"
 # Words that announce a phone or identity number in the languages of the corpus.
 _BEFORE = r"(?i)\b(?:phone|tel|mobile|call|fax|cell|ssn|passport|telefon|handy|ausweis|téléphone|teléfono|móvil)\b"
 # Toll-free and fictional area codes, and common first digits of national mobile numbers.
@@ -102,7 +108,7 @@ def _candidates(text: Column, base: Column) -> Column:
             size.between(9, 11).alias("usual"), s["value"].rlike("[-()]").alias("marked"),
         )
 
-    found = F.when(text.rlike("[0-9][ .-][0-9]"), F.transform(free, described))
+    found = F.when(text.rlike(_MAY_HOLD), F.transform(free, described))
     return F.coalesce(found, F.expr("cast(array() as array<struct<start:long,end:long,format:int,prefix:int,context:int,usual:boolean,marked:boolean>>)"))
 
 
