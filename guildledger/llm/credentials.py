@@ -1,8 +1,8 @@
 """Leaked credentials in documents, weak ones only where their other parts stand nearby.
 
 Assigned secrets, access identifiers and long hex strings are reported wherever they occur. A random-looking
-string alone proves little. It is reported as ``secret`` only if an access
-identifier lies within ``SCOPE`` characters, and a host or address as ``endpoint`` only if both an
+string alone proves little. It is reported as ``secret`` only if an access identifier, or
+a named client, account, user or key id of any service, lies within ``SCOPE`` characters, and a host or address as ``endpoint`` only if both an
 identifier and a secret do.
 """
 
@@ -23,12 +23,23 @@ _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
+# Access ids of other providers, and fields that name who a secret belongs to.
+_PREFIXED = (
+    r"\b(?:ASIA[A-Z0-9]{16}|GOOG[A-Z0-9]{16,}|LTAI[A-Za-z0-9]{12,}|AKID[A-Za-z0-9]{13,}|(?:AC|SK)[0-9a-f]{32}"
+    r"|[0-9]+-[a-z0-9]{32}\.apps\.googleusercontent\.com)\b"
+)
+_FIELD = (
+    r"(?i:(?:client|account|user|tenant|app|application|key)[_-]?(?:id|name|sid)|account|user|login)"
+    r"[\"']? *[:=] *[\"']?[A-Za-z0-9@.+_-]{2,}"
+)
+_IDENTIFIER = re.compile(f"{_PREFIXED}|{_FIELD}", re.A)
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _RANDOM = re.compile(r"(?=[A-Za-z0-9+/_=-]{0,200}[0-9])[A-Za-z0-9+/_=-]{20,}")
 _ENDPOINT = re.compile(
     r"https?://[^\s\"'<>]+|(?<![@\w.-])[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.(?:com|net|org|io|cloud)(?::[0-9]+)?(?![\w.-])"
 )
 _MAY_HOLD = r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
+_MAY_HOLD += f"|{_PREFIXED}|{_FIELD}"
 
 
 def _within(starts: np.ndarray, ends: np.ndarray, others: list[tuple[int, int]]) -> np.ndarray:
@@ -54,8 +65,9 @@ def credential_spans(text: str) -> list[tuple[int, int, str]]:
     access = [m.span() for m in _ACCESS.finditer(text)]
     spans += [(*x, "access") for x in access]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    if access:
-        taken = sorted((a, b) for a, b, _ in spans)
+    owners = access + [m.span() for m in _IDENTIFIER.finditer(text)]
+    if owners:
+        taken = sorted([(a, b) for a, b, _ in spans] + owners)
         starts, ends = np.array(taken).T
         furthest = np.maximum.accumulate(ends)
 
@@ -67,11 +79,11 @@ def credential_spans(text: str) -> list[tuple[int, int, str]]:
             m.span() for m in _RANDOM.finditer(text)
             if free(*m.span()) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0])
         ]
-        secrets = _linked(random, access)
+        secrets = _linked(random, owners)
         known = secrets + [(a, b) for a, b, kind in spans if kind != "access"]
         hosts = [m.span() for m in _ENDPOINT.finditer(text) if free(*m.span())]
         spans += [(*x, "secret") for x in secrets]
-        spans += [(*x, "endpoint") for x in _linked(_linked(hosts, access), known)]
+        spans += [(*x, "endpoint") for x in _linked(_linked(hosts, owners), known)]
     order = {kind: i for i, kind in enumerate((*BASE_KINDS, "secret", "endpoint"))}
     return sorted(spans, key=lambda x: (x[0], order[x[2]]))
 
