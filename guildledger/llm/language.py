@@ -4,6 +4,9 @@ Four kinds of evidence are combined by Bayes' rule: how likely the text's letter
 language, the language that the markup declares, the country suffix of the address, and how often
 the host publishes in each language. A host's frequencies are smoothed towards those of its
 domain, these towards its suffix, and these towards the whole corpus.
+
+A text counts as one in no known language if its letters are likelier in any order than as
+triples of the language found.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from guildledger.llm.storage import staged
 from guildledger.llm.text_hashing import text_bytes
 
-TRAINING_DOCUMENTS = 4000
+TRAINING_TEXTS = 1000
 LEAST_LABELLED = 5
 LEAST_PROBABILITY = 0.5
 DECLARED_RIGHT = 0.9
@@ -27,6 +30,8 @@ SUFFIX_RIGHT = 0.7
 SMOOTHING = 10.0
 TEXT_WEIGHT = 60.0
 CHUNK_BYTES = 1 << 20
+TRIPLES = 1 << 16
+PRIOR_TRIPLES = 200.0
 # Country suffixes and the language most of their sites use.
 SUFFIX_LANGUAGE = {
     "at": "de", "de": "de", "es": "es", "fr": "fr", "ie": "en", "mx": "es", "uk": "en", "us": "en",
@@ -36,19 +41,37 @@ SUFFIX_LANGUAGE = {
 
 @dataclass
 class TextModel:
-    """Log likelihoods of hashed letter triples, a column for each language."""
+    """How much likelier hashed letter triples are in each language, a column each, than in any order; as logarithms."""
 
     languages: list[str]
     table: np.ndarray
 
 
+# Letters of ASCII count in lower case, its other marks as spaces.
+_PLAIN = np.arange(256, dtype=np.uint32)
+_PLAIN[65:91] += 32
+_PLAIN[[i for i in range(128) if not chr(i).isalpha()]] = 32
+
+
+def _hashed(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    return (a * 40503 ^ b * 10007 ^ c * 257) & (TRIPLES - 1)
+
+
 def _triples(data: np.ndarray) -> np.ndarray:
-    """A 16-bit hash of every three bytes; letters of ASCII count in lower case, other marks as spaces."""
-    plain = np.arange(256, dtype=np.uint32)
-    plain[65:91] += 32
-    plain[[i for i in range(128) if not chr(i).isalpha()]] = 32
-    x = plain[data]
-    return ((x[:-2] * 40503 ^ x[1:-1] * 10007 ^ x[2:] * 257) & 0xFFFF) if len(x) > 2 else x[:0]
+    """A 16-bit hash of every three bytes."""
+    x = _PLAIN[data]
+    return _hashed(x[:-2], x[1:-1], x[2:]) if len(x) > 2 else x[:0]
+
+
+def _any_order(letters: np.ndarray) -> np.ndarray:
+    """The probability of each hashed triple if letters with these counts follow each other at random."""
+    used = np.unique(_PLAIN)
+    share = (letters[used] + 0.5) / (letters[used] + 0.5).sum()
+    found = np.full(TRIPLES, 0.01 / TRIPLES)
+    pairs = np.outer(share, share).ravel()
+    for first, p in zip(used, share):
+        found += 0.99 * p * np.bincount(_hashed(first, used[:, None], used).ravel(), pairs, TRIPLES)
+    return found
 
 
 def _declared(col: Column) -> Column:
@@ -57,38 +80,54 @@ def _declared(col: Column) -> Column:
 
 
 def train_text_model(docs: DataFrame, text: str, declared: str) -> TextModel:
-    """Letter triples of each declared language in ``TRAINING_DOCUMENTS`` different texts, chosen by hash.
+    """Letter triples of each declared language in about ``TRAINING_TEXTS`` different texts of it, chosen by hash.
 
-    The hashes alone are sorted, so only the chosen texts are moved, and to many tasks.
+    Every language with ``LEAST_LABELLED`` texts in the table is learned, however rare it is. Only the
+    chosen texts are moved, and to many tasks.
     """
     labelled = docs.select(_declared(F.col(declared)).alias("language"), F.col(text).alias("text"))
     hashed = labelled.where("language <> '' and text <> ''").withColumn("hash", F.xxhash64("text"))
-    last = hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_DOCUMENTS).agg(F.max("hash")).first()[0]
-    sample = hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash", "language"])
+    sizes = staged(hashed.select("language", "hash").distinct().groupBy("language").agg(F.count(F.lit(1)).alias("n")), "labels")
+    least = min(LEAST_LABELLED, sizes.agg(F.max("n")).first()[0] or 0)
+    place = F.pmod("hash", F.lit(1 << 32)) / float(1 << 32)
+    sample = (
+        hashed.join(F.broadcast(sizes.where(F.col("n") >= least)), "language")
+        .where(place * F.col("n") < TRAINING_TEXTS).dropDuplicates(["hash", "language"])
+    )
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for language, content in zip(batch.column("language").to_pylist(), batch.column("text")):
                 data, _ = text_bytes(pa.array([content.as_py()]))
-                own = totals.setdefault(language, np.zeros((1 << 16) + 1, np.int64))
-                own[:-1] += np.bincount(_triples(data), minlength=1 << 16)
-                own[-1] += 1
+                own = totals.setdefault(language, np.zeros(TRIPLES + 256, np.int64))
+                own[:TRIPLES] += np.bincount(_triples(data), minlength=TRIPLES)
+                own[TRIPLES:] += np.bincount(_PLAIN[data], minlength=256)
+        seen = [np.flatnonzero(x) for x in totals.values()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(totals), pa.string()), pa.array([x.tobytes() for x in totals.values()], pa.binary())],
-            names=["language", "counts"],
+            [
+                pa.array(list(totals), pa.string()),
+                pa.array([x.astype(np.int32).tobytes() for x in seen], pa.binary()),
+                pa.array([x[i].tobytes() for x, i in zip(totals.values(), seen)], pa.binary()),
+            ],
+            names=["language", "seen", "counts"],
         )
 
     totals: dict[str, np.ndarray] = {}
-    for row in sample.select("language", "text").mapInArrow(count, "language string, counts binary").collect():
-        totals[row.language] = totals.get(row.language, 0) + np.frombuffer(row.counts, np.int64)
-    languages = sorted(x for x, n in totals.items() if n[-1] >= LEAST_LABELLED) or sorted(totals) or ["und"]
-    counts = np.stack([totals.get(x, np.zeros((1 << 16) + 1))[:-1] + 0.5 for x in languages], axis=1)
-    return TextModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    for row in sample.select("language", "text").mapInArrow(count, "language string, seen binary, counts binary").collect():
+        own = totals.setdefault(row.language, np.zeros(TRIPLES + 256, np.int64))
+        own[np.frombuffer(row.seen, np.int32)] += np.frombuffer(row.counts, np.int64)
+    languages = sorted(totals) or ["und"]
+    counts = [totals.get(x, np.zeros(TRIPLES + 256, np.int64)) for x in languages]
+    chance = _any_order(sum(x[TRIPLES:] for x in counts))
+    table = np.empty((TRIPLES, len(languages)), np.float32)
+    for i, x in enumerate(counts):
+        table[:, i] = np.log((x[:TRIPLES] / chance + PRIOR_TRIPLES) / (x[:TRIPLES].sum() + PRIOR_TRIPLES))
+    return TextModel(languages, table)
 
 
 def _text_evidence(model: TextModel):
-    """Log likelihood of texts in each language; null for a text without letters.
+    """Log likelihood of texts in each language, 0 for letters in any order; null for a text without letters.
 
     Neighbouring triples tell much the same, so a long text counts as ``TEXT_WEIGHT`` triples at most.
     """
@@ -168,8 +207,8 @@ def identify_language(
     """``docs`` with ``language``, its ``probability``, and ``accepted``.
 
     ``declared`` names the column with the markup's language, ``address`` the one with a URL or host.
-    All columns are kept. A document is accepted if its text has letters and its language has a
-    probability of ``LEAST_PROBABILITY`` or more; a null or empty text is not. Missing or unknown evidence
+    All columns are kept. A document is accepted if its text has letters, reads like its language rather than
+    one that is not known, and the language has a probability of ``LEAST_PROBABILITY`` or more; a null or empty text is not. Missing or unknown evidence
     of one kind leaves the decision to the others. Repeated rows are decided alike.
     """
     model = train_text_model(docs, text, declared)
@@ -197,5 +236,6 @@ def identify_language(
         *[F.col(c) for c in docs.columns if c not in ("language", "probability", "accepted")],
         F.element_at(names, _best(F.col("_score"))).alias("language"),
         (1 / total).alias("probability"),
-        (F.col("_text").isNotNull() & (1 / total >= LEAST_PROBABILITY)).alias("accepted"),
+        (F.col("_text").isNotNull() & (F.element_at("_text", _best(F.col("_score"))) >= 0) & (1 / total >= LEAST_PROBABILITY))
+        .alias("accepted"),
     )
