@@ -7,6 +7,7 @@ and read again, so a lost executor never repeats an earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guildledger.llm import decontamination, language, ngram_join, packing, personal_data
 from guildledger.llm.queries import vocabulary
@@ -21,11 +22,24 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Documents are told apart by id and text together, as ids may be missing or used twice.
+    """
     share_library(spark)
-    classes = ngram_join.near_duplicates(docs, threshold=0.8)
-    copies = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    classes = ngram_join.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), threshold=0.8)
+    linked = staged(
+        classes.where("n_links > 0").groupBy(F.col("doc_id").alias("_key"), "class_id").agg(F.count(F.lit(1)).alias("rows")),
+        "linked",
+    )
+    ids = keyed.select("_key", "doc_id").distinct().join(linked, "_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"].alias("_key")
+    chosen = staged(ids.groupBy("class_id").agg(first).select("_key"), "chosen")
+    repeated = linked.where("rows > 1").select("_key")
+    others = linked.select("_key").join(chosen, "_key", "left_anti").union(repeated)
+    once = keyed.join(repeated.join(chosen, "_key", "left_semi"), "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(others, "_key", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
