@@ -15,8 +15,10 @@ from guildledger.llm import (
     packing,
     passage_dedup,
     personal_data,
+    token_alignment,
     token_files,
     vector_dedup,
+    web_archive,
 )
 from guildledger.llm.storage import share_library
 from guildledger.session import work_path
@@ -113,3 +115,16 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of vectors linked by a cosine of 0.9 or more."""
     return vector_dedup.near_duplicate_vectors(_read(spark, root, "embeddings"), threshold=0.9)
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all web pages to archives and read back the size and digest of each payload."""
+    path = work_path(spark, "archives")
+    web_archive.write_archives(_read(spark, root, "pages"), path)
+    return web_archive.page_payloads(web_archive.read_pages(spark, path))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary line up in every document."""
+    docs = _read(spark, root, "documents")
+    return token_alignment.align_tokenizers(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))

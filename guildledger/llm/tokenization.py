@@ -14,7 +14,7 @@ CACHED_PIECES = 500_000
 _MARKS = '.,;:!?*#$%&()"'
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def byte_of_symbol() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for.
 
     Printable bytes stand for themselves; the others are numbered from 256 on.
@@ -34,7 +34,7 @@ class _WordMerger:
             vocabulary = json.load(file)
         model = vocabulary["model"]
         special = {x["content"] for x in vocabulary["added_tokens"]}
-        suffix, symbols = model["end_of_word_suffix"], _byte_of_symbol()
+        suffix, symbols = model["end_of_word_suffix"], byte_of_symbol()
         self.lower, self.end = bool(suffix), "\0" if suffix else ""
         self.bound = np.zeros(max(model["vocab"].values()) + 1, bool)
         ranks = {}
