@@ -11,6 +11,7 @@ work on counts of vote and feature patterns, of which there are a few dozen at a
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -43,19 +44,46 @@ _PREFIXES = ("800", "888", "877", "866", "555", "06", "07", "015", "016", "017")
 _SPANS = "array<struct<kind:string,start:long,end:long,value:string>>"
 
 
-def _found(text: Column, kind: str, pattern: str) -> Column:
-    """All matches of a pattern with their places in code points, the end exclusive."""
-    pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0), lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.expr(f"cast(array() as {_SPANS})").alias("spans"))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running_total(values: Column) -> Column:
+    """Sums of all values up to each one, by doubling the reach of the sums in each step."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+
+    def double(sums: Column, k: Column) -> Column:
+        earlier = F.concat(F.array_repeat(F.lit(0).cast("long"), F.pow(F.lit(2), k).cast("int")), sums)
+        return F.zip_with(sums, F.slice(earlier, 1, F.size(sums)), lambda a, b: a + b)
+
+    return F.aggregate(steps, values, double)
+
+
+def _pieces(text: Column, pattern: str) -> Column:
+    """The text cut at each match: ``gap, match`` pairs, the last one without a match."""
+    return F.zip_with(
+        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")),
+    )
 
-    def advance(done: Column, pair: Column) -> Column:
-        begin = (done["at"] + F.length(pair["gap"])).cast("long")
-        end = (begin + F.length(pair["match"])).cast("long")
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    matched = F.filter(pairs, lambda p: p["match"].isNotNull())
-    return F.aggregate(matched, start, advance, lambda done: done["spans"])
+def _located(pieces: Column, described: Callable[[Column, Column, Column], Column]) -> Column:
+    """``described(piece, start, end)`` of each match, in code points, the end exclusive."""
+
+    def each(found: Column) -> Column:
+        sizes = F.transform(found, lambda p: (F.length(p["gap"]) + F.length(p["match"])).cast("long"))
+        return F.zip_with(found, _running_total(sizes), lambda p, end: described(p, end - F.length(p["match"]), end))
+
+    return _let(F.filter(pieces, lambda p: p["match"].isNotNull()), each)
+
+
+def _found(text: Column, kind: str, pattern: str) -> Column:
+    """All matches of a pattern with their places."""
+    span = lambda p, start, end: F.struct(
+        F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), p["match"].alias("value")
+    )
+    return _located(_pieces(text, pattern), span)
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -69,47 +97,76 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(places, share), F.lit(0), lambda a, x: a + x) % 10 == 0
 
 
+def _is_ip(value: Column) -> Column:
+    small = lambda x: F.length(F.regexp_replace(x, "^0+(?=.)", "")) <= 3
+    low = lambda x: small(x) & (F.substr(x, F.greatest(F.length(x) - 2, F.lit(1)), F.lit(3)).cast("int") <= 255)
+    return F.forall(F.split(value, r"\."), low)
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+# Each exact kind: characters that a text with one must have, its pattern, and the check of a match.
+_EXACT = {
+    "email": ("@", _EMAIL, lambda v: F.lit(True)),
+    "ip": (r"[0-9]\.[0-9]", _IP, _is_ip),
+    "card": ("[0-9]", _CARD, lambda v: (F.length(_digits(v)) <= 19) & _passes_luhn(_digits(v))),
+    "phone": (r"\+[0-9]", _PHONE, lambda v: F.length(_digits(v)).between(8, 15)),
+}
+
+
 def base_spans(text: Column) -> Column:
     """Mail addresses, IP addresses, cards and phones in this order, each by start."""
     none = F.expr(f"cast(array() as {_SPANS})")
-    digits = lambda s: F.regexp_replace(s["value"], "[^0-9]", "")
-    octets = lambda s: F.split(s["value"], r"\.")
-    small = lambda x: F.length(F.regexp_replace(x, "^0+(?=.)", "")) <= 3
-    low = lambda x: small(x) & (F.substr(x, F.greatest(F.length(x) - 2, F.lit(1)), F.lit(3)).cast("int") <= 255)
-    email = F.when(F.contains(text, F.lit("@")), _found(text, "email", _EMAIL)).otherwise(none)
-    ip = F.filter(_found(text, "ip", _IP), lambda s: F.forall(octets(s), low))
-    card = F.filter(_found(text, "card", _CARD), lambda s: (F.length(digits(s)) <= 19) & _passes_luhn(digits(s)))
-    phone = F.when(F.contains(text, F.lit("+")), F.filter(_found(text, "phone", _PHONE), lambda s: F.length(digits(s)).between(8, 15))).otherwise(none)
-    numbered = F.when(text.rlike("[0-9]"), F.concat(ip, card, phone)).otherwise(none)
-    return F.concat(email, numbered)
-
-
-def _candidates(text: Column, base: Column) -> Column:
-    """Groups of digits that no exact pattern covers, with the labelers' votes and what the classifier sees."""
-    free = F.filter(
-        _found(text, "number", _DIGITS),
-        lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
-    )
 
-    def described(s: Column) -> Column:
-        size = F.length(F.regexp_replace(s["value"], "[^0-9]", ""))
-        begin = F.greatest(s["start"] - CONTEXT, F.lit(0))
-        before = F.substr(text, (begin + 1).cast("int"), (s["start"] - begin).cast("int"))
-        lead = F.regexp_replace(s["value"], r"^\(", "")
+    def spans(kind: str) -> Column:
+        needed, pattern, passes = _EXACT[kind]
+        return F.when(text.rlike(needed), F.filter(_found(text, kind, pattern), lambda s: passes(s["value"]))).otherwise(none)
+
+    return F.concat(*map(spans, KINDS))
+
+
+def _replacer(kind: str, written: Callable[[str, Column], Column]) -> Callable[[Column], Column]:
+    needed, pattern, passes = _EXACT[kind]
+
+    def new(p: Column) -> Column:
+        kept = F.when(p["match"].isNull(), "").when(passes(p["match"]), written(kind, p["match"])).otherwise(p["match"])
+        return F.concat(p["gap"], kept)
+
+    return lambda t: F.when(t.rlike(needed), F.array_join(F.transform(_pieces(t, pattern), new), "")).otherwise(t)
+
+
+def _without_exact(text: Column, written: Callable[[str, Column], Column]) -> Column:
+    """``text`` with ``written(kind, value)`` in place of each exact match, one kind after the other."""
+    for kind in KINDS:
+        text = _let(text, _replacer(kind, written))
+    return text
+
+
+def _candidates(text: Column) -> Column:
+    """Pieces of a text around groups of digits, with the labelers' votes and what the classifier sees."""
+
+    def described(p: Column, earlier: Column) -> Column:
+        value, size = p["match"], F.length(_digits(p["match"]))
+        tail = F.concat(F.coalesce(F.right(earlier["gap"], F.lit(CONTEXT)), F.lit("")), F.coalesce(earlier["match"], F.lit("")))
+        before = F.right(F.concat(tail, F.right(p["gap"], F.lit(CONTEXT))), F.lit(CONTEXT))
+        lead = F.regexp_replace(value, r"^\(", "")
         known = F.lit(False)
         for prefix in _PREFIXES:
             known = known | lead.startswith(prefix)
         vote = lambda yes, no: F.when(yes, 1).when(no, 0).otherwise(-1)
         return F.struct(
-            s["start"].alias("start"), s["end"].alias("end"),
-            vote(s["value"].rlike(_LOCAL_FORMAT), ~size.between(7, 12)).alias("format"),
+            p["gap"].alias("gap"), value.alias("match"),
+            vote(value.rlike(_LOCAL_FORMAT), ~size.between(7, 12)).alias("format"),
             vote(known, size < 7).alias("prefix"),
             vote(before.rlike(_BEFORE), before.rlike(r"[.,:;=]\s*$")).alias("context"),
-            size.between(9, 11).alias("usual"), s["value"].rlike("[-()]").alias("marked"),
+            size.between(9, 11).alias("usual"), value.rlike("[-()]").alias("marked"),
         )
 
-    found = F.when(text.rlike(_MAY_HOLD), F.transform(free, described))
-    return F.coalesce(found, F.expr("cast(array() as array<struct<start:long,end:long,format:int,prefix:int,context:int,usual:boolean,marked:boolean>>)"))
+    nothing = F.array(F.lit(None).cast("struct<gap:string,match:string>"))
+    shifted = lambda pieces: F.slice(F.concat(nothing, pieces), 1, F.size(pieces))
+    return _let(_pieces(text, _DIGITS), lambda pieces: F.zip_with(pieces, shifted(pieces), described))
 
 
 _VOTES = ("format", "prefix", "context")
@@ -166,19 +223,21 @@ def _features(votes: dict, others: dict):
     return [x for v in votes.values() for x in (v == 1, v == 0)] + list(others.values())
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``personal``, an array of ``kind, start, end``: exact kinds first, then ``number``.
+def _pattern(c: Column) -> Column:
+    """A candidate's votes and features as one text."""
+    return F.concat_ws("|", *[c[x].cast("int").cast("string") for x in (*_VOTES, *_FEATURES)])
 
-    ``docs`` needs ``text``; all columns are kept. Spans count code points, the end is exclusive. A
-    null or empty text has none. Repeated rows are treated alike. The classifier is trained on
-    all candidates of the table, so what it accepts depends on the table.
-    """
-    text = F.coalesce("text", F.lit(""))
-    described = docs.withColumn("_base", base_spans(text)).withColumn("_more", _candidates(text, F.col("_base")))
+
+def _masked(text: Column) -> Column:
+    """``text`` with a mark in place of each character of an exact match, so that places stay."""
+    return _without_exact(text, lambda kind, value: F.repeat(F.lit("\u0001"), F.length(value)))
+
+
+def accepted_patterns(docs: DataFrame) -> list[str]:
+    """The votes and features with which a group of digits counts as personal data, learned from all of them in ``docs``."""
     columns = (*_VOTES, *_FEATURES)
-    counted = (
-        described.select(F.explode("_more").alias("c")).groupBy(*[F.col(f"c.{x}").alias(x) for x in columns]).count().collect()
-    )
+    numbered = docs.where(F.col("text").rlike(_MAY_HOLD)).select(F.explode(_candidates(_masked(F.col("text")))).alias("c"))
+    counted = numbered.where("c.match is not null").groupBy(*[F.col(f"c.{x}").alias(x) for x in columns]).count().collect()
     patterns: dict[tuple[int, ...], float] = {}
     for row in counted:
         votes = tuple(row[v] for v in _VOTES)
@@ -197,36 +256,40 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         x = _features(dict(zip(_VOTES, votes)), dict(zip(_FEATURES, others)))
         if len(weights) > 1 and weights[0] + sum(w * v for w, v in zip(weights[1:], x)) > limit and 1 in votes:
             accepted.append("|".join(map(str, (*votes, *(int(o) for o in others)))))
+    return accepted
 
-    def pattern(c: Column) -> Column:
-        return F.concat_ws("|", *[c[x].cast("int").cast("string") for x in columns])
 
-    span = lambda kind, s: F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
-    weak = F.filter("_more", lambda c: pattern(c).isin(accepted)) if accepted else F.slice("_more", 1, 0)
-    spans = F.concat(F.transform("_base", lambda s: span(s["kind"], s)), F.transform(weak, lambda s: span(F.lit("number"), s)))
-    return described.withColumn("personal", spans).drop("_base", "_more")
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``personal``, an array of ``kind, start, end``: exact kinds first, then ``number``.
+
+    ``docs`` needs ``text``; all columns are kept. Spans count code points, the end is exclusive. A
+    null or empty text has none. Repeated rows are treated alike. The classifier is trained on
+    all candidates of the table, so what it accepts depends on the table.
+    """
+    accepted = accepted_patterns(docs)
+    text = F.coalesce("text", F.lit(""))
+    span = lambda kind, start, end: F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
+    spans = F.transform(base_spans(text), lambda s: span(s["kind"], s["start"], s["end"]))
+    if accepted:
+        place = lambda p, start, end: F.struct(span(F.lit("number"), start, end).alias("span"), _pattern(p).isin(accepted).alias("ok"))
+        numbers = F.transform(F.filter(_located(_candidates(_masked(text)), place), lambda x: x["ok"]), lambda x: x["span"])
+        spans = F.when(text.rlike(_MAY_HOLD), F.concat(spans, numbers)).otherwise(spans)
+    return docs.withColumn("personal", spans)
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind, as ``<EMAIL>``.
 
+    Where kinds overlap, the first one in the order of ``KINDS`` is replaced, then what is left of the others.
     ``n_chars``, if there is one, is counted anew. Everything else stays as it is.
     """
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-
-    def advance(done: Column, span: Column) -> Column:
-        gap = F.greatest(span["start"] - done["at"], F.lit(0)).cast("int")
-        kept = F.substr("text", (done["at"] + 1).cast("int"), gap)
-        written = F.struct(
-            span["end"].alias("at"), F.concat(done["out"], kept, F.lit("<"), F.upper(span["kind"]), F.lit(">")).alias("out")
-        )
-        return F.when(span["end"] <= done["at"], done).otherwise(written)
-
-    by_place = F.array_sort(F.transform("personal", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    rest = lambda done: F.concat(done["out"], F.substr("text", (done["at"] + 1).cast("int"), F.length("text")))
-    found = find_personal_data(docs)
-    text = F.when(F.size("personal") > 0, F.aggregate(by_place, start, advance, rest)).otherwise(F.col("text"))
-    clean = found.withColumn("text", text)
+    accepted = accepted_patterns(docs)
+    text = _without_exact(F.col("text"), lambda kind, value: F.lit(f"<{kind.upper()}>"))
+    clean = docs.withColumn("text", text)
+    if accepted:
+        new = lambda p: F.when(p["match"].isNull(), "").when(_pattern(p).isin(accepted), "<NUMBER>").otherwise(p["match"])
+        joined = F.array_join(F.transform(_candidates(F.col("text")), lambda p: F.concat(p["gap"], new(p))), "")
+        clean = clean.withColumn("text", F.when(F.col("text").rlike(_MAY_HOLD), joined).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
     return clean.select(*docs.columns)
