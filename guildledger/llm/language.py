@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guildledger.llm.storage import staged
+from guildledger.llm.storage import release_worker_memory, staged
 from guildledger.llm.text_hashing import text_bytes
 
 TRAINING_TEXTS = 1000
@@ -134,6 +134,7 @@ def _text_evidence(model: TextModel):
 
     @F.pandas_udf("array<double>")
     def evidence(texts: pd.Series) -> pd.Series:
+        release_worker_memory()
         found = []
         for text in texts:
             data = np.frombuffer((text or "").encode(), np.uint8)

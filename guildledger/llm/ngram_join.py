@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildledger.llm.bucket_join import BUCKET, link_similar, split_large, with_sizes
-from guildledger.llm.storage import staged
+from guildledger.llm.storage import release_worker_memory, staged
 from guildledger.llm.text_hashing import hash_words, mix, text_chunks
 
 SHINGLE = 5
@@ -90,6 +90,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     runs, per_run = _runs(threshold), 1 + DEPTH * BRANCHES
 
     def describe(batches):
+        release_worker_memory()
         for batch in batches:
             for part in text_chunks(batch, "text"):
                 shingles, counts = _shingles(part.column("text"))
@@ -152,6 +153,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         return same >= SKETCH_SHARE * sketch.shape[1]
 
     def shingle_sets(batches):
+        release_worker_memory()
         for batch in batches:
             for part in text_chunks(batch, "text"):
                 shingles, counts = _shingles(part.column("text"))

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from guildledger.llm.storage import staged
+from guildledger.llm.storage import return_free_memory, staged
 from guildledger.llm.text_hashing import text_chunks
 from guildledger.llm.tokenization import id_type, text_encoder
 
@@ -159,6 +159,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
                     ],
                     names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "number", "ids"],
                 )
+        return_free_memory()
 
     schema = (
         "doc_id long, piece int, start long, length long, ids_crc32 long, task int, number long, ids binary"

@@ -15,7 +15,6 @@ import hashlib
 import json
 import os
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildledger.llm.storage import staged
+from guildledger.llm.storage import kept_in_worker, staged
 from guildledger.llm.text_hashing import text_chunks
 from guildledger.llm.tokenization import byte_of_symbol
 
@@ -110,10 +109,9 @@ class WordAligner:
         return np.array(found, np.int64)
 
 
-@lru_cache(maxsize=1)
 def word_aligner(path_a: str, path_b: str) -> WordAligner:
     """One aligner per pair of vocabularies and Python worker."""
-    return WordAligner(path_a, path_b)
+    return kept_in_worker(("word aligner", path_a, path_b), lambda: WordAligner(path_a, path_b))
 
 
 def _spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

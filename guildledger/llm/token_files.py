@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from guildledger.llm.storage import shuffle_partitions
+from guildledger.llm.storage import bounded_sample, shuffle_partitions
 from guildledger.llm.text_hashing import text_chunks
 from guildledger.llm.tokenization import id_type, text_encoder
 
@@ -54,11 +54,11 @@ def _encoded(
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
     """A dictionary trained on the id arrays of ``DICTIONARY_DOCUMENTS`` documents.
 
-    The documents are those with the smallest hashes of id and text, so the same table
-    always gives the same dictionary. With too few documents to train on, their ids
+    About as many are chosen by a hash of id and text, so the same table
+    always gives the same dictionary and only the chosen texts are moved. With too few documents to train on, their ids
     themselves are the dictionary.
     """
-    sample = docs.orderBy(F.xxhash64("doc_id", "text")).limit(DICTIONARY_DOCUMENTS)
+    sample = bounded_sample(docs, DICTIONARY_DOCUMENTS, "doc_id", "text")
 
     def serialized(batches):
         for _, ids in _encoded(batches, tokenizer, end_id):

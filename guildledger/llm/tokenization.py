@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from guildledger.llm.storage import kept_in_worker
+
 CACHED_PIECES = 500_000
 _MARKS = '.,;:!?*#$%&()"'
 
@@ -152,7 +153,7 @@ class TextEncoder:
     its space-separated pieces in a row, and each distinct piece is encoded once. Plain
     words go through a faster merger of the same vocabulary, all else through
     ``tokenizers``. Texts with other white space beside a space are encoded whole.
-    Strings of special tokens inside a text are ordinary text.
+    A special token's string inside a text becomes that token's id, as it does there.
     """
 
     def __init__(self, path: str):
@@ -160,7 +161,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         merger = _WordMerger(path)
         self.opening = _Pieces(self.tokenizer, merger, "")
         self.inner = _Pieces(self.tokenizer, merger, " ", self.opening)
@@ -204,10 +204,9 @@ class TextEncoder:
         return np.concatenate(parts), lengths
 
 
-@lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """One encoder per vocabulary file and Python worker."""
-    return TextEncoder(path)
+    return kept_in_worker(("text encoder", path), lambda: TextEncoder(path))
 
 
 def id_type(path: str) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildledger.llm.bucket_join import link_similar, split_large, with_sizes
-from guildledger.llm.storage import staged
+from guildledger.llm.storage import bounded_sample, staged
 
 RECALL = 0.97
 TRAINING_VECTORS = 5000
@@ -120,7 +120,7 @@ def near_duplicate_vectors(
     coders: dict[int, Coder] = {}
     for n, total in counted.orderBy("size").collect():
         if size in (None, n):
-            sample = rows.where(length == n).orderBy(F.xxhash64("vec_id")).limit(TRAINING_VECTORS).select("embedding")
+            sample = bounded_sample(rows.where(length == n), TRAINING_VECTORS, "vec_id", total=total).select("embedding")
             trained, good = _unit(pa.array([r.embedding for r in sample.collect()], pa.list_(pa.float64())), n)
             coders[n] = _train(trained[good] if good.any() else np.eye(1, n), total, threshold)
 
