@@ -12,7 +12,6 @@ all links of all texts.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
 from itertools import chain
@@ -27,33 +26,42 @@ from guildledger.llm.storage import kept_in_worker, staged
 from guildledger.llm.text_hashing import text_chunks
 from guildledger.llm.tokenization import byte_of_symbol
 
-CHUNK_BYTES = 4 << 20
-CACHED_WORDS = 150_000
+CHUNK_BYTES = 2 << 20
+CACHED_WORDS = 400_000
 # Between two words, both tokenizers start a new token at a single space.
 _SPACE = re.compile(r"(?<=\S) (?=\S)")
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
-def align(a: list[int], b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Groups and links of two lists of token lengths that cover the same bytes.
+def _spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For lists of these sizes in a row, the list that each element belongs to and its place there."""
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
-    A group is given by the numbers of tokens up to its end; a link by the places of its two tokens.
+
+def align(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How two rows of tokens line up that cover the same bytes, given the bytes of each token.
+
+    Returns the ends that both share, and the places of the two tokens of each link. Between two
+    neighbouring ends of either side lies one link.
     """
-    groups, links = [], []
-    a, b = [*a, 0], [*b, 0]
-    i, j, end_a, end_b = 0, 0, a[0], b[0]
-    while i < len(a) - 1:
-        links.append((i, j))
-        next_a, next_b = end_a <= end_b, end_b <= end_a
-        if next_a:
-            i += 1
-            end_a += a[i]
-        if next_b:
-            j += 1
-            end_b += b[j]
-        if next_a and next_b:
-            groups.append((i, j))
-    return groups, links
+    ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
+    ends = np.union1d(ends_a, ends_b)
+    return np.intersect1d(ends_a, ends_b, assume_unique=True), np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+
+
+class _Tokens:
+    """The bytes of every token of a vocabulary."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.sizes = np.array([len(x) for x in tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of these tokens in a row."""
+        token, place = _spread(self.sizes[ids])
+        return self.data[self.starts[ids][token] + place]
 
 
 class WordAligner:
@@ -67,38 +75,58 @@ class WordAligner:
         self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
         self.a.encode_special_tokens = True
         symbols = byte_of_symbol()
-        with open(path_a, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
-        self.bytes_a = {i: bytes(symbols[x] for x in token) for token, i in vocabulary.items() if all(x in symbols for x in token)}
+        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
+        self.tokens_a = _Tokens([bytes(symbols.get(x, 0) for x in name) for name in names])
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [
-            bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)
-        ]
+        self.tokens_b = _Tokens(
+            [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)]
+        )
+        most = max(len(names), len(pieces))
+        # Each id as text before each separator: another token, the other side, the next group.
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(most)]
+        self.most = most
         self.clear()
 
     def clear(self) -> None:
         self.place: dict[str, int] = {}
         self.groups: list[str] = []
-        self.sizes: list[tuple[int, int, int, int]] = []
-        self.exact: list[bool] = []
-        self.links: list[list[int]] = []
+        self.sizes = np.zeros((0, 4), np.int64)
+        self.exact = np.zeros(0, bool)
+        self.links = np.zeros(0, np.int64)
+        self.starts = np.zeros(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        all_a = self.a.encode_batch_fast([" " + x for x in words], add_special_tokens=False)
-        for word, found, b in zip(words, all_a, self.b.encode(words, num_threads=1)):
-            a, text = found.ids, (" " + word).encode()
-            parts = [self.bytes_a.get(x, b"") for x in a], [self.bytes_b[x] for x in b]
-            exact = b"".join(parts[0]) == text == b"".join(parts[1])
-            groups, links = align(*[[len(x) for x in part] for part in parts]) if exact else ([], [])
-            written, i, j = [], 0, 0
-            for k, m in groups:
-                written.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-                i, j = k, m
-            self.place[word] = len(self.groups)
-            self.groups.append(";".join(written))
-            self.sizes.append((len(a), len(b), len(groups), len(links)))
-            self.exact.append(exact)
-            self.links.append([a[i] << 32 | b[j] for i, j in links])
+        found = [x.ids for x in self.a.encode_batch_fast([" " + x for x in words], add_special_tokens=False)], self.b.encode(words, num_threads=1)
+        texts = [(" " + x).encode() for x in words]
+        length = np.array([len(x) for x in texts], np.int64)
+        n = [np.array([len(x) for x in side], np.int64) for side in found]
+        ids = [np.fromiter(chain.from_iterable(side), np.int64, own.sum()) for side, own in zip(found, n)]
+        word = [np.repeat(np.arange(len(words)), own) for own in n]
+        exact = np.ones(len(words), bool)
+        for i, w, tokens in zip(ids, word, (self.tokens_a, self.tokens_b)):
+            exact &= np.bincount(w, tokens.sizes[i], len(words)).astype(np.int64) == length
+        data = np.frombuffer(b"".join(x for x, good in zip(texts, exact.tolist()) if good), np.uint8)
+        fits, owner = exact.copy(), np.repeat(np.flatnonzero(exact), length[exact])
+        for i, w, tokens in zip(ids, word, (self.tokens_a, self.tokens_b)):
+            exact[owner[tokens.spell(i[fits[w]]) != data]] = False
+        use = [exact[w] for w in word]
+        (a, b), (word_a, word_b) = [i[u] for i, u in zip(ids, use)], [w[u] for w, u in zip(word, use)]
+        sizes_a, sizes_b = self.tokens_a.sizes[a], self.tokens_b.sizes[b]
+        ends, first, second = align(sizes_a, sizes_b)
+        group_a, group_b = np.searchsorted(ends, np.cumsum(sizes_a)), np.searchsorted(ends, np.cumsum(sizes_b))
+        last_a, last_b = np.diff(group_a, append=-1) != 0, np.diff(group_b, append=-1) != 0
+        text = np.concatenate([a + last_a * self.most, b + last_b * 2 * self.most])
+        order = np.argsort(np.concatenate([group_a * 2, group_b * 2 + 1]), kind="stable")
+        written = list(map(self.written.__getitem__, text[order].tolist()))
+        count = lambda x: np.bincount(x, minlength=len(words))
+        stops = np.cumsum(count(word_a) + count(word_b)).tolist()
+        self.groups += ["".join(written[i:j]) for i, j in zip([0, *stops], stops)]
+        n_links = count(word_a[first])
+        sizes = np.stack([n[0], n[1], count(word_a[np.flatnonzero(last_a)]), n_links], 1)
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        self.starts = np.concatenate([self.starts, len(self.links) + np.cumsum(n_links) - n_links])
+        self.links = np.concatenate([self.links, a[first] << 32 | b[second]])
+        self.sizes, self.exact = np.concatenate([self.sizes, sizes]), np.concatenate([self.exact, exact])
 
     def find(self, words: list[str]) -> np.ndarray:
         """Where each word is kept."""
@@ -114,12 +142,6 @@ def word_aligner(path_a: str, path_b: str) -> WordAligner:
     return kept_in_worker(("word aligner", path_a, path_b), lambda: WordAligner(path_a, path_b))
 
 
-def _spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For lists of these sizes in a row, the list that each element belongs to and its place there."""
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    return row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-
-
 def _align_chunk(aligner: WordAligner, texts: list[str], copies: np.ndarray) -> dict:
     """Measures of each text, the words of all texts, and in how many documents each pair is linked."""
     if len(aligner.place) > CACHED_WORDS:
@@ -129,17 +151,16 @@ def _align_chunk(aligner: WordAligner, texts: list[str], copies: np.ndarray) ->
     place = aligner.find(list(chain.from_iterable(words)))
     first = np.cumsum(counts) - counts
     used, word = np.unique(place, return_inverse=True)
-    chosen = used.tolist()
-    exact = np.logical_and.reduceat(np.array([aligner.exact[k] for k in chosen])[word], first)
-    sizes = np.array([aligner.sizes[k] for k in chosen], np.int64)
+    exact = np.logical_and.reduceat(aligner.exact[place], first)
+    sizes = aligner.sizes[used]
     measures = np.add.reduceat(sizes[word], first) * exact[:, None]
-    written = [aligner.groups[k] for k in chosen]
+    written = list(map(aligner.groups.__getitem__, place.tolist()))
     groups = [
-        hashlib.sha256(";".join([written[k] for k in own.tolist()]).encode()).hexdigest() if good else ""
-        for own, good in zip(np.split(word, first[1:]), exact.tolist())
+        hashlib.sha256("".join(written[a:b])[:-1].encode()).hexdigest() if good else ""
+        for a, b, good in zip(first.tolist(), (first + counts).tolist(), exact.tolist())
     ]
-    linked = np.array(list(chain.from_iterable(aligner.links[k] for k in chosen)), np.int64)
-    pairs, link = np.unique(linked, return_inverse=True)
+    which, at = _spread(sizes[:, 3])
+    pairs, link = np.unique(aligner.links[aligner.starts[used][which] + at], return_inverse=True)
     begin = np.cumsum(sizes[:, 3]) - sizes[:, 3]
     row = np.repeat(np.arange(len(texts)), counts)
     once = np.unique((row * len(used) + word)[exact[row]])
