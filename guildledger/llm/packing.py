@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from guildledger.llm.storage import return_free_memory, staged
+from guildledger.llm.storage import return_free_memory, small_side, staged
 from guildledger.llm.text_hashing import text_chunks
 from guildledger.llm.tokenization import id_type, text_encoder
 
@@ -192,7 +192,7 @@ def pack_documents(
         sequence, offset = plan.place(length.to_numpy(), number.to_numpy())
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    placed = pieces.join(before, ["task", "length"]).withColumn(
+    placed = pieces.join(small_side(before), ["task", "length"]).withColumn(
         "_place", place("length", F.col("number") + F.col("before"))
     )
     return placed.select(

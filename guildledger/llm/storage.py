@@ -20,6 +20,7 @@ from guildledger.session import work_path
 _SHARED: set[str] = set()
 
 BATCH_BYTES = 8 << 20
+BROADCAST_ROWS = 500_000
 
 _KEPT: dict[object, object] = {}
 
@@ -44,6 +45,14 @@ def staged(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_side(keys: DataFrame) -> DataFrame:
+    """``keys``, to be broadcast in a join if it has at most ``BROADCAST_ROWS`` rows; give it numbers only.
+
+    The other side, with its texts or token ids, then stays where it is. Beyond the bound both sides are shuffled.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions, which grows with the data a job is set up for."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
