@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from guildledger.llm import decontamination, language, ngram_join, packing, personal_data
 from guildledger.llm.queries import vocabulary
-from guildledger.llm.storage import share_library, staged
+from guildledger.llm.storage import share_library, small_side, staged
 from guildledger.sources.tables import read_table
 
 
@@ -37,8 +37,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"].alias("_key")
     chosen = staged(ids.groupBy("class_id").agg(first).select("_key"), "chosen")
     repeated = linked.where("rows > 1").select("_key")
-    others = linked.select("_key").join(chosen, "_key", "left_anti").union(repeated)
-    once = keyed.join(repeated.join(chosen, "_key", "left_semi"), "_key", "left_semi").dropDuplicates(["_key"])
+    others = small_side(linked.select("_key").join(chosen, "_key", "left_anti").union(repeated))
+    once = keyed.join(small_side(repeated.join(chosen, "_key", "left_semi")), "_key", "left_semi").dropDuplicates(["_key"])
     return keyed.join(others, "_key", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
 
 
