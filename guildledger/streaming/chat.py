@@ -24,6 +24,15 @@ DEBOUNCE_STATE = (
 DEBOUNCE_SCHEMA = "message_id long, channel_id long, stale boolean, last_message_id long"
 
 
+def with_ticks(messages: DataFrame) -> DataFrame:
+    """A live stream of messages with one more row a second, which has a time but no message.
+
+    Spark runs no batch without new rows. The ticks let time pass while nobody writes.
+    """
+    ticks = messages.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return messages.unionByName(ticks.select(F.col("timestamp").alias("ts")), allowMissingColumns=True)
+
+
 def _start(messages: DataFrame, process, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
@@ -32,8 +41,9 @@ def _start(messages: DataFrame, process, checkpoint: str, trigger: dict | None)
 class DebounceStream:
     """Holds each admitted message until its delay has passed, then says if it went stale.
 
-    The delay has passed once any message is newer than the message's time plus
-    the delay; :meth:`finish` decides the rest when the input is closed. A late
+    The delay has passed once any message, or the clock of a live stream, is beyond the
+    message's time plus the delay. So the last message before a channel goes quiet is decided
+    without further input. :meth:`finish` decides the rest when the input is closed. A late
     message that changes an earlier decision makes the stream emit it again. For
     that the state keeps ids and times, not texts, of all messages, in buckets of
     ``bucket_hours``; a batch reads and rewrites only those it touches.
@@ -63,9 +73,10 @@ class DebounceStream:
             return set()
         return set(range((clock - self.delay_us) // self.width, clock // self.width + 1))
 
-    def _clock_before(self, batch_id: int) -> int | None:
+    def _clock_before(self, batch_id: int) -> tuple[int | None, int | None]:
+        """The clock that earlier batches have reached, and the time of their newest message."""
         clock = self.clock.latest_before(batch_id)
-        return None if clock is None else clock.first()["micros"]
+        return (None, None) if clock is None else tuple(clock.select("micros", "newest").first())
 
     def _decide(self, batch_id: int, new: DataFrame | None, touched: set[int], due: Column) -> DataFrame:
         """All messages of the touched buckets, with the decisions that are due brought up to date."""
@@ -103,9 +114,10 @@ class DebounceStream:
         self.output.write(batch_id, decided.select("message_id", "channel_id", "stale", "last_message_id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take a batch of messages and ticks; rows without a message id are ticks."""
         micros = F.unix_micros("ts")
         new = distinct_messages(
-            batch.select(
+            batch.where("message_id is not null").select(
                 "message_id",
                 "channel_id",
                 "author_id",
@@ -115,21 +127,30 @@ class DebounceStream:
             )
         )
         # A message can change decisions up to the delay before it. One row per bucket.
-        seen = batch.groupBy(
-            self._bucket(micros).alias("own"), self._bucket(micros - self.delay_us).alias("reached")
+        seen = batch.where("ts is not null").groupBy(
+            F.col("message_id").isNull().alias("tick"),
+            self._bucket(micros).alias("own"), self._bucket(micros - self.delay_us).alias("reached"),
         ).agg(F.max(micros).alias("newest")).collect()
-        if not seen:
+        messages = [row for row in seen if not row["tick"]]
+        before, newest = self._clock_before(batch_id)
+        nothing_held = newest is None or newest + self.delay_us < before
+        if not seen or not messages and nothing_held:
             return
-        before = self._clock_before(batch_id)
         clock = max([row["newest"] for row in seen] + ([] if before is None else [before]))
-        touched = {row[name] for row in seen for name in ("own", "reached")} | self._held(before)
+        newest = max([row["newest"] for row in messages] + ([] if newest is None else [newest]))
+        touched = {row[name] for row in messages for name in ("own", "reached")} | self._held(before)
         rows = self._decide(batch_id, new, touched, micros + self.delay_us < clock)
         self._emit(batch_id, self.messages.write(batch_id, rows, sorted(touched)))
-        self.clock.write(batch_id, self.spark.createDataFrame([(clock,)], "micros long"))
+        self.clock.write(batch_id, self.spark.createDataFrame([(clock, newest)], "micros long, newest long"))
 
-    def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-        """Start the stream over a streaming DataFrame of chat messages."""
-        return _start(messages, self.process, checkpoint, trigger)
+    def start(
+        self, messages: DataFrame, checkpoint: str, trigger: dict | None = None, live: bool = False
+    ) -> StreamingQuery:
+        """Start the stream over a streaming DataFrame of chat messages.
+
+        With ``live``, message times are those of the wall clock, and decisions fall due as it advances.
+        """
+        return _start(with_ticks(messages) if live else messages, self.process, checkpoint, trigger)
 
     def finish(self) -> None:
         """Decide every message still held, once the input is closed.
@@ -139,7 +160,7 @@ class DebounceStream:
         """
         latest = self.clock.latest_id()
         if latest is not None:
-            held = self._held(self._clock_before(latest + 1))
+            held = self._held(self._clock_before(latest + 1)[0])
             self._emit(latest + 1, self._decide(latest + 1, None, held, F.lit(True)))
 
     def results(self) -> DataFrame:

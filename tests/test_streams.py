@@ -1,7 +1,9 @@
 """Streams give the batch result, over several micro-batches and across a restart."""
 
+import datetime as dt
 import os
 import tempfile
+import time
 from dataclasses import replace
 
 import pytest
@@ -71,6 +73,28 @@ def test_debounce_stream_restart_equals_batch(spark, root):
     assert got == rows_of_spark(chat.debounce_messages(spark, root))
 
 
+def test_last_message_of_a_quiet_channel_is_decided_by_the_clock(spark):
+    source, state = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    server = ServerConfig()
+    now = dt.datetime.now(dt.timezone.utc)
+    # Made-up messages: the second one makes the first stale, nothing follows it.
+    rows = [(i, server.allowed_guilds[0], 5, 9, "ann", now + dt.timedelta(milliseconds=i), "hi", False) for i in (1, 2)]
+    schema = "message_id long, guild_id long, channel_id long, author_id long, author_name string, ts timestamp, content string, is_thread_starter boolean"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+    job = DebounceStream(spark, f"{state}/state", server)
+    query = job.start(spark.readStream.schema(schema).parquet(source), f"{state}/ck", {"processingTime": "1 second"}, live=True)
+    try:
+        until = time.monotonic() + 90
+        while job.results().count() < 2 and time.monotonic() < until:
+            time.sleep(1)
+        assert {(r.message_id, r.stale) for r in job.results().collect()} == {(1, True), (2, False)}
+        written = job.clock.latest_id()
+        time.sleep(5)
+        assert job.clock.latest_id() <= written + 1  # time alone writes nothing more
+    finally:
+        query.stop()
+
+
 def _wanted_threads(msgs, completions, server):
     """What the thread stream must give in the end, from the batch operators."""
     closes = cv.close_threads(msgs, completions, server)
