@@ -20,6 +20,8 @@ from guildledger.streaming.registry import EntryStream, RegistryStream
 from guildledger.streaming.state import stream_table
 
 UNTIL_DONE = {"availableNow": True}
+# A whole table touches every bucket of the state, so one holds a month rather than a day.
+MONTH = 24 * 30
 
 
 def _run(query) -> None:
@@ -30,8 +32,7 @@ def debounce_stream(spark: SparkSession, root: str, max_files: int | None = None
     """Debounce decisions from the chat stream, once the stream is closed."""
     ensure_utc(spark)
     state = work_path(spark, "debounce-stream")
-    # A whole table touches every bucket, so a month each rather than a day.
-    job = DebounceStream(spark, f"{state}/state", ServerConfig(), bucket_hours=24 * 30)
+    job = DebounceStream(spark, f"{state}/state", ServerConfig(), bucket_hours=MONTH)
     _run(job.start(stream_table(spark, root, "chat_messages", max_files), f"{state}/checkpoint", UNTIL_DONE))
     job.finish()
     return job.results()
@@ -54,7 +55,7 @@ def registry_stream(spark: SparkSession, root: str, max_files: int | None = None
     """Registration outcomes from the interaction stream."""
     ensure_utc(spark)
     state = work_path(spark, "registry-stream")
-    job = RegistryStream(spark, f"{state}/state", Tables(spark, root).accounts, ServerConfig())
+    job = RegistryStream(spark, f"{state}/state", Tables(spark, root).accounts, ServerConfig(), bucket_hours=MONTH)
     _run(job.start(stream_table(spark, root, "interactions", max_files), f"{state}/checkpoint", UNTIL_DONE))
     return job.results()
 
@@ -63,7 +64,7 @@ def entry_stream(spark: SparkSession, root: str, max_files: int | None = None) -
     """Contest entry decisions from the interaction stream."""
     ensure_utc(spark)
     state = work_path(spark, "entry-stream")
-    job = EntryStream(spark, f"{state}/state", Tables(spark, root).members, ServerConfig())
+    job = EntryStream(spark, f"{state}/state", Tables(spark, root).members, ServerConfig(), bucket_hours=MONTH)
     _run(job.start(stream_table(spark, root, "interactions", max_files), f"{state}/checkpoint", UNTIL_DONE))
     return job.results()
 

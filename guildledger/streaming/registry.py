@@ -2,19 +2,21 @@
 
 Each micro-batch sees only the registry and entry counts written by earlier
 batches, and writes its outcomes and its additions under its own batch id. A
-request already answered by an earlier batch is not answered again. A request
+request already answered by an earlier batch is not answered again: answered ids are kept by the time of the
+request, and a batch looks up only the times of its own requests. A request
 that arrives late, however old, is answered after those that came before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from guildledger.config import ServerConfig
+from guildledger.functions.columns import MICROS_PER_HOUR
 from guildledger.operators import registry as reg
-from guildledger.streaming.state import BatchSnapshots
+from guildledger.streaming.state import BatchSnapshots, BucketedState
 
 
 def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -22,6 +24,33 @@ def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None) -> Streamin
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
+class AnsweredRequests:
+    """Ids of answered requests, in buckets by the time of the request.
+
+    A request delivered again has the same time, so a batch reads and rewrites only the buckets that its
+    own requests fall into, however long the stream has run.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, bucket_hours: int):
+        self.width = bucket_hours * MICROS_PER_HOUR
+        self.ids = BucketedState(spark, folder)
+
+    def _bucket(self) -> Column:
+        return F.coalesce(F.floor(F.unix_micros("created_at") / F.lit(self.width)), F.lit(-1)).cast("long").alias("bucket")
+
+    def unanswered(self, batch_id: int, requests: DataFrame) -> DataFrame:
+        """The requests that no batch before ``batch_id`` has answered; from now on they count as answered."""
+        asked = requests.select("interaction_id", self._bucket()).distinct()
+        buckets = sorted(row["bucket"] for row in asked.select("bucket").distinct().collect())
+        before = self.ids.read_before(batch_id, buckets)
+        if before is None:
+            self.ids.write(batch_id, asked, buckets)
+            return requests
+        known = before.select("interaction_id", "bucket")
+        self.ids.write(batch_id, known.union(asked).distinct(), buckets)
+        return requests.join(known.select("interaction_id"), "interaction_id", "left_anti")
+
+
 class RegistryStream:
     """Applies wallet registrations to the stored registry, batch by batch."""
 
@@ -31,12 +60,14 @@ class RegistryStream:
         state_dir: str,
         accounts: DataFrame,
         server: ServerConfig = ServerConfig(),
+        bucket_hours: int = 24,
     ):
         self.spark = spark
         self.server = server
         self.accounts = accounts.select("account_id", "name", "user_id", "registered_at", "seq")
         self.added = BatchSnapshots(spark, f"{state_dir}/added")
         self.output = BatchSnapshots(spark, f"{state_dir}/outcomes")
+        self.answered = AnsweredRequests(spark, f"{state_dir}/answered", bucket_hours)
 
     def registry_before(self, batch_id: int) -> DataFrame:
         added = self.added.all_before(batch_id)
@@ -47,10 +78,7 @@ class RegistryStream:
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = batch.where(F.col("command") == "assignrole")
-        answered = self.output.all_before(batch_id)
-        if answered is not None:
-            requests = requests.join(answered.select("interaction_id"), "interaction_id", "left_anti")
+        requests = self.answered.unanswered(batch_id, batch.where(F.col("command") == "assignrole"))
         outcomes = self.output.write(
             batch_id, reg.register_accounts(requests, self.registry_before(batch_id), self.server)
         )
@@ -90,18 +118,18 @@ class EntryStream:
         state_dir: str,
         members: DataFrame,
         server: ServerConfig = ServerConfig(),
+        bucket_hours: int = 24,
     ):
         self.spark = spark
         self.server = server
         self.members = members
         self.output = BatchSnapshots(spark, f"{state_dir}/entries")
         self.counts = BatchSnapshots(spark, f"{state_dir}/counts")
+        self.answered = AnsweredRequests(spark, f"{state_dir}/answered", bucket_hours)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = reg.entry_requests(batch, self.members, self.server)
-        answered = self.output.all_before(batch_id)
-        if answered is not None:
-            requests = requests.join(answered.select("interaction_id"), "interaction_id", "left_anti")
+        submitted = self.answered.unanswered(batch_id, batch.where(F.col("command") == "submitmortal"))
+        requests = reg.entry_requests(submitted, self.members, self.server)
         prior = self.counts.latest_before(batch_id)
         decided = self.output.write(
             batch_id, reg.enforce_entry_quota(requests, 2, prior)
