@@ -1,32 +1,44 @@
 """Feed jobs over a root folder of tables, and the poll job that moves cursors.
 
 The cursor of each collection comes from a join, which the Parquet scan cannot
-use; each job therefore also filters on the earliest cursor as a literal, so
-files and row groups that are entirely older are skipped.
+use; each job therefore also filters on the cursors as literals, so files and row
+groups that are entirely older than their collection's cursor are skipped.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildledger.config import MarketConfig
+from guildledger.functions.columns import MAX_SETTINGS_ROWS
 from guildledger.operators import feeds as fd
 from guildledger.session import cut_lineage
 from guildledger.sources.tables import Tables, read_table
 
 
-def _earliest_micros(cursors: DataFrame, column: str) -> int | None:
-    # Epoch microseconds, so no local time zone is involved on the way back.
-    return cursors.agg(F.min(F.unix_micros(F.col(column)))).first()[0]
+# Conditions in a scan filter. Beyond as many collections, those with close cursors share the earliest one.
+MAX_BOUNDS = 50
 
 
 def _since(events: DataFrame, cursors: DataFrame, column: str) -> DataFrame:
-    lower = _earliest_micros(cursors, column)
-    if lower is None:
+    """Events after their collection's cursor, or after one somewhat earlier where there are many collections."""
+    # Epoch microseconds, so no local time zone is involved on the way back.
+    rows = cursors.select("token_id", F.unix_micros(column).alias("after")).where("after is not null")
+    known = rows.orderBy("after", "token_id").limit(MAX_SETTINGS_ROWS + 1).collect()
+    if not known:
         return events.where(F.lit(False))
-    # Constant-folded to a timestamp literal, which reaches the Parquet scan.
-    return events.where(F.col("txn_time") > F.timestamp_micros(F.lit(lower)))
+    # Constant-folded to timestamp literals, which reach the Parquet scan.
+    newer = lambda micros: F.col("txn_time") > F.timestamp_micros(F.lit(micros))
+    if len(known) > MAX_SETTINGS_ROWS:
+        return events.where(newer(known[0]["after"]))
+    size = -(-len(known) // MAX_BOUNDS)
+    groups = [known[i : i + size] for i in range(0, len(known), size)]
+    bounds = [F.col("token_id").isin([r["token_id"] for r in g]) & newer(g[0]["after"]) for g in groups]
+    return events.where(reduce(or_, bounds))
 
 
 def collection_cursors(spark: SparkSession, root: str) -> DataFrame:

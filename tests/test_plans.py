@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from guildledger.functions.columns import bounded_broadcast
-from guildledger.plans import chat, market
+from guildledger.plans import chat, feeds, market
 
 
 def _plan(df) -> str:
@@ -43,6 +43,14 @@ def test_admission_filters_reach_the_scan(spark, root):
     assert pushed and "guild_id" in pushed[0] and "author_id" in pushed[0]
 
 
+def test_each_collection_has_its_own_time_bound_at_the_scan(spark, root):
+    plan = _plan(feeds.events_since_cursor(spark, root))
+    pushed = [line for line in plan.splitlines() if line.strip().startswith("PushedFilters") and "txn_time" in line]
+    bounds = {x for line in pushed for x in re.findall(r"GreaterThan\(txn_time,([^)]*)\)", line)}
+    cursors = feeds.collection_cursors(spark, root).select("listings_after", "sales_after").collect()
+    assert len(pushed) == 2 and len(bounds) == len({x for row in cursors for x in row})
+
+
 def _parquet_scans(df) -> int:
     # Formatted plans list each node in the tree and again in its numbered details.
     return sum(1 for line in _plan(df).splitlines() if re.match(r"\(\d+\) Scan parquet", line))
