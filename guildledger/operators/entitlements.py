@@ -62,8 +62,10 @@ def catalogue_traits(items: DataFrame) -> DataFrame:
     Values count only in their own JSON type: text for ``token_id`` and ``race``, whole
     numbers for ``serial_number``, and ``true``, ``false`` or a whole number within 32 bits
     for the flag. Defaults are those of :func:`parse_traits`. ``unreadable`` names ``race``
-    or ``isZombieSpirit`` where its value is of another type; such a value gives null.
+    or ``isZombieSpirit`` where its value is of another type; such a value gives null. Of a
+    repeated key the last value counts.
     """
+    items.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     item = F.try_parse_json("metadata")
 
     def kind(key: str) -> Column:

@@ -91,6 +91,23 @@ def test_registry_reads_by_position_and_rejects_bad_lines(spark):
     }
 
 
+def test_registry_lines_are_numbered_over_files_and_splits(spark):
+    path = tempfile.mkdtemp(prefix="run-") + "/registry"
+    os.makedirs(path)
+    lines = [f"0.0.{i}|user {i}|{i}|2024-01-02 03:04:05" if i % 7 else f"damaged {i}" for i in range(1, 4001)]
+    for name, part in (("a", lines[:5]), ("b", lines[5:3000]), ("c", []), ("d", lines[3000:])):
+        with open(f"{path}/{name}.txt", "w", encoding="utf-8") as fh:
+            fh.writelines(f"{x}\n" for x in part)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")  # several splits a file
+    try:
+        rows = files.read_registry(spark, path)
+        assert rows.rdd.getNumPartitions() > 5
+        assert sorted((r.seq, r.user_id) for r in rows.collect()) == [(i, i) for i in range(1, 4001) if i % 7]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_rejected_registry_lines_keep_their_text(spark):
     # Made-up damaged lines, each for one reason.
     bad = {
@@ -131,7 +148,7 @@ def test_registry_write_then_read(spark):
     assert files.is_saved(spark, path)
     with pytest.raises(AnalysisException):
         files.write_registry(df, path)
-    assert [tuple(r) for r in files.read_registry(spark, path).collect()] == [tuple(df.first())]
+    assert [tuple(r) for r in files.read_registry(spark, path).collect()] == [(1, *df.first())]
 
 
 def test_registry_stores_hold_each_record_once(spark, odd_root):
