@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildledger.config import ServerConfig
+from guildledger.config import REPORTING_THRESHOLDS, Persona, ServerConfig
 from guildledger.operators.conversations import TOO_LONG_HINT
 from guildledger.session import ensure_utc, work_path
 from guildledger.sources.tables import Tables
-from guildledger.streaming.chat import DebounceStream, ThreadContextStream
+from guildledger.streaming.chat import DebounceStream, ThreadContextStream, ThreadPromptStream
 from guildledger.streaming.market import MarketFeedStream
 from guildledger.streaming.registry import EntryStream, RegistryStream
 from guildledger.streaming.state import stream_table
@@ -38,15 +38,30 @@ def debounce_stream(spark: SparkSession, root: str, max_files: int | None = None
     return job.results()
 
 
+def _too_long(spark: SparkSession, root: str) -> DataFrame:
+    """Model calls that failed for the length of the history."""
+    return Tables(spark, root).completions.where(
+        (F.col("error_type") == "invalid_request") & F.col("error_message").contains(TOO_LONG_HINT)
+    )
+
+
+def live_thread_prompts(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """The prompt for every thread message the bot answers, from the chat stream, once the stream is closed."""
+    ensure_utc(spark)
+    state = work_path(spark, "prompt-stream")
+    job = ThreadPromptStream(
+        spark, f"{state}/state", _too_long(spark, root), ServerConfig(), REPORTING_THRESHOLDS, Persona(), bucket_hours=MONTH
+    )
+    _run(job.start(stream_table(spark, root, "chat_messages", max_files), f"{state}/checkpoint", UNTIL_DONE))
+    job.finish()
+    return job.results()
+
+
 def thread_context_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Thread contexts and closures from the chat stream."""
     ensure_utc(spark)
     state = work_path(spark, "thread-stream")
-    completions = Tables(spark, root).completions
-    too_long = completions.where(
-        (F.col("error_type") == "invalid_request") & F.col("error_message").contains(TOO_LONG_HINT)
-    )
-    job = ThreadContextStream(spark, f"{state}/state", too_long, ServerConfig())
+    job = ThreadContextStream(spark, f"{state}/state", _too_long(spark, root), ServerConfig())
     _run(job.start(stream_table(spark, root, "chat_messages", max_files), f"{state}/checkpoint", UNTIL_DONE))
     return job.results()
 

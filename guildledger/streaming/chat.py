@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from guildledger.config import ServerConfig
+from guildledger.config import ModerationThresholds, Persona, ServerConfig
 from guildledger.functions.columns import MICROS_PER_HOUR
 from guildledger.operators import conversations as cv
+from guildledger.operators.moderation import verdict
 from guildledger.operators.routing import distinct_messages
 from guildledger.streaming.state import BatchSnapshots, BucketedState
 
@@ -179,8 +180,9 @@ CONTEXT_SCHEMA = (
 )
 THREAD_STATE = (
     "channel_id long, message_id long, ts timestamp, active boolean, speaks boolean, user string, "
-    "text string, position long, added_in long, bucket long"
+    "text string, blocked boolean, position long, added_in long, bucket long"
 )
+PROMPT_SCHEMA = "trigger_id long, channel_id long, prompt string"
 
 
 class ThreadContextStream:
@@ -221,6 +223,20 @@ class ThreadContextStream:
         kept = first.unionByName(to_answer).drop("_n").dropDuplicates(["message_id"])
         return kept.withColumn("position", F.row_number().over(order).cast("long"))
 
+    def _blocked(self) -> Column:
+        """Whether moderation deletes a message; histories of this stream keep all."""
+        return F.lit(False)
+
+    def _closings(self, to_answer: DataFrame) -> DataFrame:
+        """``channel_id, _close``: the message that closes each thread, by time and id."""
+        failed = self.too_long.withColumn("_failed", F.lit(True))
+        return (
+            to_answer.join(failed, "message_id", "left")
+            .where((F.col("position") > self.cap) | F.col("_failed"))
+            .groupBy("channel_id")
+            .agg(F.min(F.struct("ts", "message_id")).alias("_close"))
+        )
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         speaks, user, text = cv.spoken_line(self.server)
         bucket = F.pmod(F.hash("channel_id"), F.lit(self.buckets)).cast("long").alias("bucket")
@@ -236,6 +252,7 @@ class ThreadContextStream:
                 F.coalesce(speaks, F.lit(False)).alias("speaks"),
                 user.alias("user"),
                 text.alias("text"),
+                self._blocked().alias("blocked"),
                 F.lit(batch_id).cast("long").alias("added_in"),
                 bucket,
             )
@@ -252,13 +269,7 @@ class ThreadContextStream:
         at = F.struct("ts", "message_id")
         changed = kept.where(F.col("added_in") == batch_id).groupBy("channel_id").agg(F.min(at).alias("_from"))
         to_answer = kept.where("active").join(changed, "channel_id")
-        failed = self.too_long.withColumn("_failed", F.lit(True))
-        closings = (
-            to_answer.join(failed, "message_id", "left")
-            .where((F.col("position") > self.cap) | F.col("_failed"))
-            .groupBy("channel_id")
-            .agg(F.min(at).alias("_close"))
-        )
+        closings = self._closings(to_answer)
         triggers = (
             to_answer.join(closings, "channel_id", "left")
             .where((at >= F.col("_from")) & (F.col("_close").isNull() | (at < F.col("_close"))))
@@ -325,3 +336,88 @@ class ThreadContextStream:
             F.lit(None).cast("string").alias("text"),
         )
         return contexts.select(*closed.columns).unionByName(closed)
+
+
+class ThreadPromptStream(ThreadContextStream):
+    """Emits the model prompt of each message the bot answers in its threads, once its delay has passed.
+
+    A message gets a prompt unless a newer one has made it stale, moderation blocked it, or its thread had closed.
+    Blocked messages are missing from later prompts. The history is read when the answer falls due, so a message that
+    arrives late still counts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        too_long: DataFrame,
+        server: ServerConfig = ServerConfig(),
+        thresholds: ModerationThresholds = ModerationThresholds(),
+        persona: Persona = Persona(),
+        buckets: int = 16,
+        bucket_hours: int = 24,
+    ):
+        super().__init__(spark, state_dir, too_long, server, buckets)
+        self.thresholds = thresholds
+        self.persona = persona
+        self.debounce = DebounceStream(spark, f"{state_dir}/debounce", server, bucket_hours)
+
+    def _blocked(self) -> Column:
+        return verdict(F.col("moderation"), self.thresholds)["status"] == "blocked"
+
+    def _emit(self, batch_id: int, kept: DataFrame) -> None:
+        """Nothing is due yet when messages arrive."""
+
+    def _answer(self, batch_id: int) -> None:
+        """Write the prompts of the messages that the debounce stream has decided in this batch."""
+        decided = self.debounce.output.of(batch_id)
+        if decided is None:
+            return
+        bucket = F.pmod(F.hash("channel_id"), F.lit(self.buckets)).cast("long").alias("bucket")
+        fresh = decided.where("not stale")
+        touched = sorted(row["bucket"] for row in fresh.select(bucket).distinct().collect())
+        kept = self.channels.read_before(batch_id + 1, touched, clean=False)
+        if kept is None:
+            return
+        to_answer = kept.where("active")
+        triggers = (
+            to_answer.where("not blocked")
+            .join(fresh.select("message_id"), "message_id", "left_semi")
+            .join(self._closings(to_answer), "channel_id", "left")
+            .where(F.col("_close").isNull() | (F.struct("ts", "message_id") < F.col("_close")))
+            .select(F.col("message_id").alias("trigger_id"), "channel_id", "position", F.lit(self.cap).alias("n"))
+        )
+        said = kept.where("speaks and not (active and blocked)")
+        history = cv.history_windows(said, triggers, ["trigger_id"])
+        transcripts = cv.render_transcripts(history, ["trigger_id"], self.persona.separator)
+        prompt = cv.prompt_text(F.coalesce(F.col("transcript"), F.lit("")), self.persona).alias("prompt")
+        self.output.write(
+            batch_id, triggers.join(transcripts, "trigger_id", "left").select("trigger_id", "channel_id", prompt)
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take a batch of messages and ticks; rows without a message id are ticks."""
+        self.debounce.process(batch, batch_id)
+        super().process(batch.where("message_id is not null"), batch_id)
+        self._answer(batch_id)
+
+    def start(
+        self, messages: DataFrame, checkpoint: str, trigger: dict | None = None, live: bool = False
+    ) -> StreamingQuery:
+        """Start the stream; with ``live``, answers fall due as the wall clock advances."""
+        return _start(with_ticks(messages) if live else messages, self.process, checkpoint, trigger)
+
+    def finish(self) -> None:
+        """Answer every message still held, once the input is closed."""
+        latest = self.debounce.clock.latest_id()
+        if latest is not None:
+            self.debounce.finish()
+            self._answer(latest + 1)
+
+    def results(self) -> DataFrame:
+        """The newest prompt for each answered message."""
+        out = self.output.read_all()
+        if out is None:
+            return self.spark.createDataFrame([], PROMPT_SCHEMA)
+        newest = out.groupBy("trigger_id").agg(F.max_by(F.struct("channel_id", "prompt"), "batch_id").alias("_p"))
+        return newest.select("trigger_id", "_p.*")

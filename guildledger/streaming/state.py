@@ -54,6 +54,10 @@ class BatchSnapshots:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def of(self, batch_id: int) -> DataFrame | None:
+        """What the batch wrote, if it wrote anything."""
+        return self.spark.read.parquet(f"{self.folder}/batch_id={batch_id}") if self._complete(batch_id) else None
+
     def all_before(self, batch_id: int) -> DataFrame | None:
         """What all batches before ``batch_id`` wrote, with a ``batch_id`` column."""
         if self.latest_id(batch_id) is None:
@@ -82,8 +86,11 @@ class BucketedState:
     def _version(self, bucket: int, batch_id: int) -> str:
         return f"{self.folder}/bucket={bucket}/batch_id={batch_id}"
 
-    def read_before(self, batch_id: int, buckets: Iterable[int]) -> DataFrame | None:
-        """The rows of ``buckets`` as the batches before ``batch_id`` left them."""
+    def read_before(self, batch_id: int, buckets: Iterable[int], clean: bool = True) -> DataFrame | None:
+        """The rows of ``buckets`` as the batches before ``batch_id`` left them.
+
+        Without ``clean`` no old version is deleted, as when a batch that can still run again reads its own state.
+        """
         paths = []
         for bucket in buckets:
             versions = _batches(self.spark, f"{self.folder}/bucket={bucket}")
@@ -91,7 +98,7 @@ class BucketedState:
             if latest is None:
                 continue
             paths.append(self._version(bucket, latest))
-            own = self._written.get(bucket, [])
+            own = self._written.get(bucket, []) if clean else []
             for old in [v for v in own if v < latest]:
                 fs, where = open_path(self.spark, self._version(bucket, old))
                 fs.delete(where, True)

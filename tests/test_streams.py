@@ -95,6 +95,12 @@ def test_last_message_of_a_quiet_channel_is_decided_by_the_clock(spark):
         query.stop()
 
 
+def test_live_prompts_over_several_batches_equal_the_batch_job(spark, root):
+    split = _split_root(spark, root, "chat_messages")
+    wanted = rows_of_spark(chat.thread_reply_prompts(spark, root))
+    assert wanted and rows_of_spark(streams.live_thread_prompts(spark, split, max_files=1)) == wanted
+
+
 def _wanted_threads(msgs, completions, server):
     """What the thread stream must give in the end, from the batch operators."""
     closes = cv.close_threads(msgs, completions, server)
