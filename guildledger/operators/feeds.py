@@ -367,3 +367,33 @@ def notification_cards(outbox: DataFrame) -> DataFrame:
     return outbox.select(
         "delivery_pos", title.alias("title"), "image_url", fields.alias("fields")
     )
+
+
+# Arrival numbers in one block of the running maximum, so that a busy collection is spread over tasks.
+ARRIVALS = 100_000
+
+
+def missed_events(listings: DataFrame, sales: DataFrame, collections: DataFrame) -> DataFrame:
+    """Newest events of their items that arrived behind a newer event of their collection.
+
+    A poll between the two moves the cursor past the late one, and feeds take only what comes after their
+    cursor. ``passed_by`` is the latest time that had arrived before the event.
+    """
+    columns = ["seq", "token_id", "serial_number", "txn_time", "account_id_seller"]
+    feed = lambda name, rows: rows.dropDuplicates(["seq"]).select(F.lit(name).alias("feed"), *columns)
+    configured = bounded_broadcast(collections.select("token_id").distinct())
+    events = (
+        feed(LISTING, listings).unionByName(feed(SALE, sales))
+        .where("txn_time is not null")
+        .join(configured, "token_id", "left_semi")
+        .withColumn("_block", F.floor(F.col("seq") / ARRIVALS))
+    )
+    key = ["feed", "token_id"]
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = events.groupBy(*key, "_block").agg(F.max("txn_time").alias("_newest"))
+    earlier = blocks.select(*key, "_block", F.max("_newest").over(before(Window.partitionBy(*key).orderBy("_block"))).alias("_earlier"))
+    within = F.max("txn_time").over(before(Window.partitionBy(*key, "_block").orderBy("seq")))
+    arrived = events.withColumn("_within", within).join(earlier, [*key, "_block"])
+    passed = arrived.withColumn("passed_by", F.greatest("_within", "_earlier"))
+    newest = latest_row(passed, [*key, "serial_number"], ["txn_time", "seq"], ["account_id_seller", "passed_by"])
+    return newest.where(F.col("passed_by") >= F.col("txn_time")).select("feed", *columns, "passed_by")

@@ -86,6 +86,12 @@ def sales_feed(spark: SparkSession, root: str, market: MarketConfig = MarketConf
     return _sales_feed(t, fd.collection_cursors(t.collections), market)
 
 
+def missed_market_events(spark: SparkSession, root: str) -> DataFrame:
+    """Listings and sales that the feeds may never have posted, as they arrived behind newer ones."""
+    t = Tables(spark, root)
+    return fd.missed_events(t.nft_listings, t.nft_transactions, t.collections)
+
+
 def advance_cursors(spark: SparkSession, root: str) -> DataFrame:
     """Feed state after one listings poll and one sales poll.
 

@@ -123,3 +123,8 @@ def holder_report_history(spark: SparkSession, root: str) -> DataFrame:
     return report_history.holder_report_history(
         t.collections, t.nft_holding_changes, t.nft_listings, t.nft_transactions, t.nft_mints, t.accounts
     )
+
+
+def round_trip_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales that return an item to an account that had sold it."""
+    return trading.round_trip_sales(clean_transactions(Tables(spark, root).nft_transactions))
