@@ -37,14 +37,22 @@ def _tokens(part: Column) -> Column:
 
 
 def _flattened(parts: Column) -> Column:
-    """The parts of a turn in order: texts escaped, attachments as numbered placeholders."""
+    """The parts of a turn in order: texts escaped, attachments as numbered placeholders.
 
-    def visit(part: Column, i: Column) -> Column:
-        text = escape(F.coalesce(part["text"], F.lit("")))
-        placeholder = F.concat(F.lit("<|"), part["type"], F.lit(":"), i.cast("string"), F.lit("|>"))
-        return F.when(part["type"].isin(*TOKENS_PER_UNIT), placeholder).otherwise(text)
+    Texts that follow each other are joined first, so a control string can't hide in two halves.
+    """
+    numbered = F.transform(
+        parts, lambda p, i: F.struct(p["type"].alias("type"), F.coalesce(p["text"], F.lit("")).alias("text"), i.alias("i"))
+    )
+    start = F.struct(F.lit("").alias("written"), F.lit("").alias("text"))
+
+    def visit(done: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), part["type"], F.lit(":"), part["i"].cast("string"), F.lit("|>"))
+        attached = F.struct(F.concat(done["written"], escape(done["text"]), placeholder).alias("written"), F.lit("").alias("text"))
+        longer = F.struct(done["written"].alias("written"), F.concat(done["text"], part["text"]).alias("text"))
+        return F.when(part["type"].isin(*TOKENS_PER_UNIT), attached).otherwise(longer)
 
-    return F.array_join(F.transform(parts, visit), "")
+    return F.aggregate(numbered, start, visit, lambda done: F.concat(done["written"], escape(done["text"])))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
