@@ -111,6 +111,16 @@ def current_holdings(holdings: DataFrame) -> DataFrame:
     )
 
 
+def item_traits(parsed: DataFrame, role_collections: Sequence[str]) -> DataFrame:
+    """Traits of the role-bearing items, each from its catalogue row with the lowest ``seq``."""
+    return (
+        parsed.where(F.col("token_id").isin(list(role_collections)))
+        .groupBy("token_id", "serial_number")
+        .agg(F.min(F.struct("seq", "race", "is_zombie_spirit")).alias("_t"))
+        .select("token_id", "serial_number", "_t.race", "_t.is_zombie_spirit")
+    )
+
+
 def match_traits(
     held: DataFrame,
     parsed: DataFrame,
@@ -121,15 +131,8 @@ def match_traits(
     An item with several catalogue rows takes the one with the lowest ``seq``;
     items without a catalogue row are dropped.
     """
-    tokens = list(role_collections)
-    first = (
-        parsed.where(F.col("token_id").isin(tokens))
-        .groupBy("token_id", "serial_number")
-        .agg(F.min(F.struct("seq", "race", "is_zombie_spirit")).alias("_t"))
-        .select("token_id", "serial_number", "_t.race", "_t.is_zombie_spirit")
-    )
-    return held.where(F.col("token_id").isin(tokens)).join(
-        first, ["token_id", "serial_number"]
+    return held.where(F.col("token_id").isin(list(role_collections))).join(
+        item_traits(parsed, role_collections), ["token_id", "serial_number"]
     ).select("account_id", "token_id", "serial_number", "race", "is_zombie_spirit")
 
 

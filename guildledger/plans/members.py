@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from guildledger.config import DEFAULT_ROLE_RULES, MarketConfig, ServerConfig
 from guildledger.operators import entitlements as ent
 from guildledger.operators import registry as reg
+from guildledger.operators import role_history
 from guildledger.session import cut_lineage
 from guildledger.sources.files import parse_registry_lines
 from guildledger.sources.tables import Tables
@@ -46,6 +47,12 @@ def determine_roles(spark: SparkSession, root: str) -> DataFrame:
     return ent.determine_roles(trait_counts(spark, root), DEFAULT_ROLE_RULES)
 
 
+def role_periods(spark: SparkSession, root: str, market: MarketConfig = MarketConfig()) -> DataFrame:
+    """Since when, and until when, each wallet has earned each role."""
+    t = Tables(spark, root)
+    return role_history.role_periods(t.nft_holding_changes, ent.parse_traits(t.traits), market.role_collections)
+
+
 def member_entitlements(spark: SparkSession, root: str) -> DataFrame:
     """Roles due to every registered user still on the server."""
     t = Tables(spark, root)
