@@ -6,11 +6,13 @@ keys this is a greedy matching in request order. It is computed in rounds:
 each round accepts every request that is the earliest remaining one for both
 its wallet and its name, then drops the requests that collide with those. Most
 requests are accepted in the first round; lineage is cut after every round.
+What is left after a few rounds are long chains of collisions. They are told
+apart as connected groups, and each group's earliest requests are walked in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildledger.config import DOUBLE_ENTRY_ROLES, ServerConfig
@@ -66,11 +68,64 @@ def registration_requests(interactions: DataFrame) -> DataFrame:
     )
 
 
+# Rounds of set operations before the requests left over are settled group by group.
+PLAIN_ROUNDS = 3
+# Requests of one connected group that a task walks through at a time.
+GROUP_STEP = 100_000
+
+
+def _earliest_for_both(remaining: DataFrame) -> DataFrame:
+    """``remaining`` with the first request for its wallet and its name, and whether it is both."""
+    first_acc = remaining.groupBy("account_id").agg(F.min("ord").alias("_fa"))
+    first_name = remaining.groupBy("user_name").agg(F.min("ord").alias("_fn"))
+    return cut_lineage(
+        remaining.join(first_acc, "account_id").join(first_name, "user_name").withColumn(
+            "_win", (F.col("ord") == F.col("_fa")) & (F.col("ord") == F.col("_fn"))
+        )
+    )
+
+
+def _walk_groups(ranked: DataFrame, step: int) -> DataFrame:
+    """The requests accepted among the first ``step`` of each group that collisions connect.
+
+    Whether a request is accepted depends only on earlier ones of its group, so the first
+    ones can be decided without the rest.
+    """
+    own = F.col("interaction_id").alias("a")
+    links = ranked.select(own, F.col("_fa.interaction_id").alias("b")).union(
+        ranked.select(own, F.col("_fn.interaction_id").alias("b"))
+    )
+    groups = connected_components(links).withColumnRenamed("node", "interaction_id")
+    place = F.row_number().over(Window.partitionBy("_group").orderBy("ord"))
+    first = (
+        ranked.join(groups, "interaction_id", "left")
+        .select(
+            "interaction_id", "account_id", "user_name", "ord",
+            F.coalesce("component", "interaction_id").alias("_group"),
+        )
+        .withColumn("_place", place)
+        .where(F.col("_place") <= step)
+    )
+
+    def accepted(requests):
+        wallets, names, kept = set(), set(), []
+        requests = requests.sort_values("_place")
+        for wallet, name in zip(requests["account_id"], requests["user_name"]):
+            kept.append(wallet not in wallets and name not in names)
+            if kept[-1]:
+                wallets.add(wallet)
+                names.add(name)
+        return requests.loc[kept, ["interaction_id"]]
+
+    chosen = first.select("_group", "_place", "interaction_id", "account_id", "user_name")
+    return chosen.groupBy("_group").applyInPandas(accepted, "interaction_id long")
+
+
 def register_accounts(
     interactions: DataFrame,
     accounts: DataFrame,
     server: ServerConfig = ServerConfig(),
-    max_rounds: int = 1000,
+    group_step: int = GROUP_STEP,
 ) -> DataFrame:
     """Outcome of every registration request, equal to processing them in order.
 
@@ -79,10 +134,9 @@ def register_accounts(
 
     Requests competing for a wallet or a name are settled in rounds: a request
     wins when it is the earliest open one for both its wallet and its name, and
-    the losers to a winner drop out. The earliest open request always wins, so
-    every round settles at least one request and the loop ends with every
-    request decided; chains are short in practice, so there are few rounds. More
-    than ``max_rounds`` raise an error rather than return a partial result.
+    the losers to a winner drop out. After a few rounds, up to ``group_step`` requests
+    of every connected group left are settled at once, so a long chain of collisions
+    takes no more rounds than a short one. The loop ends with every request decided.
     """
     req = registration_requests(interactions)
     stored = stored_registry(accounts)
@@ -108,20 +162,15 @@ def register_accounts(
     accepted_parts: list[DataFrame] = []
     remaining = candidates
     while not remaining.isEmpty():
-        if len(accepted_parts) == max_rounds:
-            raise RuntimeError(f"registrations are still undecided after {max_rounds} rounds")
-        first_acc = remaining.groupBy("account_id").agg(F.min("ord").alias("_fa"))
-        first_name = remaining.groupBy("user_name").agg(F.min("ord").alias("_fn"))
-        ranked = cut_lineage(
-            remaining.join(first_acc, "account_id").join(first_name, "user_name").withColumn(
-                "_win", (F.col("ord") == F.col("_fa")) & (F.col("ord") == F.col("_fn"))
-            )
-        )
-        accepted = ranked.where("_win").drop("_fa", "_fn", "_win")
+        ranked = _earliest_for_both(remaining)
+        if len(accepted_parts) < PLAIN_ROUNDS:
+            accepted = ranked.where("_win").select(*cols_open)
+        else:
+            chosen = _walk_groups(ranked, group_step)
+            accepted = cut_lineage(ranked.join(chosen, "interaction_id", "left_semi").select(*cols_open))
         accepted_parts.append(accepted)
         remaining = cut_lineage(
-            ranked.where(~F.col("_win"))
-            .drop("_fa", "_fn", "_win")
+            ranked.select(*cols_open)
             .join(accepted.select("account_id"), "account_id", "left_anti")
             .join(accepted.select("user_name"), "user_name", "left_anti")
         )

@@ -3,6 +3,7 @@ idempotence, round trips, held-out accuracy and invariance to partitioning."""
 
 import datetime as dt
 
+import pytest
 from table_compare import data_root, rows_of_spark
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -93,10 +94,11 @@ def test_registration_equals_sequential_processing(spark, rows):
     assert got == sequential_registration(requests, stored)
 
 
-def test_registration_resolves_a_chain(spark):
+@pytest.mark.parametrize("length, group_step", [(8, 100_000), (60, 9), (5_000, 100_000)])
+def test_registration_resolves_a_chain(spark, length, group_step):
     # Each request collides with the next one on wallet or name, alternately.
     requests = []
-    for i in range(8):
+    for i in range(length):
         acc = f"0.0.{10000 + (i + 1) // 2}"
         name = f"user{i // 2}"
         requests.append((2000 + i, SERVER.role_channel, 90 + i, name, T0 + dt.timedelta(minutes=i), acc))
@@ -104,7 +106,8 @@ def test_registration_resolves_a_chain(spark):
         [(iid, "assignrole", 1, ch, uid, name, c, [("account_id", acc)]) for iid, ch, uid, name, c, acc in requests],
         INTERACTIONS,
     )
-    got = {r.interaction_id: r.outcome for r in reg.register_accounts(interactions, spark.createDataFrame([], ACCOUNTS)).collect()}
+    outcomes = reg.register_accounts(interactions, spark.createDataFrame([], ACCOUNTS), group_step=group_step)
+    got = {r.interaction_id: r.outcome for r in outcomes.collect()}
     assert got == sequential_registration(requests, [])
 
 
