@@ -49,29 +49,35 @@ def with_sizes(members: DataFrame) -> DataFrame:
     return members.join(sizes, "bucket")
 
 
-def split_large(members: DataFrame) -> DataFrame:
-    """``node, bucket`` where a bucket with ``size`` above ``BUCKET`` is dealt out as pairs of blocks."""
+def _with_tasks(members: DataFrame) -> DataFrame:
+    """``members`` with the ``task`` in which a row meets others of its bucket.
+
+    A bucket with ``size`` above ``BUCKET`` is dealt out as blocks, and every two blocks get a task, marked
+    ``across``. Each pair of the bucket is looked at in one of its tasks.
+    """
     blocks = F.ceil(F.col("size") / BUCKET).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    large = (
-        members.where(F.col("size") > BUCKET)
-        .withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("node", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
+    return (
+        members.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("across", F.col("block") != F.col("other"))
+        .withColumn("task", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")))
+        .drop("other", "size")
     )
-    return members.where(F.col("size") <= BUCKET).select("node", "bucket").union(large)
 
 
-def _new_pairs(bucket: int, buckets: list[np.ndarray], similar: np.ndarray) -> np.ndarray:
-    """The similar pairs that share no smaller bucket."""
+def _new_pairs(group: pa.Table, similar: np.ndarray) -> np.ndarray:
+    """The similar pairs that belong to this task and share no smaller bucket."""
     similar = similar.copy()
     np.fill_diagonal(similar, False)
+    if group.column("across")[0].as_py():
+        block = group.column("block").to_numpy()
+        similar &= block[:, None] != block[None, :]
     if not similar.any():
         return similar
-    lengths = [len(x) for x in buckets]
-    every, row = np.concatenate(buckets), np.repeat(np.arange(len(buckets)), lengths)
-    earlier = every < bucket
+    buckets = group.column("buckets").combine_chunks()
+    bounds = buckets.offsets.to_numpy()
+    every, row = buckets.values.to_numpy()[bounds[0] : bounds[-1]], np.repeat(np.arange(len(buckets)), np.diff(bounds))
+    earlier = every < group.column("bucket")[0].as_py()
     names, column, times = np.unique(every[earlier], return_inverse=True, return_counts=True)
     shared = times > 1
     if shared.any():
@@ -95,16 +101,11 @@ def _lowest(pairs: np.ndarray) -> np.ndarray:
         label = new
 
 
-def _columns(group: pa.Table) -> tuple[int, np.ndarray, list[np.ndarray], list[bytes]]:
-    own = group.column("buckets").combine_chunks()
-    bounds, values = own.offsets.to_numpy(), own.values.to_numpy()
-    buckets = [values[a:b] for a, b in zip(bounds, bounds[1:])]
-    return group.column("bucket")[0].as_py(), group.column("node").to_numpy(), buckets, group.column("data").to_pylist()
-
-
-def _by_bucket(members: DataFrame, items: DataFrame, *more: str) -> DataFrame:
-    joined = members.join(items, "node").select("bucket", "node", "buckets", "data", *more)
-    return joined.repartition(shuffle_partitions(members), "bucket").sortWithinPartitions("bucket")
+def _by_task(members: DataFrame, items: DataFrame) -> DataFrame:
+    rows = members.join(items, "node")
+    if "task" not in members.columns:
+        rows = _with_tasks(rows)
+    return rows.repartition(shuffle_partitions(members), "task").sortWithinPartitions("task")
 
 
 def link_similar(
@@ -116,38 +117,38 @@ def link_similar(
 ) -> tuple[DataFrame, DataFrame]:
     """Links between items that share a bucket.
 
-    ``members (node, bucket)`` comes from ``split_large``; ``sketches (node, copies, data)`` has a
+    ``members (node, bucket, size)`` comes from ``with_sizes``; ``sketches (node, copies, data)`` has a
     short summary of every item and how many equal rows it stands for. ``maybe`` tells from
     summaries which pairs can be similar. Only for items in such pairs, ``payload``
     fetches the full data ``(node, data)``, from which ``similar`` decides.
 
     Returns ``node, n_links`` (linked rows, copies counted) and ``node, component``, both for linked items.
     """
-    members = members.distinct()
+    members = members.select("node", "bucket", "size").distinct()
     buckets = members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
     members = staged(members.join(buckets, "node"), "buckets")
+    place = ["node", "bucket", "block", "across", "task"]
 
     def candidates(batches):
-        for group in grouped(batches, "bucket"):
-            bucket, nodes, buckets, data = _columns(group)
-            found = _new_pairs(bucket, buckets, maybe(data)).any(axis=1)
+        for group in grouped(batches, "task"):
+            found = _new_pairs(group, maybe(group.column("data").to_pylist())).any(axis=1)
             if found.any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes[found]), pa.array([bucket] * int(found.sum()), pa.int64())],
-                    names=["node", "bucket"],
-                )
+                yield from group.select(place).filter(pa.array(found)).combine_chunks().to_batches()
 
     chosen = staged(
-        _by_bucket(members, sketches).mapInArrow(candidates, "node long, bucket long"), "candidates"
+        _by_task(members, sketches.select("node", "data")).mapInArrow(
+            candidates, "node long, bucket long, block int, across boolean, task long"
+        ),
+        "candidates",
     )
     full = payload(chosen.select("node").distinct()).join(sketches.select("node", "copies"), "node")
 
     def links(batches):
-        for group in grouped(batches, "bucket"):
-            bucket, nodes, buckets, data = _columns(group)
-            pairs = _new_pairs(bucket, buckets, similar(data))
+        for group in grouped(batches, "task"):
+            pairs = _new_pairs(group, similar(group.column("data").to_pylist()))
             linked = pairs.any(axis=1)
             if linked.any():
+                nodes = group.column("node").to_numpy()
                 count = pairs @ group.column("copies").to_numpy().astype(np.float64)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -159,7 +160,7 @@ def link_similar(
                 )
 
     found = staged(
-        _by_bucket(chosen.join(members, ["node", "bucket"]), full, "copies").mapInArrow(
+        _by_task(chosen.join(members.drop("size"), ["node", "bucket"]), full).mapInArrow(
             links, "node long, n_links long, other long"
         ),
         "similar",

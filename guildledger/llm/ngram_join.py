@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildledger.llm.bucket_join import BUCKET, link_similar, split_large, with_sizes
+from guildledger.llm.bucket_join import BUCKET, link_similar, with_sizes
 from guildledger.llm.storage import release_worker_memory, staged
 from guildledger.llm.text_hashing import hash_words, mix, text_chunks
 
@@ -170,7 +170,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         return found.groupBy("node").agg(F.first("data").alias("data"))
 
     counts, classes = link_similar(
-        split_large(members), distinct.select("node", "copies", "data"), texts, sketched,
+        members, distinct.select("node", "copies", "data"), texts, sketched,
         lambda data: _overlap(data, threshold),
     )
     known = distinct.join(counts, "node", "left").join(classes, "node", "left")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildledger.llm.bucket_join import link_similar, split_large, with_sizes
+from guildledger.llm.bucket_join import link_similar, with_sizes
 from guildledger.llm.storage import bounded_sample, staged
 
 RECALL = 0.97
@@ -156,7 +156,7 @@ def near_duplicate_vectors(
              F.first("data").alias("data"), F.first("keys").alias("keys")),
         "vectors",
     )
-    members = split_large(with_sizes(distinct.select("node", F.explode("keys").alias("bucket"))))
+    members = with_sizes(distinct.select("node", F.explode("keys").alias("bucket")))
 
     def close_codes(data: list[bytes]) -> np.ndarray:
         coder = coders[int(np.frombuffer(data[0][:4], np.int32)[0])]
