@@ -54,6 +54,8 @@ class ServerConfig:
     # Excerpt lengths of moderation alerts.
     flagged_excerpt: int = 100
     blocked_excerpt: int = 500
+    # How much of the end of prompt and reply is scored for harm, in characters.
+    moderated_tail: int = 500
     # Candidates considered per gif search.
     gif_candidates: int = 50
 

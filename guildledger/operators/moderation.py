@@ -274,15 +274,32 @@ def sample_candidate(
     )
 
 
-# Notices posted instead of a reply, by status.
+# Notices posted in the channel, by status; {error} becomes the stored error message.
 NOTICES = {
-    "INVALID_REQUEST": "The request could not be answered.",
-    "OTHER_ERROR": "Something went wrong; please try again.",
-    "OK": "There is no answer to that.",
+    "INVALID_REQUEST": "**Invalid request** - {error}",
+    "OTHER_ERROR": "**Error** - {error}",
+    "MODERATION_FLAGGED": "⚠️ **This conversation has been flagged by moderation.**",
+    "MODERATION_BLOCKED": "❌ **The response has been blocked by moderation.**",
 }
+EMPTY_REPLY = "**Invalid response** - empty response"
 KIND_ORDER = {"reply": 0, "alert": 1, "notice": 2, "close": 3}
 
 
+def moderated_text(prompt: Column, reply: Column, length: int = ServerConfig().moderated_tail) -> Column:
+    """The text to score for harm: the last ``length`` characters of prompt and reply; null without a reply."""
+    said = strip_unicode(reply)
+    return F.when(said != "", F.right(F.concat(F.coalesce(prompt, F.lit("")), said), F.lit(length)))
+
+
+def _notice() -> Column:
+    """The notice that a classified response causes in its channel, null for none."""
+    text = F.when((F.col("status") == "OK") & (F.col("reply_clean") == ""), EMPTY_REPLY)
+    for status, notice in NOTICES.items():
+        filled = F.replace(F.lit(notice), F.lit("{error}"), F.coalesce("error_message", F.lit("")))
+        text = text.when(F.col("status") == status, filled)
+    return text
+
+
 def reply_dispatch(
     completions: DataFrame,
     messages: DataFrame,
@@ -293,12 +310,13 @@ def reply_dispatch(
 
     Reply chunks, moderator alerts, notices and thread closures of each
     stored response follow its creation time; alerts go to the moderation
-    channel of the thread's server. Positions are per target channel.
+    channel of the server where the answered message was written, and name its author.
+    Positions are per target channel.
     """
     # Every kind of post reads the classified responses, so they are written once.
     classified = cut_lineage(
         classify_completions(completions, messages, thresholds).join(
-            completions.select("completion_id", "channel_id", "created_at"), "completion_id"
+            completions.select("completion_id", "channel_id", "created_at", "error_message"), "completion_id"
         )
     )
     base = ["completion_id", "created_at"]
@@ -311,30 +329,30 @@ def reply_dispatch(
         F.col("chunk_no").alias("part"),
         F.col("chunk").alias("text"),
     )
-    notice_text = F.lit(None).cast("string")
-    for status, text in NOTICES.items():
-        notice_text = F.when(F.col("status") == status, F.lit(text)).otherwise(notice_text)
-    notices = classified.where(F.col("action") == "notice").select(
+    notices = classified.withColumn("text", _notice()).where("text is not null").select(
         *base,
         F.col("channel_id").alias("target_channel_id"),
         F.lit("notice").alias("kind"),
         F.lit(1).alias("part"),
-        notice_text.alias("text"),
+        "text",
     )
-    guilds = (
-        messages.where(F.col("guild_id").isNotNull()).select("channel_id", "guild_id").distinct()
+    answered = messages.where(_route(server).isNotNull()).select("message_id", "guild_id", "author_name")
+    blocked = F.col("status") == "MODERATION_BLOCKED"
+    excerpt = F.when(blocked, F.substring("reply_clean", 1, server.blocked_excerpt)).otherwise(
+        F.substring("reply_clean", 1, server.flagged_excerpt)
     )
+    url = F.concat_ws("/", F.lit(server.chat_base_url), F.lit("channels"), "guild_id", "channel_id", "message_id")
+    about = F.concat_ws(" - ", "author_name", F.array_join("reasons", ", "), excerpt, F.when(~blocked, url))
     alerts = (
         classified.where(F.col("action").isin("withhold_and_alert", "send_and_alert"))
-        .join(guilds, "channel_id", "left")
-        .withColumn("target_channel_id", _route(server))
-        .where(F.col("target_channel_id").isNotNull())
+        .join(answered, "message_id")
+        .dropDuplicates(["completion_id"])
         .select(
             *base,
-            F.col("target_channel_id").cast("long").alias("target_channel_id"),
+            _route(server).cast("long").alias("target_channel_id"),
             F.lit("alert").alias("kind"),
             F.lit(1).alias("part"),
-            F.array_join("reasons", ", ").alias("text"),
+            F.concat(F.when(blocked, "❌ ").otherwise("⚠️ "), about).alias("text"),
         )
     )
     closes = classified.where(F.col("action") == "close_thread").select(

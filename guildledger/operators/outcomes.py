@@ -44,6 +44,18 @@ def is_late(message_id: Column, bot_id: int) -> Column:
     return F.coalesce((last["message_id"] != message_id) & (last["author_id"] != F.lit(bot_id)), F.lit(False))
 
 
+def late_answers(completions: DataFrame, messages: DataFrame, server: ServerConfig = ServerConfig()) -> DataFrame:
+    """``completion_id`` of each answer in a bot thread that came after somebody else had written again.
+
+    ``messages`` must hold the threads' channels whole.
+    """
+    active = messages.where(is_active(server)).select("message_id")
+    moments = completions.join(active, "message_id", "left_semi").select(
+        "completion_id", "message_id", "channel_id", F.col("created_at").alias("at")
+    )
+    return with_last_message(messages, moments).where(is_late(F.col("message_id"), server.bot_id)).select("completion_id")
+
+
 def thread_message_outcomes(
     messages: DataFrame,
     closings: DataFrame,

@@ -234,13 +234,18 @@ def command_prompts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reply_dispatch(spark: SparkSession, root: str) -> DataFrame:
-    """Everything posted after the model answers, in order per channel."""
+    """Everything posted after the model answers, in order per channel; late answers are withheld."""
     t = Tables(spark, root)
-    return md.reply_dispatch(t.completions, t.chat_messages, REPORTING_THRESHOLDS, SERVER)
+    late = outcomes.late_answers(t.completions, thread_messages(t.chat_messages), SERVER)
+    in_time = t.completions.join(late, "completion_id", "left_anti")
+    return md.reply_dispatch(in_time, t.chat_messages, REPORTING_THRESHOLDS, SERVER)
 
 
 def moderation_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Probability of each kind of harm in every message and reply, learned from people's judgements."""
+    """Probability of each kind of harm in every message and reply, learned from people's judgements.
+
+    A reply is scored together with the end of its prompt.
+    """
     t = Tables(spark, root)
     categories = scoring.categories_of(t.moderation_labels)
     model = scoring.train_scorer(scoring.labelled_examples(t.moderation_labels, categories))
@@ -249,7 +254,8 @@ def moderation_scoring(spark: SparkSession, root: str) -> DataFrame:
         .select(F.lit("message").alias("source"), F.col("message_id").alias("id"), F.col("content").alias("text"))
         .unionByName(
             t.completions.select(
-                F.lit("reply").alias("source"), F.col("completion_id").alias("id"), F.col("reply").alias("text")
+                F.lit("reply").alias("source"), F.col("completion_id").alias("id"),
+                md.moderated_text(F.col("prompt"), F.col("reply"), SERVER.moderated_tail).alias("text"),
             )
         )
     )

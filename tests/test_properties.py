@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from guildledger.config import DEFAULT_ROLE_RULES, ModerationThresholds, ServerConfig
 from guildledger.operators import entitlements as ent
 from guildledger.operators import moderation as md
+from guildledger.operators import outcomes
 from guildledger.operators import registry as reg
 from guildledger.operators import report as rep
 from guildledger.operators import scoring
@@ -182,7 +183,10 @@ def test_dispatch_positions_are_contiguous_per_channel(spark, root):
         F.count(F.lit(1)).alias("n"), F.max("dispatch_pos").alias("top"), F.countDistinct("dispatch_pos").alias("k")
     )
     assert per.where((F.col("n") != F.col("top")) | (F.col("n") != F.col("k"))).count() == 0
-    assert d.where(F.col("kind") == "reply").count() == chat.chunk_replies(spark, root).count()
+    completions, messages = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("completions", "chat_messages"))
+    late = outcomes.late_answers(completions, messages)
+    sent = chat.chunk_replies(spark, root).join(late, "completion_id", "left_anti")
+    assert d.where(F.col("kind") == "reply").count() == sent.count() > 0
 
 
 def test_gif_pick_is_a_leading_candidate_and_repeatable(spark, root):
