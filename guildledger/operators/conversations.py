@@ -114,30 +114,42 @@ def speaking_rows(positions: DataFrame, normalized: DataFrame) -> DataFrame:
     )
 
 
-def history_windows(speaking: DataFrame, triggers: DataFrame, keys: list[str]) -> DataFrame:
-    """What is said in the last ``n`` channel messages up to each trigger.
+def histories(speaking: DataFrame, triggers: DataFrame, keys: list[str], longest: int) -> DataFrame:
+    """What is said in the last ``n`` channel messages up to each trigger, as one array ``history``.
 
     ``speaking`` is :func:`speaking_rows` output; ``triggers`` holds ``keys``
-    plus channel_id, position and n. Messages that say nothing still count
-    towards ``n``; ``pos`` numbers the others from the oldest. Each trigger reads
-    at most ``n`` rows through an equi-join on (channel, position).
+    plus channel_id, position and n, which is ``longest`` at most. Messages that
+    say nothing still count towards ``n``; triggers without history give no row.
+
+    A channel is cut into blocks of ``longest`` positions. A message goes to its
+    own block and the next, where all histories that hold it are read, so it is
+    moved twice however many they are.
     """
-    spans = triggers.select(
-        *keys,
-        "channel_id",
-        F.explode(
-            F.sequence(F.greatest(F.col("position") - F.col("n") + 1, F.lit(1)), F.col("position"))
-        ).alias("position"),
+    block = F.floor((F.col("position") - 1) / F.lit(longest))
+    said = (
+        speaking.select("*", F.explode(F.array(block, block + 1)).alias("_block"))
+        .groupBy("channel_id", "_block")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "message_id", "user", "text"))).alias("_said"))
     )
-    rows = spans.join(speaking, ["channel_id", "position"])
-    pos = F.row_number().over(Window.partitionBy(*keys).orderBy("position"))
-    return rows.select(*keys, pos.cast("int").alias("pos"), "message_id", "user", "text")
+    asked = triggers.groupBy("channel_id", block.alias("_block")).agg(
+        F.collect_list(F.struct(*keys, "position", "n")).alias("_asked")
+    )
+    each = asked.join(said, ["channel_id", "_block"]).select(F.explode("_asked").alias("_by"), "_said")
+    last = F.col("_by.position")
+    seen = F.filter("_said", lambda m: m["position"].between(last - F.col("_by.n") + 1, last))
+    return each.select(*[F.col(f"_by.{k}").alias(k) for k in keys], seen.alias("history")).where(F.size("history") > 0)
 
 
-def context_windows(
+def history_rows(found: DataFrame, keys: list[str]) -> DataFrame:
+    """:func:`histories` as rows; ``pos`` numbers those of a trigger from the oldest."""
+    rows = found.select(*keys, F.posexplode("history").alias("_at", "_m"))
+    return rows.select(*keys, (F.col("_at") + 1).alias("pos"), "_m.message_id", "_m.user", "_m.text")
+
+
+def thread_histories(
     messages: DataFrame, server: ServerConfig = ServerConfig(), n: int | None = None
 ) -> DataFrame:
-    """History of every thread message the bot answers, oldest first."""
+    """:func:`histories` of every thread message the bot answers."""
     n = server.thread_cap if n is None else n
     # Triggers and positions each feed several joins; written once, they are not recomputed.
     active = cut_lineage(active_thread_messages(messages, server))
@@ -146,7 +158,14 @@ def context_windows(
         positions.select(F.col("message_id").alias("trigger_id"), "position"), "trigger_id"
     ).withColumn("n", F.lit(n))
     speaking = speaking_rows(positions, normalize_messages(messages, server))
-    return history_windows(speaking, triggers, ["trigger_id"])
+    return histories(speaking, triggers, ["trigger_id"], n)
+
+
+def context_windows(
+    messages: DataFrame, server: ServerConfig = ServerConfig(), n: int | None = None
+) -> DataFrame:
+    """History of every thread message the bot answers, oldest first."""
+    return history_rows(thread_histories(messages, server, n), ["trigger_id"])
 
 
 def command_triggers(
@@ -163,13 +182,13 @@ def command_triggers(
     )
 
 
-def command_contexts(
+def command_histories(
     messages: DataFrame,
     routes: DataFrame,
     server: ServerConfig = ServerConfig(),
     triggers: DataFrame | None = None,
 ) -> DataFrame:
-    """History of greeting (the message alone) and recap (last fifty) commands.
+    """:func:`histories` of greeting (the message alone) and recap (last fifty) commands.
 
     ``triggers`` is :func:`command_triggers` output when the caller already has it.
     """
@@ -181,7 +200,13 @@ def command_contexts(
         positions.select(F.col("message_id").alias("trigger_id"), "position"), "trigger_id"
     )
     speaking = speaking_rows(positions, normalize_messages(messages, server))
-    return history_windows(speaking, placed, ["trigger_id", "command"])
+    longest = max(server.greeting_window, server.recap_window)
+    return histories(speaking, placed, ["trigger_id", "command"], longest)
+
+
+def command_contexts(messages: DataFrame, routes: DataFrame, server: ServerConfig = ServerConfig()) -> DataFrame:
+    """History of greeting (the message alone) and recap (last fifty) commands, oldest first."""
+    return history_rows(command_histories(messages, routes, server), ["trigger_id", "command"])
 
 
 def last_within(msgs: DataFrame, delay_seconds: int) -> DataFrame:
@@ -283,18 +308,13 @@ def closure_points(messages: DataFrame, closures: DataFrame) -> DataFrame:
     ).select("channel_id", "close_ts", F.col("message_id").alias("close_id"))
 
 
-def render_transcripts(rows: DataFrame, keys: list[str], separator: str) -> DataFrame:
-    """One transcript per key: ``user: text`` lines in ``pos`` order."""
-    line = render_line(F.col("user"), F.col("text"))
-    grouped = rows.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("pos"), line.alias("line")))).alias("_lines")
-    )
-    return grouped.select(
+def render_transcripts(found: DataFrame, keys: list[str], separator: str) -> DataFrame:
+    """One transcript per row of :func:`histories`: ``user: text`` lines, oldest first."""
+    lines = F.transform("history", lambda m: render_line(m["user"], m["text"]))
+    return found.select(
         *keys,
-        F.array_join(F.transform("_lines", lambda x: x["line"]), "\n" + separator).alias(
-            "transcript"
-        ),
-        F.size("_lines").cast("int").alias("messages"),
+        F.array_join(lines, "\n" + separator).alias("transcript"),
+        F.size("history").alias("messages"),
     )
 
 

@@ -33,6 +33,11 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def spoken_thread_messages(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`thread_messages` without the moderation scores, which histories don't need."""
+    return thread_messages(Tables(spark, root).chat_messages.drop("moderation"))
+
+
 def admit_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages the bot may react to."""
     return cv.admit_messages(Tables(spark, root).chat_messages, SERVER).select(
@@ -62,7 +67,7 @@ def slash_command_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def context_windows(spark: SparkSession, root: str) -> DataFrame:
     """History of every thread message the bot answers."""
-    return cv.context_windows(thread_messages(Tables(spark, root).chat_messages), SERVER)
+    return cv.context_windows(spoken_thread_messages(spark, root), SERVER)
 
 
 def command_contexts(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +89,8 @@ def close_threads(spark: SparkSession, root: str) -> DataFrame:
 
 def render_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Each context window as one transcript."""
-    return cv.render_transcripts(context_windows(spark, root), ["trigger_id"], PERSONA.separator)
+    found = cv.thread_histories(thread_messages(Tables(spark, root).chat_messages), SERVER)
+    return cv.render_transcripts(found, ["trigger_id"], PERSONA.separator)
 
 
 def welcome_prompts(spark: SparkSession, root: str) -> DataFrame:
@@ -197,7 +203,7 @@ def thread_reply_prompts(spark: SparkSession, root: str) -> DataFrame:
     deleted = md.deleted_blocked_messages(msgs, REPORTING_THRESHOLDS, SERVER).select("message_id")
     # Deleted messages go before the copy into up to 200 histories, not after it.
     said = cv.normalize_messages(msgs, SERVER).join(deleted, "message_id", "left_anti")
-    history = cv.history_windows(cv.speaking_rows(positions, said), placed, ["trigger_id"])
+    history = cv.histories(cv.speaking_rows(positions, said), placed, ["trigger_id"], SERVER.thread_cap)
     transcripts = cv.render_transcripts(history, ["trigger_id"], PERSONA.separator)
     return placed.join(transcripts, "trigger_id", "left").select(
         "trigger_id",
@@ -224,7 +230,7 @@ def command_prompts(spark: SparkSession, root: str) -> DataFrame:
     msgs = Tables(spark, root).chat_messages
     routes = rt.route_commands(msgs, SERVER)
     triggers = cut_lineage(cv.command_triggers(msgs, routes, SERVER))
-    contexts = cv.command_contexts(msgs, routes, SERVER, triggers)
+    contexts = cv.command_histories(msgs, routes, SERVER, triggers)
     transcripts = cv.render_transcripts(contexts, ["trigger_id", "command"], PERSONA.separator)
     return triggers.select("trigger_id", "command").join(transcripts, ["trigger_id", "command"], "left").select(
         "trigger_id",

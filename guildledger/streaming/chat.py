@@ -282,7 +282,8 @@ class ThreadContextStream:
                 F.lit(self.cap).alias("n"),
             )
         )
-        contexts = cv.history_windows(kept.where("speaks"), triggers, ["thread", "trigger_id", "trigger_ts"]).select(
+        keys = ["thread", "trigger_id", "trigger_ts"]
+        contexts = cv.history_rows(cv.histories(kept.where("speaks"), triggers, keys, self.cap), keys).select(
             F.lit("context").alias("kind"),
             F.col("thread").alias("channel_id"),
             "trigger_id",
@@ -388,7 +389,7 @@ class ThreadPromptStream(ThreadContextStream):
             .select(F.col("message_id").alias("trigger_id"), "channel_id", "position", F.lit(self.cap).alias("n"))
         )
         said = kept.where("speaks and not (active and blocked)")
-        history = cv.history_windows(said, triggers, ["trigger_id"])
+        history = cv.histories(said, triggers, ["trigger_id"], self.cap)
         transcripts = cv.render_transcripts(history, ["trigger_id"], self.persona.separator)
         prompt = cv.prompt_text(F.coalesce(F.col("transcript"), F.lit("")), self.persona).alias("prompt")
         self.output.write(
