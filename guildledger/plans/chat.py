@@ -89,7 +89,7 @@ def close_threads(spark: SparkSession, root: str) -> DataFrame:
 
 def render_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Each context window as one transcript."""
-    found = cv.thread_histories(thread_messages(Tables(spark, root).chat_messages), SERVER)
+    found = cv.thread_histories(spoken_thread_messages(spark, root), SERVER)
     return cv.render_transcripts(found, ["trigger_id"], PERSONA.separator)
 
 

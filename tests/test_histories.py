@@ -36,3 +36,13 @@ def test_messages_move_by_channel_and_not_by_trigger(spark):
     _, _, speaking, triggers = _inputs(spark)
     found = cv.histories(speaking, triggers, ["trigger_id"], 10)
     assert _moved_by(cv.history_rows(found, ["trigger_id"])) == {"channel_id"}
+
+
+def test_transcripts_are_written_where_histories_are_read(spark):
+    said, asked, speaking, triggers = _inputs(spark)
+    found = cv.render_transcripts(cv.histories(speaking, triggers, ["trigger_id"], 10), ["trigger_id"], "|")
+    assert _moved_by(found) == {"channel_id"}
+    line = lambda r: f"{r[3]}:" if r[4] is None else f"{r[3]}: {r[4]}"
+    windows = {t: _expected(said, c, p, n) for t, c, p, n in asked}
+    want = {t: ("\n|".join(map(line, w)), len(w)) for t, w in windows.items() if w}
+    assert {r.trigger_id: (r.transcript, r.messages) for r in found.collect()} == want
