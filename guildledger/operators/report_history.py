@@ -99,37 +99,38 @@ def holder_report_history(
     minted = own(mints).select(
         "token_id", _month("txn_time").alias("month"), F.col("account_id_buyer").alias("account_id"), F.col("amount").alias("mint")
     )
-    registered = (
+    names = (
         accounts.groupBy("account_id", _month("registered_at").alias("month"))
         .agg(F.max(F.struct("seq", "name")).alias("named"))
         .select(F.explode(tokens.agg(F.collect_list("token_id")).scalar()).alias("token_id"), "account_id", "month", "named")
     )
     moved = _listed(own(changes))
-    for part in (traded, minted, registered):
+    for part in (traded, minted):
         moved = moved.unionByName(part, allowMissingColumns=True)
     sums = ("listed", "sale", "buy", "mint")
+    rows = moved.groupBy(*ACCOUNT, "month").agg(*[F.sum(c).alias(c) for c in sums])
+    for part in (names, _prices(own(listings), months)):
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    # Of an account's rows for one month only the last holds for any time, and it knows what the others say.
     so_far = Window.partitionBy(*ACCOUNT).orderBy("month")
+    in_month = so_far.rangeBetween(Window.currentRow, Window.currentRow)
     known = (
-        moved.where("account_id is not null")
-        .groupBy(*ACCOUNT, "month")
-        .agg(*[F.sum(c).alias(c) for c in sums], F.max("named").alias("named"))
+        rows.where("account_id is not null")
         .select(
             *ACCOUNT, "month", _next(ACCOUNT).alias("next"), F.max("named").over(so_far).alias("named"),
             *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in sums],
+            F.struct(F.col("month"), F.min("price").over(in_month).alias("price")).alias("lowest"),
         )
         .where("named is not null or listed > 0")
     )
-    return (
-        _each_month(known, months)
-        .join(_prices(own(listings), months), [*ACCOUNT, "month"], "left")
-        .select(
-            F.last_day("month").alias("month_end"),
-            *ACCOUNT,
-            F.coalesce("named.name", F.lit("Unknown")).alias("name"),
-            F.col("listed").alias("nfts_listed"),
-            F.coalesce("price", F.lit(0)).cast(AMOUNT).alias("lowest_list_price"),
-            F.col("sale").cast(VOLUME).alias("total_sale_volume"),
-            F.col("buy").cast(VOLUME).alias("total_buy_volume"),
-            F.col("mint").cast(VOLUME).alias("total_mint_volume"),
-        )
+    price = F.when(F.col("lowest.month") == F.col("month"), F.col("lowest.price"))
+    return _each_month(known, months).select(
+        F.last_day("month").alias("month_end"),
+        *ACCOUNT,
+        F.coalesce("named.name", F.lit("Unknown")).alias("name"),
+        F.col("listed").alias("nfts_listed"),
+        F.coalesce(price, F.lit(0)).cast(AMOUNT).alias("lowest_list_price"),
+        F.col("sale").cast(VOLUME).alias("total_sale_volume"),
+        F.col("buy").cast(VOLUME).alias("total_buy_volume"),
+        F.col("mint").cast(VOLUME).alias("total_mint_volume"),
     )
