@@ -253,6 +253,22 @@ def test_holdings_pages_skip_pages_without_items(spark):
     assert got == [("0.0.7", "0.0.1", 3, None)]
 
 
+def test_holdings_pages_need_a_bounded_number_of_tasks(spark):
+    # Made-up wallets; parts of one byte stand for a great many small files.
+    root = tempfile.mkdtemp(prefix="run-")
+    for n in range(20):
+        os.makedirs(f"{root}/0.0.{n}")
+        with open(f"{root}/0.0.{n}/pages.json", "w") as fh:
+            fh.write(json.dumps({"nfts": [{"token_id": "0.0.1", "serial_number": n}]}))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1b")
+    try:
+        read = files.read_holdings_pages(spark, root)
+        assert read.rdd.getNumPartitions() <= files.PAGE_TASKS
+        assert sorted(r.serial_number for r in read.collect()) == list(range(20))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_export_counts_match_source(spark, root):
     out = tempfile.mkdtemp(prefix="run-") + "/export"
     counts = {(r.table_name, r.token_id): r.rows_written for r in export_tables(spark, root, out).collect()}
