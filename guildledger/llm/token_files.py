@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from guildledger.llm.storage import bounded_sample, shuffle_partitions
 from guildledger.llm.text_hashing import text_chunks
-from guildledger.llm.tokenization import id_type, text_encoder
+from guildledger.llm.tokenization import ENCODE_BYTES, id_type, text_encoder
 
 BLOCK_BYTES = 1 << 20
-ENCODE_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_DOCUMENTS = 1000
 LEVEL = 3

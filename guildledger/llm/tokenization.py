@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import compress, repeat
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,8 @@ import pyarrow.compute as pc
 from guildledger.llm.storage import kept_in_worker
 
 CACHED_PIECES = 500_000
+# Text encoded at once: a word that is repeated in it is looked up once.
+ENCODE_BYTES = 4 << 20
 _MARKS = '.,;:!?*#$%&()"'
 
 
@@ -102,7 +106,10 @@ class _Pieces:
     def _learn(self, pieces: list[str]) -> None:
         plain, marked, other = [], [], []
         if self.prefix:
-            for piece in pieces:
+            # Most new pieces are plain ASCII words, told apart without a look at their marks.
+            simple = [x.isascii() and x.isalpha() for x in pieces]
+            plain = list(compress(pieces, simple))
+            for piece in compress(pieces, map(not_, simple)):
                 word = piece.rstrip(_MARKS)
                 if not self.merger.takes(word):
                     other.append(piece)
@@ -138,11 +145,13 @@ class _Pieces:
 
     def find(self, pieces: list[str]) -> np.ndarray:
         """Where each piece is kept."""
-        found = list(map(self.place.get, pieces))
-        if None in found:
-            self._learn(list(dict.fromkeys(x for x, y in zip(pieces, found) if y is None)))
-            found = list(map(self.place.__getitem__, pieces))
-        return np.array(found, np.int64)
+        found = np.fromiter(map(self.place.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = np.flatnonzero(found < 0).tolist()
+        if new:
+            missing = [pieces[k] for k in new]
+            self._learn(list(dict.fromkeys(missing)))
+            found[new] = np.fromiter(map(self.place.__getitem__, missing), np.int64, len(new))
+        return found
 
 
 class TextEncoder:
